@@ -50,13 +50,13 @@ def month_label(d: Column | str) -> Column:
 def parse_yyyymmdd(c: Column | str) -> Column:
     """Text of exactly eight digits forming a real date, read as yyyyMMdd; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_mmddyyyy(c: Column | str) -> Column:
     """Text of exactly eight digits forming a real date, read as MMddyyyy; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("MMddyyyy")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
 
 
 def extract_name_from_file(c: Column | str) -> Column:
