@@ -11,6 +11,7 @@ file is read twice.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,9 +110,34 @@ def windowed_port_arrivals(stream: DataFrame, lateness: str = "3 days") -> DataF
     return counted.select("i94port", F.col("day.start").cast("date").alias("arrival_date"), "records")
 
 
-def land_batches(spark: SparkSession, root: str, landing: str) -> None:
-    """Deliver the arrival tables' monthly batches as files below ``landing`` (one folder per file)."""
-    stage_extracts(arrival_batches(spark, root), landing)
+def batch_files(spark: SparkSession, root: str) -> list[str]:
+    """Delivered batch file names in month order (one row per batch, small enough for the driver)."""
+    names = None
+    for b in arrival_batches(spark, root):
+        part = b.select(schemas.SOURCE_FILE).distinct()
+        names = part if names is None else names.unionByName(part)
+    rows = (names.distinct().select(schemas.SOURCE_FILE, batch_month_from_file(schemas.SOURCE_FILE).alias("m"))
+            .orderBy(F.col("m").asc_nulls_last(), schemas.SOURCE_FILE).collect())
+    return [r[0] for r in rows if r[0] is not None]
+
+
+def land_batch(spark: SparkSession, root: str, landing: str, source_file: str) -> None:
+    """Deliver one monthly batch of the arrival tables as files below ``landing`` (its own folder)."""
+    stage_extracts([b.filter(F.col(schemas.SOURCE_FILE) == F.lit(source_file)) for b in arrival_batches(spark, root)],
+                   landing)
+
+
+def replay_deliveries(spark: SparkSession, root: str, landing: str,
+                      start: Callable[[], StreamingQuery]) -> None:
+    """Replay the delivered batches in month order: land one, then run the stream over what has landed.
+
+    Each run starts from the query's checkpoint and stops once the landed files
+    are processed, as a scheduled job would after each monthly delivery; the
+    event-time watermark therefore advances batch by batch.
+    """
+    for name in batch_files(spark, root):
+        land_batch(spark, root, landing, name)
+        _run(start())
 
 
 def _run(query: StreamingQuery) -> None:
@@ -123,18 +149,18 @@ def _run(query: StreamingQuery) -> None:
 def stream_arrivals_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Ingest the monthly batches as a file stream into the partitioned fact, with a checkpoint."""
     work = work or fresh_work_path(spark, "stream_ingest")
-    landing = posixpath.join(work, "landing")
-    land_batches(spark, root, landing)
-    _run(ingest(spark, landing, posixpath.join(work, "fact"), posixpath.join(work, "checkpoint")))
-    return read_ingested(spark, posixpath.join(work, "fact"))
+    landing, fact = posixpath.join(work, "landing"), posixpath.join(work, "fact")
+    replay_deliveries(spark, root, landing,
+                      lambda: ingest(spark, landing, fact, posixpath.join(work, "checkpoint")))
+    return read_ingested(spark, fact)
 
 
 def streaming_arrivals_by_month(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep the monthly arrival counts up to date as batches stream in."""
     work = work or fresh_work_path(spark, "stream_monthly")
     landing, table = posixpath.join(work, "landing"), posixpath.join(work, "counts")
-    land_batches(spark, root, landing)
-    _run(maintain(monthly_arrival_counts(landed_batches(spark, landing, 1)), table, posixpath.join(work, "ckpt")))
+    replay_deliveries(spark, root, landing, lambda: maintain(
+        monthly_arrival_counts(landed_batches(spark, landing)), table, posixpath.join(work, "ckpt")))
     return spark.read.schema(MONTHLY_COUNTS_SCHEMA).parquet(table)
 
 
@@ -142,24 +168,23 @@ def streaming_daily_port_counts(spark: SparkSession, root: str, work: str | None
     """Maintain arrival records per port and arrival day while batches stream in, late records included."""
     work = work or fresh_work_path(spark, "stream_daily_port")
     landing, table = posixpath.join(work, "landing"), posixpath.join(work, "counts")
-    land_batches(spark, root, landing)
-    _run(maintain(daily_port_counts(landed_batches(spark, landing, 1)), table, posixpath.join(work, "ckpt")))
+    replay_deliveries(spark, root, landing, lambda: maintain(
+        daily_port_counts(landed_batches(spark, landing)), table, posixpath.join(work, "ckpt")))
     return spark.read.schema(DAILY_PORT_SCHEMA).parquet(table)
 
 
 def windowed_port_arrivals_with_watermark(spark: SparkSession, root: str, lateness: str = "3 days",
                                           work: str | None = None) -> DataFrame:
-    """Daily arrivals per port over the stream, closing each day after a lateness allowance."""
+    """Daily arrivals per port over the stream, closing each day after a lateness allowance.
+
+    Records whose day has already closed when their batch lands are dropped.
+    """
     work = work or fresh_work_path(spark, "stream_windowed")
     landing, table = posixpath.join(work, "landing"), posixpath.join(work, "daily")
-    land_batches(spark, root, landing)
-    query = (windowed_port_arrivals(landed_batches(spark, landing, 1), lateness).writeStream.format("parquet")
-             .outputMode("append").option("checkpointLocation", posixpath.join(work, "ckpt"))
-             .trigger(availableNow=True).start(table))
-    _run(query)
-    return spark.read.schema(DAILY_PORT_SCHEMA).parquet(table)
 
-
-__all__ = ["landed_batches", "ingest", "read_ingested", "monthly_arrival_counts", "daily_port_counts", "maintain",
-           "windowed_port_arrivals", "land_batches", "stream_arrivals_batches", "streaming_arrivals_by_month",
-           "streaming_daily_port_counts", "windowed_port_arrivals_with_watermark", "read_staged_extracts"]
+    def start() -> StreamingQuery:
+        return (windowed_port_arrivals(landed_batches(spark, landing), lateness).writeStream.format("parquet")
+                .outputMode("append").option("checkpointLocation", posixpath.join(work, "ckpt"))
+                .trigger(availableNow=True).start(table))
+    replay_deliveries(spark, root, landing, start)
+    return spark.read.schema(DAILY_PORT_SCHEMA).parquet(table)
