@@ -80,3 +80,27 @@ FROM n JOIN u USING (column_name)
 PRUNE_SPARSE_COLUMNS_SQL = f"""
 SELECT column_name, null_pct, null_pct <= 80 AS kept FROM ({PROFILE_NULLS_SQL})
 """
+
+
+def _duck_type(expr: str) -> str:
+    return (f"CASE {expr} WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+            f"WHEN 'INTEGER' THEN 'int' WHEN 'FLOAT' THEN 'float' WHEN 'DATE' THEN 'date' "
+            f"WHEN 'BOOLEAN' THEN 'boolean' ELSE lower({expr}) END")
+
+
+DESCRIBE_TABLES_SQL = f"""
+WITH counts AS ({' UNION ALL '.join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in INPUT_TABLES)})
+SELECT c.table_name, CAST(c.ordinal_position AS INTEGER) AS position, lower(c.column_name) AS column_name,
+       {_duck_type('c.data_type')} AS data_type, n.rows
+FROM information_schema.columns c JOIN counts n ON c.table_name = n.table_name
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH b AS (SELECT lower(column_name) AS column_name, ordinal_position FROM information_schema.columns
+           WHERE table_name = 'arrivals_jun'),
+     t AS (SELECT lower(column_name) AS column_name FROM information_schema.columns WHERE table_name = 'arrivals')
+SELECT column_name, 'extra' AS status, CAST(ordinal_position AS INTEGER) AS batch_position FROM b
+WHERE column_name NOT IN (SELECT column_name FROM t)
+UNION ALL
+SELECT column_name, 'missing', NULL FROM t WHERE column_name NOT IN (SELECT column_name FROM b)
+"""
