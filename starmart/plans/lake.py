@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 BATCH_KEYS = ["batch_year", "batch_month"]
 FACT_BY_BATCH_SCHEMA = StructType(list(schemas.FACT_SCHEMA.fields)
                                   + [StructField(k, IntegerType(), True) for k in BATCH_KEYS])
-LEDGER_SCHEMA = "source_file string, batch_year int, batch_month int, rows bigint"
+LEDGER_SCHEMA = "extract_name string, batch_year int, batch_month int, rows bigint"
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -135,6 +135,24 @@ STAGE_MONTHLY_EXTRACTS_SQL = (
 
 # ---------------------------------------------------------------- incremental load
 
+STAGED_SCHEMA = StructType(list(schemas.FACT_SCHEMA.fields)
+                           + [StructField(schemas.SOURCE_FILE, schemas.S, True),
+                              StructField("extract_name", schemas.S, True)])
+
+
+def staged_batches(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Staged extracts with the fact columns, the delivered file name and the extract name (the partition)."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(stage_root)
+
+
+def staged_extract_names(staged: DataFrame) -> list[str]:
+    """Extract names in batch-month order (one row per batch, small enough for the driver)."""
+    rows = (staged.select("extract_name").distinct()
+            .select("extract_name", batch_month_from_file("extract_name").alias("m"))
+            .orderBy(F.col("m").asc_nulls_last(), "extract_name").collect())
+    return [r[0] for r in rows if r[0] is not None]
+
+
 def with_batch_keys(batch: DataFrame) -> DataFrame:
     """A batch conformed to the fact columns, with batch year and month from its file name."""
     fields = schemas.FACT_FIELDS + [(schemas.SOURCE_FILE, schemas.S)]
@@ -144,52 +162,43 @@ def with_batch_keys(batch: DataFrame) -> DataFrame:
 
 
 def committed_batches(spark: SparkSession, ledger_path: str) -> set[str]:
-    """Names of the batch files already committed to the fact (one ledger row per batch)."""
+    """Extract names of the batches already committed to the fact (one ledger row per batch)."""
     try:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-        return {r[0] for r in ledger.select("source_file").distinct().collect()}
+        return {r[0] for r in ledger.select("extract_name").distinct().collect()}
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return set()
         raise
 
 
-def load_batch(spark: SparkSession, batch: DataFrame, source_file: str, fact_path: str, ledger_path: str) -> int:
+def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_path: str, ledger_path: str) -> int:
     """Replace one batch's partition of the fact, then record the batch as committed.
 
     The partition write is atomic and replaces only that batch's partition, so a
     stop before the ledger entry simply reloads the same rows on restart.
     """
-    keyed = with_batch_keys(batch.filter(F.col(schemas.SOURCE_FILE) == F.lit(source_file)))
+    keyed = with_batch_keys(batch)
     write_partitions(keyed.drop(schemas.SOURCE_FILE), fact_path, BATCH_KEYS)
-    written = (spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(fact_path)
-               .join(keyed.select(*BATCH_KEYS).limit(1), BATCH_KEYS, "left_semi"))
-    rows = written.count()
-    entry = keyed.select(F.lit(source_file).alias("source_file"), *BATCH_KEYS).limit(1) \
-        .withColumn("rows", F.lit(rows).cast("bigint"))
-    entry.write.mode("append").parquet(ledger_path)
-    return rows
+    counts = keyed.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows")).collect()
+    entries = [(extract_name, r["batch_year"], r["batch_month"], r["rows"]) for r in counts]
+    spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+    return sum(e[3] for e in entries)
 
 
-def load_incremental(spark: SparkSession, batches: Iterable[DataFrame], fact_path: str, ledger_path: str,
-                     files: Iterable[str] | None = None) -> DataFrame:
-    """Load every delivered batch not yet committed, one at a time in month order, then read the fact.
+def load_incremental(spark: SparkSession, stage_root: str, fact_path: str, ledger_path: str) -> DataFrame:
+    """Load every staged batch not yet committed, one at a time in month order, then read the fact.
 
-    The list of delivered files is one row per batch, small enough for the driver.
+    Each batch is read through a filter on the extract-name partition, so only
+    that batch's files are scanned.
     """
-    sources = None
-    for b in batches:
-        sources = b if sources is None else sources.unionByName(b, allowMissingColumns=True)
-    if files is None:
-        names = sources.select(schemas.SOURCE_FILE, batch_month_from_file(schemas.SOURCE_FILE).alias("m")) \
-            .distinct().orderBy(F.col("m").asc_nulls_last(), schemas.SOURCE_FILE).collect()
-        files = [r[0] for r in names if r[0] is not None]
+    staged = staged_batches(spark, stage_root)
     done = committed_batches(spark, ledger_path)
-    for name in files:
+    for name in staged_extract_names(staged):
         if name in done:
             log.info("batch %s already committed; skipped", name)
             continue
-        rows = load_batch(spark, sources, name, fact_path, ledger_path)
+        rows = load_batch(spark, staged.filter(F.col("extract_name") == F.lit(name)), name, fact_path, ledger_path)
         log.info("committed batch %s with %d rows", name, rows)
     return spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(fact_path)
 
@@ -197,8 +206,9 @@ def load_incremental(spark: SparkSession, batches: Iterable[DataFrame], fact_pat
 def load_arrivals_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load monthly batches one at a time into a fact partitioned by batch year and month."""
     path = _out(spark, out, "arrivals_by_batch")
-    return load_incremental(spark, arrival_batches(spark, root), posixpath.join(path, "fact"),
-                            posixpath.join(path, "_committed"))
+    stage_root = posixpath.join(path, "stage")
+    stage_extracts(arrival_batches(spark, root), stage_root)
+    return load_incremental(spark, stage_root, posixpath.join(path, "fact"), posixpath.join(path, "_committed"))
 
 
 LOAD_ARRIVALS_INCREMENTAL_SQL = (
@@ -234,19 +244,21 @@ def merge_batch(spark: SparkSession, current_path: str | None, batch: DataFrame,
 
 
 def upsert_arrival_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the monthly deliveries, in month order, into a current-state table with one row per client id."""
+    """Merge the monthly deliveries, in month order, into a current-state table with one row per client id.
+
+    Each merge writes a new version of the table; the last version is returned.
+    """
     path = _out(spark, out, "current_state")
-    sources = None
-    for b in arrival_batches(spark, root):
-        part = with_batch_keys(b)
-        sources = part if sources is None else sources.unionByName(part)
-    months = [r[0] for r in sources.select("batch_month").distinct().orderBy("batch_month").collect()]
+    stage_root = posixpath.join(path, "stage")
+    stage_extracts(arrival_batches(spark, root), stage_root)
+    staged = staged_batches(spark, stage_root)
     current = None
-    for i, month in enumerate(months):
-        batch = sources.filter(F.col("batch_month").eqNullSafe(F.lit(month)))
-        step = posixpath.join(path, f"step-{i:03d}")
-        merge_batch(spark, current, batch.drop("batch_month"), step)
+    for i, name in enumerate(staged_extract_names(staged)):
+        step = posixpath.join(path, f"version-{i:03d}")
+        merge_batch(spark, current, staged.filter(F.col("extract_name") == F.lit(name)), step)
         current = step
+    if current is None:
+        raise ValueError("no batches to merge")
     return spark.read.parquet(current)
 
 
