@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 
 
 def _norm(v, digits: int = 6):
@@ -40,3 +42,11 @@ def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple]) -> None:
         only_b = list((b - a).elements())[:10]
         raise AssertionError(f"rows differ: {len(spark_rows)} vs {len(duck_rows)}\n"
                              f"only in Spark: {only_a}\nonly in DuckDB: {only_b}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
