@@ -98,3 +98,23 @@ def unpivot_metrics(df: DataFrame, columns: Iterable[str], name_col: str, value_
     """Turn a one-row table of per-column metrics into (name, value) rows."""
     cols = list(columns)
     return df.unpivot([], cols, name_col, value_col)
+
+
+def top_k_ascending(df: DataFrame, measure: str, keys: Sequence[str], k: int = 10) -> DataFrame:
+    """The top ``k`` rows (as :func:`top_k`), listed smallest first for a horizontal bar chart."""
+    return top_k(df, measure, keys, k).orderBy(F.col(measure).asc(), *[F.col(c).desc_nulls_first() for c in keys])
+
+
+def preview_rows(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows for a reader, or the first ``n`` in ``order`` when a stable sample is needed."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def reaggregate(df: DataFrame, fine: Sequence[str | Column], coarse: Sequence[str | Column], col: str,
+                alias: str = "n") -> DataFrame:
+    """Counts per fine group (for example per day), then summed per coarse group (for example per month).
+
+    ``coarse`` expressions may only use the ``fine`` columns.
+    """
+    per_fine = df.groupBy(*fine).agg(F.count(col).alias("__n"))
+    return per_fine.groupBy(*coarse).agg(F.sum("__n").cast("bigint").alias(alias))

@@ -96,10 +96,12 @@ def top_destinations_by_purpose_of(fact: DataFrame, ports: DataFrame, purposes:
     return ranked.select("purpose", "city", "state", "travelers")
 
 
-def top_destinations_by_purpose(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """For each travel purpose, the top ten destination cities by distinct travellers."""
-    return top_destinations_by_purpose_of(read_fact(spark, root), read_table(spark, root, "ports"),
-                                          read_table(spark, root, "visa_purposes"), k)
+def top_destinations_by_purpose(spark: SparkSession, root: str, k: int = 10, purpose: str | None = None) -> DataFrame:
+    """For each travel purpose (or only ``purpose``), the top ten destination cities by distinct travellers."""
+    purposes = read_table(spark, root, "visa_purposes")
+    if purpose is not None:
+        purposes = purposes.filter(F.col("purpose") == F.lit(purpose))
+    return top_destinations_by_purpose_of(read_fact(spark, root), read_table(spark, root, "ports"), purposes, k)
 
 
 TOP_DESTINATIONS_BY_PURPOSE_SQL = f"""
@@ -299,16 +301,33 @@ def _month_cols(d):
     return [F.month(d).cast("int").alias("month_num"), month_label(d).alias("month_name")]
 
 
-def arrivals_by_month_of(fact: DataFrame) -> DataFrame:
-    """Records per calendar month of arrival, years pooled; undated rows form one NULL row."""
+def _of_purpose(fact: DataFrame, purposes: DataFrame | None, purpose: str | None) -> DataFrame:
+    """The fact rows of one purpose label (all rows when no purpose is given)."""
+    if purpose is None:
+        return fact
+    codes = purposes.filter(F.col("purpose") == F.lit(purpose)).select(F.col("code").cast("double").alias("i94visa"))
+    return fact.join(bounded_broadcast(codes), "i94visa", "left_semi")
+
+
+def arrivals_by_month_of(fact: DataFrame, purposes: DataFrame | None = None, purpose: str | None = None) -> DataFrame:
+    """Records per calendar month of arrival, years pooled; undated rows form one NULL row.
+
+    Arrival days are counted first and then summed per month, so the date is
+    derived once per distinct day rather than once per row.
+    """
+    day_counts = _of_purpose(fact, purposes, purpose).groupBy("arrdate").agg(_records("n"))
     d = sas_date("arrdate")
-    out = fact.groupBy(*_month_cols(d)).agg(_records())
+    out = day_counts.groupBy(*_month_cols(d)).agg(F.sum("n").cast("bigint").alias("travelers"))
     return out.orderBy(F.col("month_num").asc_nulls_last())
 
 
-def arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Arrival records per calendar month of arrival, in month order; no year filter."""
-    return arrivals_by_month_of(read_fact(spark, root))
+def arrivals_by_month(spark: SparkSession, root: str, purpose: str | None = None) -> DataFrame:
+    """Arrival records per calendar month of arrival, in month order; no year filter.
+
+    With ``purpose`` (Business, Pleasure or Student), only that purpose's records count.
+    """
+    purposes = read_table(spark, root, "visa_purposes") if purpose else None
+    return arrivals_by_month_of(read_fact(spark, root), purposes, purpose)
 
 
 ARRIVALS_BY_MONTH_SQL = f"""
@@ -319,17 +338,22 @@ FROM d GROUP BY ALL ORDER BY month_num NULLS LAST
 """
 
 
-def departures_by_month_of(fact: DataFrame, year: int = 2016) -> DataFrame:
+def departures_by_month_of(fact: DataFrame, year: int = 2016, purposes: DataFrame | None = None,
+                           purpose: str | None = None) -> DataFrame:
     """Records per departure month for stays whose arrival and departure both fall in ``year``."""
     first, after = sas_day_range(year)
-    kept = filter_day_range(fact, ["arrdate", "depdate"], first, after)
+    kept = filter_day_range(_of_purpose(fact, purposes, purpose), ["arrdate", "depdate"], first, after)
     d = sas_date("depdate")
     return kept.groupBy(*_month_cols(d)).agg(_records()).orderBy("month_num")
 
 
-def departures_by_month(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
-    """Departure records per month of a year, counting stays that begin and end in that year."""
-    return departures_by_month_of(read_fact(spark, root), year)
+def departures_by_month(spark: SparkSession, root: str, year: int = 2016, purpose: str | None = None) -> DataFrame:
+    """Departure records per month of a year, counting stays that begin and end in that year.
+
+    With ``purpose`` (Business, Pleasure or Student), only that purpose's records count.
+    """
+    purposes = read_table(spark, root, "visa_purposes") if purpose else None
+    return departures_by_month_of(read_fact(spark, root), year, purposes, purpose)
 
 
 def _departures_sql(year: int) -> str:
