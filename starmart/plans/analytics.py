@@ -50,11 +50,22 @@ FROM d GROUP BY visatype
 
 
 def port_monthly_traffic_of(fact: DataFrame) -> DataFrame:
-    """Distinct travellers and records per port and arrival year and month."""
+    """Distinct travellers and records per port and arrival year and month.
+
+    Two plain aggregations instead of a distinct and a plain count side by
+    side: rows are first counted per (port, year, month, id), collapsing a hot
+    id in every task, then the ids are counted per group.  A NULL id stays a
+    group of its own in the first step, so a group of only NULL ids still
+    gets a row (with zeros).
+    """
     d = sas_date("arrdate")
-    return fact.groupBy("i94port", F.year(d).cast("int").alias("arrival_year"),
-                        F.month(d).cast("int").alias("arrival_month")).agg(
-        F.count_distinct("cicid").alias("travelers"), F.count("cicid").alias("records"))
+    keys = ["i94port", "arrival_year", "arrival_month"]
+    per_id = (fact.select("i94port", F.year(d).cast("int").alias("arrival_year"),
+                          F.month(d).cast("int").alias("arrival_month"), "cicid")
+              .groupBy(*keys, "cicid").agg(F.count(F.lit(1)).alias("n")))
+    return per_id.groupBy(*keys).agg(
+        F.count("cicid").alias("travelers"),
+        F.coalesce(F.sum(F.when(F.col("cicid").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("records"))
 
 
 def port_monthly_traffic(spark: SparkSession, root: str) -> DataFrame:

@@ -113,13 +113,18 @@ FROM d GROUP BY source_file
 
 
 def redelivered_records_of(records: DataFrame) -> DataFrame:
-    """Client ids found in two or more delivered files, with their first and last batch month."""
-    per_id = (records.filter(F.col("cicid").isNotNull())
-              .withColumn("batch_month", batch_month_from_file("source_file"))
-              .groupBy("cicid").agg(F.count_distinct("source_file").cast("int").alias("batches"),
-                                    F.min("batch_month").alias("first_batch_month"),
-                                    F.max("batch_month").alias("last_batch_month"),
-                                    F.count(F.lit(1)).alias("rows")))
+    """Client ids found in two or more delivered files, with their first and last batch month.
+
+    Rows are first counted per (id, file), which collapses a hot id in every
+    task before the shuffle; the files are then counted per id.
+    """
+    per_file = (records.filter(F.col("cicid").isNotNull())
+                .groupBy("cicid", "source_file").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("batch_month", batch_month_from_file("source_file")))
+    per_id = per_file.groupBy("cicid").agg(F.count("source_file").cast("int").alias("batches"),
+                                           F.min("batch_month").alias("first_batch_month"),
+                                           F.max("batch_month").alias("last_batch_month"),
+                                           F.sum("n").cast("bigint").alias("rows"))
     return per_id.filter(F.col("batches") >= 2)
 
 
@@ -140,12 +145,14 @@ FROM fact WHERE cicid IS NOT NULL GROUP BY cicid HAVING count(DISTINCT source_fi
 # ---------------------------------------------------------------- code checks
 
 def junk_carrier_codes_of(fact: DataFrame) -> DataFrame:
-    """Distinct ill-formed carrier codes and flight numbers with their row counts (no trimming)."""
-    def invalid(col: str, pattern: str) -> DataFrame:
-        return (fact.filter(F.col(col).isNotNull() & ~F.col(col).rlike(pattern))
-                .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("records"))
-                .select(F.lit(col).alias("column_name"), "value", "records"))
-    return invalid("airline", VALID_AIRLINE).unionByName(invalid("fltno", VALID_FLTNO))
+    """Distinct ill-formed carrier codes and flight numbers with their row counts (no trimming); one scan."""
+    checks = F.array(
+        F.struct(F.lit("airline").alias("column_name"), F.col("airline").alias("value"),
+                 F.col("airline").rlike(VALID_AIRLINE).alias("valid")),
+        F.struct(F.lit("fltno").alias("column_name"), F.col("fltno").alias("value"),
+                 F.col("fltno").rlike(VALID_FLTNO).alias("valid")))
+    values = fact.select(F.inline(checks)).filter(F.col("value").isNotNull() & ~F.col("valid"))
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("records"))
 
 
 def junk_carrier_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -196,19 +203,26 @@ CODED_COLUMNS = (
 def orphan_codes_report_of(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per coded column, each distinct non-NULL value without a match in its dimension, with row counts.
 
-    Each column is first reduced to its distinct values and counts, so the
-    anti-joins run over a few thousand rows rather than the fact.
+    One scan: every fact row yields a (column, value) pair per coded column,
+    counted per pair in each task before the shuffle, so the anti-join runs
+    over distinct values only.  Numbers are compared through their text
+    (whole numbers without a fraction), which equals numeric equality for the
+    integer codes of the dimensions; NaN matches nothing.
     """
-    out = None
+    pairs = F.array(*[
+        F.struct(F.lit(col).alias("column_name"),
+                 (number_text(col) if kind == "number" else F.col(col)).alias("value"))
+        for col, _, _, kind in CODED_COLUMNS])
+    counted = (fact.select(F.inline(pairs)).filter(F.col("value").isNotNull())
+               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("records")))
+    keys = None
     for col, dim_name, key, kind in CODED_COLUMNS:
-        per_value = fact.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("records"))
-        keys = dims[dim_name].select(F.col(key).cast("double" if kind == "number" else "string").alias("__key"))
-        keys = keys.filter(~F.isnan("__key")) if kind == "number" else keys
-        orphans = per_value.join(bounded_broadcast(keys), F.col(col) == F.col("__key"), "left_anti")
-        value = number_text(col) if kind == "number" else F.col(col)
-        part = orphans.select(F.lit(col).alias("column_name"), value.alias("value"), "records")
-        out = part if out is None else out.unionByName(part)
-    return out
+        k = dims[dim_name].select(F.lit(col).alias("column_name"),
+                                  (number_text(F.col(key).cast("double")) if kind == "number"
+                                   else F.col(key)).alias("value"))
+        keys = k if keys is None else keys.unionByName(k)
+    keys = keys.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("NaN")))
+    return counted.join(bounded_broadcast(keys), ["column_name", "value"], "left_anti")
 
 
 def orphan_codes_report(spark: SparkSession, root: str) -> DataFrame:

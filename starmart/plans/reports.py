@@ -22,6 +22,7 @@ from starmart.operators.joins import bounded_broadcast, lookup
 from starmart.operators.transforms import filter_day_range
 from starmart.plans.dimensions import build_carrier
 from starmart.plans.sqltext import FACT_SQL, carrier_dim_sql, sas_date_sql
+from starmart.session import fresh_work_path
 from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
@@ -369,12 +370,15 @@ GROUP BY ALL ORDER BY month_num
 DEPARTURES_BY_MONTH_SQL = _departures_sql(2016)
 
 
-def _traffic_by_purpose(dated: DataFrame, date_col, purposes: DataFrame) -> DataFrame:
-    """Monthly records per purpose with stacking bases, over rows with a date and a known purpose."""
+def _traffic_from_counts(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
+    """Monthly records per purpose with stacking bases, from (month_num, month_name, i94visa, n) counts.
+
+    Every month with a record of a known purpose gets one row per purpose label,
+    zero when that purpose has none.
+    """
     labels = _purpose_labels(purposes)
-    per_code = (dated.filter(date_col.isNotNull())
-                .groupBy(*_month_cols(date_col), "i94visa").agg(_records("n")))
-    joined = lookup(per_code, _purpose_dim(purposes), "i94visa", "inner")
+    known = per_code.filter(F.col("month_num").isNotNull())
+    joined = lookup(known, _purpose_dim(purposes), "i94visa", "inner")
     grouped = joined.groupBy("month_num", "month_name").agg(
         *[F.coalesce(F.sum(F.when(F.col("purpose") == F.lit(p), F.col("n"))), F.lit(0)).alias(f"p{i}")
           for i, p in enumerate(labels)])
@@ -386,6 +390,12 @@ def _traffic_by_purpose(dated: DataFrame, date_col, purposes: DataFrame) -> Data
     return out.select("month_num", "month_name", "purpose", "travelers", "base")
 
 
+def _traffic_by_purpose(dated: DataFrame, date_col, purposes: DataFrame) -> DataFrame:
+    """Monthly records per purpose with stacking bases, over rows with a date and a known purpose."""
+    per_code = dated.groupBy(*_month_cols(date_col), "i94visa").agg(_records("n"))
+    return _traffic_from_counts(per_code, purposes)
+
+
 def arrival_traffic_by_purpose_of(fact: DataFrame, purposes: DataFrame) -> DataFrame:
     """Monthly arrival records per purpose with stacking bases (Student, then Pleasure, then Business)."""
     d = sas_date("arrdate")
@@ -436,20 +446,46 @@ DEPARTURE_TRAFFIC_BY_PURPOSE_SQL = _traffic_sql(
 
 
 def peak_months_of(fact: DataFrame, purposes: DataFrame, year: int = 2016) -> DataFrame:
-    """The month(s) with most arrivals and with most departures, overall and per purpose; ties all kept."""
-    def series(df: DataFrame, direction: str, name) -> DataFrame:
-        return df.select(F.lit(direction).alias("direction"), name.alias("series"), "month_num", "month_name",
-                         "travelers")
-    parts = [
-        series(arrivals_by_month_of(fact), "arrival", F.lit("All")),
-        series(arrival_traffic_by_purpose_of(fact, purposes), "arrival", F.col("purpose")),
-        series(departures_by_month_of(fact, year), "departure", F.lit("All")),
-        series(departure_traffic_by_purpose_of(fact, purposes, year), "departure", F.col("purpose")),
-    ]
-    allseries = parts[0]
-    for p in parts[1:]:
-        allseries = allseries.unionByName(p)
-    return rows_with_max(allseries.filter(F.col("month_num").isNotNull()), ["direction", "series"], "travelers")
+    """The month(s) with most arrivals and with most departures, overall and per purpose; ties all kept.
+
+    One scan of the fact: records are counted per (arrival month, departure
+    month within ``year``, purpose code), and all four series are summed from
+    that small table, written once to the shared work folder.
+    """
+    first, after = sas_day_range(year)
+    a, d = sas_date("arrdate"), sas_date("depdate")
+    in_year = ((F.col("arrdate") >= float(first)) & (F.col("arrdate") < float(after))
+               & (F.col("depdate") >= float(first)) & (F.col("depdate") < float(after)))
+    counts = (fact.select(F.month(a).cast("int").alias("a_num"), month_label(a).alias("a_name"),
+                          F.when(in_year, F.month(d).cast("int")).alias("d_num"),
+                          F.when(in_year, month_label(d)).alias("d_name"), "i94visa", "cicid")
+              .groupBy("a_num", "a_name", "d_num", "d_name", "i94visa").agg(_records("n")))
+    # The table has at most (13 x 13 x purpose codes) rows; it is written once to the
+    # shared work folder so that the four series below do not each scan the fact again.
+    spark = fact.sparkSession
+    path = fresh_work_path(spark, "peak_month_counts")
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    def per_code(num: str, name: str) -> DataFrame:
+        return (counts.filter(F.col(num).isNotNull())
+                .groupBy(F.col(num).alias("month_num"), F.col(name).alias("month_name"), "i94visa")
+                .agg(F.sum("n").cast("bigint").alias("n")))
+
+    def overall(codes: DataFrame, direction: str) -> DataFrame:
+        return codes.groupBy("month_num", "month_name").agg(F.sum("n").cast("bigint").alias("travelers")) \
+            .select(F.lit(direction).alias("direction"), F.lit("All").alias("series"), "month_num", "month_name",
+                    "travelers")
+
+    def by_purpose(codes: DataFrame, direction: str) -> DataFrame:
+        return _traffic_from_counts(codes, purposes).select(
+            F.lit(direction).alias("direction"), F.col("purpose").alias("series"), "month_num", "month_name",
+            "travelers")
+
+    arrivals, departures = per_code("a_num", "a_name"), per_code("d_num", "d_name")
+    allseries = (overall(arrivals, "arrival").unionByName(by_purpose(arrivals, "arrival"))
+                 .unionByName(overall(departures, "departure")).unionByName(by_purpose(departures, "departure")))
+    return rows_with_max(allseries, ["direction", "series"], "travelers")
 
 
 def peak_months(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
