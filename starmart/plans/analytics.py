@@ -131,7 +131,8 @@ STAY_LENGTH_BY_PURPOSE_SQL = f"""
 WITH fact AS ({FACT_SQL}),
 s AS (SELECT i94visa, {sas_date_sql('depdate')} - {sas_date_sql('arrdate')} AS len FROM fact)
 SELECT v.purpose, count(CASE WHEN s.len >= 0 THEN 1 END) AS stays,
-       avg(CASE WHEN s.len >= 0 THEN s.len END)::DOUBLE AS avg_stay_days,
+       CAST(sum(CASE WHEN s.len >= 0 THEN s.len END) AS DOUBLE)
+         / nullif(count(CASE WHEN s.len >= 0 THEN 1 END), 0) AS avg_stay_days,
        CAST(max(CASE WHEN s.len >= 0 THEN s.len END) AS INTEGER) AS max_stay_days,
        count(CASE WHEN s.len < 0 THEN 1 END) AS bad_stays
 FROM visa_purposes v LEFT JOIN s ON s.i94visa = v.code
@@ -198,7 +199,7 @@ s AS (SELECT st_cd, CAST(sum(pop) AS BIGINT) AS population, sum(fb::DOUBLE) AS f
 r AS (SELECT i94addr AS st_cd, count(cicid) AS records FROM fact GROUP BY 1)
 SELECT s.st_cd, coalesce(r.records, 0) AS records, s.population, s.foreign_born,
        CASE WHEN s.population = 0 OR s.population IS NULL THEN NULL
-            ELSE 1000.0 * coalesce(r.records, 0) / s.population END AS records_per_1000
+            ELSE 1000.0::DOUBLE * coalesce(r.records, 0) / CAST(s.population AS DOUBLE) END AS records_per_1000
 FROM s LEFT JOIN r ON s.st_cd = r.st_cd
 """
 

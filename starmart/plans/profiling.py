@@ -61,14 +61,16 @@ _DOUBLE_COLS = {n for n, t in schemas.RECORD_FIELDS if t == schemas.D}
 
 PROFILE_NAN_SQL = f"""
 WITH raw AS ({RAW_SQL})
-{_unpivot_sql(lambda c: (f'100.0 * count(CASE WHEN isnan("{c}") THEN 1 END) / count(*) AS nan_pct'
-                          if c in _DOUBLE_COLS else '0.0 * count(*) AS nan_pct'), schemas.RECORD_COLUMNS)}
+{_unpivot_sql(lambda c: (f'CAST(count(CASE WHEN isnan("{c}") THEN 1 END) AS DOUBLE) / count(*) * 100.0::DOUBLE '
+                          f'AS nan_pct' if c in _DOUBLE_COLS else '0.0::DOUBLE * count(*) AS nan_pct'),
+               schemas.RECORD_COLUMNS)}
 """
 
 PROFILE_NULLS_SQL = f"""
 WITH raw AS ({RAW_SQL})
 {_unpivot_sql(lambda c: (f'count(*) - count("{c}") AS null_count, '
-                          f'100.0 * (count(*) - count("{c}")) / count(*) AS null_pct'), schemas.RECORD_COLUMNS)}
+                          f'CAST(count(*) - count("{c}") AS DOUBLE) / count(*) * 100.0::DOUBLE AS null_pct'),
+               schemas.RECORD_COLUMNS)}
 """
 
 PROFILE_SUMMARY_SQL = f"""
