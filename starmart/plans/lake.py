@@ -340,6 +340,19 @@ def validate(spark: SparkSession, lake_root: str, tables: Iterable[str] = schema
     return spark.createDataFrame(rows, "table_name string, df_rows bigint, view_rows bigint, ok boolean")
 
 
+def sample_rows(spark: SparkSession, lake_root: str, tables: Iterable[str] = schemas.LAKE_TABLES,
+                n: int = 5) -> DataFrame:
+    """``n`` rows of each readable published table, as (table_name, row as JSON) for a reader."""
+    out = None
+    for name in register_views(spark, lake_root, tables):
+        df = spark.read.parquet(posixpath.join(lake_root, name))
+        part = df.limit(n).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "table_name string, row string")
+    return out
+
+
 def build_lake(spark: SparkSession, root: str, stage_root: str | None = None,
                published_root: str | None = None) -> DataFrame:
     """Full refresh of the ten lake tables, publication, and the validation counts of the published copy."""
