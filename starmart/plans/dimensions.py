@@ -1,4 +1,4 @@
-"""Dimension tables of the lake, built from the delivered code lists and reference files."""
+"""Dimension tables of the lake, built from the delivered code lists and lookup files."""
 
 from __future__ import annotations
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
@@ -16,10 +17,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = posixpath.join(root, f"{name}.parquet")
     try:
         return spark.read.parquet(path)
-    except Exception as first:
+    except AnalysisException as first:
+        if "PATH_NOT_FOUND" not in str(first):
+            raise
         try:
             return spark.read.parquet(posixpath.join(root, name))
-        except Exception:
+        except AnalysisException:
             raise first from None
 
 

@@ -90,6 +90,8 @@ def test_publish_twice_and_validate_missing_table(spark):
     assert all(s == p == first[t] for t, (s, p) in second.items())
     only_port = lake.publish(spark, stage, posixpath.join(base, "other"), ["port"]).collect()
     assert [r.table_name for r in only_port] == ["port"]
+    samples = lake.sample_rows(spark, published).groupBy("table_name").count().collect()
+    assert {r.table_name: r["count"] for r in samples} == {t: min(5, first[t]) for t in first}
     checks = {r.table_name: r for r in lake.validate(spark, posixpath.join(base, "other")).collect()}
     assert checks["port"].ok and checks["port"].df_rows == first["port"]
     assert checks["arrivals"].df_rows is None and checks["arrivals"].ok is False
@@ -107,3 +109,20 @@ def test_adhoc_sql_uses_views_and_date_function(spark):
     assert set(df.columns) == {"month_num", "month_name", "travelers"}
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_read_table_accepts_both_layouts(spark):
+    from starmart.sources.tables import read_table
+    folder = scratch()
+    spark.createDataFrame([(1,)], "a int").write.parquet(os.path.join(folder, "plain"))
+    assert read_table(spark, folder, "plain").count() == 1
+    assert read_table(spark, SMALL, "ports").count() > 0
+
+
+def test_command_line_writes_a_job_result(spark):
+    from starmart import cli
+    jobs = cli.available_jobs()
+    assert "top_destinations" in jobs and "batch_files" not in jobs
+    out = os.path.join(scratch(), "visa_types")
+    assert cli.main(["top_visa_types", SMALL, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
