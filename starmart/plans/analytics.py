@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mmddyyyy, sas_date
 from starmart.operators.joins import bounded_broadcast, lookup
-from starmart.plans.dimensions import build_weather
-from starmart.plans.sqltext import FACT_SQL, sas_date_sql
+from starmart.plans.dimensions import build_carrier, build_weather
+from starmart.plans.sqltext import FACT_SQL, carrier_dim_sql, sas_date_sql
 from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
@@ -260,3 +260,86 @@ def approx_age_quantiles_by_purpose_of(fact: DataFrame, purposes: DataFrame,
 def approx_age_quantiles_by_purpose(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median and 90th percentile age of arrivals for each travel purpose."""
     return approx_age_quantiles_by_purpose_of(read_fact(spark, root), read_table(spark, root, "visa_purposes"))
+
+
+def arrivals_by_weekday_of(fact: DataFrame) -> DataFrame:
+    """Records per day of the week of arrival (1 = Monday ... 7 = Sunday); undated rows form one NULL row."""
+    d = sas_date("arrdate")
+    iso_day = ((F.dayofweek(d) + F.lit(5)) % F.lit(7) + F.lit(1)).cast("int")
+    return (fact.groupBy(iso_day.alias("weekday_num"), F.date_format(d, "E").alias("weekday_name"))
+            .agg(F.count("cicid").alias("travelers")).orderBy(F.col("weekday_num").asc_nulls_last()))
+
+
+def arrivals_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per day of the week, to show the weekly rhythm of traffic."""
+    return arrivals_by_weekday_of(read_fact(spark, root))
+
+
+ARRIVALS_BY_WEEKDAY_SQL = f"""
+WITH fact AS ({FACT_SQL}), d AS (SELECT {sas_date_sql('arrdate')} AS a, cicid FROM fact)
+SELECT CAST(isodow(a) AS INTEGER) AS weekday_num, strftime(a, '%a') AS weekday_name, count(cicid) AS travelers
+FROM d GROUP BY ALL
+"""
+
+
+def carrier_monthly_traffic_of(fact: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Records per carrier name and arrival month (years pooled, undated rows left out).
+
+    The fact is counted per (carrier code, month) first; a code shared by
+    several carriers credits each of them in full.
+    """
+    d = sas_date("arrdate")
+    per_code = (fact.select("airline", "cicid", F.month(d).cast("int").alias("month_num"))
+                .filter(F.col("month_num").isNotNull())
+                .groupBy("airline", "month_num").agg(F.count("cicid").alias("n")))
+    joined = lookup(per_code, carriers.select(F.col("code").alias("airline"), "carrier"), "airline", "inner")
+    return joined.groupBy("carrier", "month_num").agg(F.sum("n").cast("bigint").alias("travelers"))
+
+
+def carrier_monthly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival records per carrier and calendar month, for the seasonality of each carrier's traffic."""
+    return carrier_monthly_traffic_of(read_fact(spark, root), build_carrier(read_table(spark, root, "airlines")))
+
+
+CARRIER_MONTHLY_TRAFFIC_SQL = f"""
+WITH fact AS ({FACT_SQL}), carrier AS ({carrier_dim_sql()})
+SELECT c.carrier, CAST(month({sas_date_sql('f.arrdate')}) AS INTEGER) AS month_num, count(f.cicid) AS travelers
+FROM fact f JOIN carrier c ON f.airline = c.code
+WHERE {sas_date_sql('f.arrdate')} IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def stay_length_by_destination_of(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Completed stays and their mean and longest length in days per destination (port city and state).
+
+    Repeated rows of the port list count once; stays ending before they begin are left out.
+    """
+    length = F.datediff(sas_date("depdate"), sas_date("arrdate"))
+    per_port = (fact.select("i94port", length.alias("len")).filter(F.col("len") >= 0)
+                .groupBy("i94port").agg(F.count(F.lit(1)).alias("stays"), F.sum("len").alias("total"),
+                                        F.max("len").alias("longest")))
+    dim = ports.select(F.col("code").alias("i94port"), "city", "state").dropDuplicates()
+    joined = lookup(per_port, dim, "i94port", "inner")
+    out = joined.groupBy("city", "state").agg(F.sum("stays").cast("bigint").alias("stays"),
+                                              F.sum("total").alias("total"),
+                                              F.max("longest").cast("int").alias("max_stay_days"))
+    return out.select("city", "state", "stays",
+                      (F.col("total").cast("double") / F.col("stays").cast("double")).alias("avg_stay_days"),
+                      "max_stay_days")
+
+
+def stay_length_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """How long travellers stay, per destination city and state of the port of entry."""
+    return stay_length_by_destination_of(read_fact(spark, root), read_table(spark, root, "ports"))
+
+
+STAY_LENGTH_BY_DESTINATION_SQL = f"""
+WITH fact AS ({FACT_SQL}),
+s AS (SELECT i94port, {sas_date_sql('depdate')} - {sas_date_sql('arrdate')} AS len FROM fact),
+p AS (SELECT DISTINCT code, city, state FROM ports)
+SELECT p.city, p.state, count(*) AS stays, CAST(sum(s.len) AS DOUBLE) / count(*) AS avg_stay_days,
+       CAST(max(s.len) AS INTEGER) AS max_stay_days
+FROM s JOIN p ON s.i94port = p.code WHERE s.len >= 0
+GROUP BY p.city, p.state
+"""
