@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart import schemas
-from starmart.functions.dates import (batch_month_from_file, batch_year_from_file, extract_name_from_file,
-                                      sas_date)
+from starmart.functions.dates import batch_month_from_file, batch_year_from_file, extract_name_from_file
 from starmart.operators.transforms import conform_schema, drop_columns
 from starmart.plans import dimensions
 from starmart.plans.audits import audit_load_counts_of

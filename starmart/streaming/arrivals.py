@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starmart import schemas
 from starmart.functions.dates import batch_month_from_file, batch_year_from_file, month_label, sas_date
-from starmart.plans.lake import FACT_BY_BATCH_SCHEMA, LOAD_ARRIVALS_INCREMENTAL_SQL, read_staged_extracts, stage_extracts
+from starmart.plans.lake import FACT_BY_BATCH_SCHEMA, LOAD_ARRIVALS_INCREMENTAL_SQL, stage_extracts
 from starmart.plans.reports import ARRIVALS_BY_MONTH_SQL
 from starmart.plans.sqltext import FACT_SQL, sas_date_sql
 from starmart.session import fresh_work_path
