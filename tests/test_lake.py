@@ -126,3 +126,16 @@ def test_command_line_writes_a_job_result(spark):
     out = os.path.join(scratch(), "visa_types")
     assert cli.main(["top_visa_types", SMALL, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_restaging_replaces_only_present_extracts(spark):
+    stage = os.path.join(scratch(), "stage")
+    batches = arrival_batches(spark, SMALL)
+    lake.stage_extracts(batches, stage)
+    first = Counter(rows_of_spark(lake.read_staged_extracts(spark, stage)))
+    lake.stage_extracts(batches, stage)
+    assert Counter(rows_of_spark(lake.read_staged_extracts(spark, stage))) == first
+    june = [b for b in batches if "chk_valid" in b.columns]
+    lake.stage_extracts(june, stage)
+    assert Counter(rows_of_spark(lake.read_staged_extracts(spark, stage))) == first
+    assert sum(first.values()) == sum(b.count() for b in batches)

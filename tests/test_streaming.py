@@ -46,3 +46,35 @@ def test_watermarked_window_counts_no_more_than_all(spark):
     for r in got.collect():
         assert r.records <= all_counts[(r.i94port, r.arrival_date)]
     assert got.count() > 0
+
+
+def test_watermark_drops_only_records_beyond_the_allowance(spark):
+    from starmart import schemas
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ckpt = (posixpath.join(work, p) for p in ("landing", "daily", "ckpt"))
+    schema = schemas.struct(schemas.FACT_FIELDS + [(schemas.SOURCE_FILE, schemas.S)])
+
+    def land(name, rows):
+        # Invented records: (cicid, port, arrival day number).
+        full = []
+        for cicid, port, day in rows:
+            values = {c: None for c in schemas.FACT_COLUMNS}
+            values.update(cicid=cicid, i94port=port, arrdate=day)
+            full.append(tuple(values[c] for c in schemas.FACT_COLUMNS) + (name,))
+        spark.createDataFrame(full, schema).write.parquet(posixpath.join(landing, name))
+
+    def run():
+        query = (streams.windowed_port_arrivals(streams.landed_batches(spark, landing), "3 days").writeStream
+                 .format("parquet").outputMode("append").option("checkpointLocation", ckpt)
+                 .trigger(availableNow=True).start(out))
+        streams._run(query)
+
+    land("i94_jan16_sub.sas7bdat", [(1.0, "P1", 20454.0), (2.0, "P1", 20454.0), (3.0, "P1", 20484.0)])
+    run()
+    # 20454 is 2016-01-01, long closed by now; 20483 is within three days of the latest day seen.
+    land("i94_feb16_sub.sas7bdat", [(4.0, "P1", 20454.0), (5.0, "P1", 20483.0), (6.0, "P1", 20500.0)])
+    run()
+    got = {str(r.arrival_date): r.records for r in spark.read.schema(streams.DAILY_PORT_SCHEMA).parquet(out).collect()}
+    assert got["2016-01-01"] == 2
+    assert got["2016-01-30"] == 1
+    assert "2016-02-16" not in got
