@@ -22,7 +22,7 @@ from starmart.operators.joins import bounded_broadcast, lookup
 from starmart.operators.transforms import filter_day_range
 from starmart.plans.dimensions import build_carrier
 from starmart.plans.sqltext import FACT_SQL, carrier_dim_sql, sas_date_sql
-from starmart.session import fresh_work_path
+from starmart.sources.sinks import materialize
 from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
@@ -462,10 +462,7 @@ def peak_months_of(fact: DataFrame, purposes: DataFrame, year: int = 2016) -> Da
               .groupBy("a_num", "a_name", "d_num", "d_name", "i94visa").agg(_records("n")))
     # The table has at most (13 x 13 x purpose codes) rows; it is written once to the
     # shared work folder so that the four series below do not each scan the fact again.
-    spark = fact.sparkSession
-    path = fresh_work_path(spark, "peak_month_counts")
-    counts.write.parquet(path)
-    counts = spark.read.parquet(path)
+    counts = materialize(counts, "peak_month_counts")
 
     def per_code(num: str, name: str) -> DataFrame:
         return (counts.filter(F.col(num).isNotNull())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import fresh_work_path
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Snappy Parquet; by default the table at ``path`` is replaced as a whole."""
@@ -24,3 +26,15 @@ def publish_table(spark: SparkSession, staged_path: str, published_path: str) ->
     staged = spark.read.parquet(staged_path)
     write_parquet(staged, published_path)
     return spark.read.parquet(published_path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate result once to a new folder in the shared work area and read it back.
+
+    Later steps that use it several times read the stored rows instead of
+    recomputing them, and its lineage is cut.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -61,3 +61,17 @@ def test_lookup_role(spark):
     out = lookup_role(lookup_role(fact, dim, "i94cit", "code", "origin", ["country"]), dim, "i94res", "code",
                       "residence", ["country"])
     assert tuple(out.select("origin_country", "residence_country").first()) == ("ONE", "TWO")
+
+
+def test_next_mark_after_matches_brute_force(spark):
+    import random
+
+    from starmart.operators.joins import next_mark_after
+    rnd = random.Random(3)
+    for bucket in (1, 4, 50, 1 << 16):
+        points = sorted(rnd.sample(range(300), 50))
+        marks = sorted(rnd.sample(range(300), 30)) + [points[0]]
+        p = spark.createDataFrame([(x, f"p{x}") for x in points], "line_no long, tag string")
+        m = spark.createDataFrame([(x,) for x in marks], "line_no long")
+        got = {r.line_no: (r.stop, r.tag) for r in next_mark_after(p, m, "line_no", "stop", bucket).collect()}
+        assert got == {x: (min((y for y in marks if y > x), default=None), f"p{x}") for x in points}
