@@ -31,19 +31,21 @@ def _write_and_read(df: DataFrame, out: str | None) -> DataFrame:
 # ---------------------------------------------------------------- carrier
 
 def build_carrier(raw: DataFrame, excluded_name: str = EXCLUDED_CARRIER_NAME,
-                  excluded_prefix: str = EXCLUDED_CARRIER_PREFIX) -> DataFrame:
+                  excluded_prefix: str = EXCLUDED_CARRIER_PREFIX, excluded_codes: tuple[str, ...] = ()) -> DataFrame:
     """Carrier dimension from the raw carrier list (id, name, alias, iata, icao, callsign, country, active).
 
     Empty strings and the marker \\N become NULL; active carriers with a code
     (not the text ``null``) are kept, two known duplicates are removed by name,
-    then whole-row repeats.  Code ``-`` stays; codes may still be shared.
+    then whole-row repeats.  Code ``-`` stays unless listed in
+    ``excluded_codes``; codes may still be shared.
     """
     r = conform_schema(raw, schemas.AIRLINE_RAW_SCHEMA)
     cleaned = r.select(*[blank_to_null(f.name).alias(f.name) if isinstance(f.dataType, StringType)
                          else F.col(f.name) for f in schemas.AIRLINE_RAW_SCHEMA.fields])
     kept = cleaned.filter(
         F.col("iata").isNotNull() & (F.col("iata") != F.lit("null")) & (F.col("active") == F.lit("Y"))
-        & (F.col("name") != F.lit(excluded_name)) & ~F.col("name").startswith(excluded_prefix))
+        & (F.col("name") != F.lit(excluded_name)) & ~F.col("name").startswith(excluded_prefix)
+        & ~F.col("iata").isin(*excluded_codes))
     named = kept.select("id", F.col("name").alias("carrier"), "alias", F.col("iata").alias("code"), "icao",
                         "callsign", "country", "active")
     return named.dropDuplicates()

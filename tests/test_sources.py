@@ -98,3 +98,11 @@ def test_monthly_batches_conform_on_read(spark):
     df = files.read_monthly_batches(spark, folder)
     rows = sorted((r.cicid, r.i94port, r.occup, r.source_file) for r in df.collect())
     assert rows == [(1.0, "P1", None, "i94_jan16_sub.sas7bdat"), (2.0, "P2", None, "i94_jun16_sub.sas7bdat")]
+
+
+def test_carrier_code_dash_can_be_excluded(spark):
+    # Made-up carrier rows: one with the code '-'.
+    raw = spark.createDataFrame([(1, "A", None, "-", "X", None, None, "Y"), (2, "B", None, "BB", "Y", None, None, "Y")],
+                                schemas.AIRLINE_RAW_SCHEMA)
+    assert dimensions.build_carrier(raw).count() == 2
+    assert [r.code for r in dimensions.build_carrier(raw, excluded_codes=("-",)).collect()] == ["BB"]
