@@ -42,9 +42,9 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 # ---------------------------------------------------------------- June batch, fact
 
-def conform_june_batch_of(batch: DataFrame) -> DataFrame:
-    """The drifted batch with exactly the 28 record columns in template order (missing ones NULL)."""
-    return conform_schema(batch, schemas.RECORD_SCHEMA)
+def conform_june_batch_of(batch: DataFrame, template: StructType = schemas.RECORD_SCHEMA) -> DataFrame:
+    """The drifted batch with exactly the template's columns in template order (missing ones NULL)."""
+    return conform_schema(batch, template)
 
 
 def conform_june_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def conform_june_batch(spark: SparkSession, root: str, out: str | None = None) -
     template = read_table(spark, root, "arrivals").schema
     wanted = StructType([f for f in template.fields if f.name != schemas.SOURCE_FILE])
     path = _out(spark, out, "conformed_june")
-    write_parquet(conform_schema(read_table(spark, root, "arrivals_jun"), wanted), path)
+    write_parquet(conform_june_batch_of(read_table(spark, root, "arrivals_jun"), wanted), path)
     return spark.read.parquet(path)
 
 

@@ -10,8 +10,6 @@ that codes sharing a label pool their ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from starmart.sources.tables import read_table
 
 # Purposes stacked from the bottom of a monthly bar upwards.
 STACK_ORDER = ("Student", "Pleasure", "Business")
-# The country label of arrivals reported without a land border crossing, left out of country rankings.
+# Text of the catch-all origin label (air and sea arrivals not reported by country), left out of country rankings.
 EXCLUDED_COUNTRY_TEXT = "Air Sea, and Not Reported"
 # Most purposes a cross tab will spread into columns.
 MAX_PURPOSES = 1000
@@ -56,13 +54,6 @@ def _purpose_labels(purposes: DataFrame) -> list[str]:
     return sorted(labels, key=lambda p: (rank.get(p, len(rank)), p))
 
 
-def _stack_position(labels: Sequence[str]):
-    pos = F.lit(len(labels))
-    for i, label in reversed(list(enumerate(labels))):
-        pos = F.when(F.col("purpose") == F.lit(label), F.lit(i)).otherwise(pos)
-    return pos
-
-
 # ---------------------------------------------------------------- destinations
 
 def top_destinations_of(fact: DataFrame, ports: DataFrame, k: int = 10) -> DataFrame:

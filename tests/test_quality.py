@@ -57,3 +57,31 @@ def test_crosstab_zero_fills_and_stack_offsets(spark):
 def test_top_k_breaks_ties_with_nulls_last(spark):
     df = spark.createDataFrame([("b", 5), (None, 5), ("a", 5), ("c", 1)], "k string, n long")
     assert [r.k for r in top_k(df, "n", ["k"], 3).collect()] == ["a", "b", None]
+
+
+def test_counting_operators(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.aggregates import (count_rows, count_where, distinct_rows, group_count, preview_rows,
+                                               reaggregate, top_k_ascending, unpivot_metrics)
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0), (2, None, 2.5), (2, "b", None)], "d int, k string, v double")
+    assert count_rows(df).first().rows == 4
+    assert count_where(df, "k", F.col("d") == 2).first().n == 1
+    assert sorted(tuple(r) for r in group_count(df, ["d"], "k").collect()) == [(1, 2), (2, 1)]
+    assert distinct_rows(df).count() == 3
+    assert preview_rows(df, 2, ["d", "k"]).count() == 2
+    fine = reaggregate(df, ["d", "k"], [F.col("d")], "v", "n")
+    assert sorted(tuple(r) for r in fine.collect()) == [(1, 2), (2, 1)]
+    counts = spark.createDataFrame([("x", 5), ("y", 9), ("z", 7), ("w", 1)], "k string, n long")
+    assert [r.k for r in top_k_ascending(counts, "n", ["k"], 3).collect()] == ["x", "z", "y"]
+    one = spark.createDataFrame([(1.5, 2.5)], "a double, b double")
+    assert sorted(tuple(r) for r in unpivot_metrics(one, ["a", "b"], "name", "value").collect()) == [("a", 1.5),
+                                                                                                     ("b", 2.5)]
+
+
+def test_semi_and_anti_joins(spark):
+    from starmart.operators.joins import anti_join_keys, semi_join_keys
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z"), (3, "w")], "k int, v string")
+    keys = spark.createDataFrame([(2,), (2,), (4,)], "k int")
+    assert sorted(r.v for r in semi_join_keys(df, keys, "k").collect()) == ["y", "z"]
+    assert sorted(r.v for r in anti_join_keys(df, keys, "k").collect()) == ["w", "x"]
