@@ -398,6 +398,34 @@ GROUP BY 1, 2 ORDER BY 1
 """
 
 
+# Analyst questions written as SQL over the published lake's views, in Spark's dialect.
+ANALYST_SQL = {
+    # Top destinations by distinct travellers, through the port list.
+    "top_destinations": """
+        SELECT p.city, p.state, count(DISTINCT a.cicid) AS travelers
+        FROM arrivals a JOIN port p ON a.i94port = p.code
+        GROUP BY 1, 2 ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST LIMIT 10""",
+    # Arrival records per month: counted per arrival day first, then summed per month.
+    "arrivals_by_month": """
+        WITH per_day AS (SELECT arrdate, count(cicid) AS n FROM arrivals GROUP BY arrdate)
+        SELECT month(as_date(arrdate)) AS month_num, date_format(as_date(arrdate), 'MMM') AS month_name,
+               sum(n) AS travelers
+        FROM per_day GROUP BY 1, 2 ORDER BY 1 NULLS LAST""",
+    # Posts issuing visas to most distinct travellers, among the ten most used visa types.
+    "top_visa_posts": """
+        SELECT visapost, count(DISTINCT cicid) AS travelers FROM arrivals
+        WHERE visatype IN (SELECT visatype FROM arrivals GROUP BY visatype
+                           ORDER BY count(cicid) DESC, visatype ASC NULLS LAST LIMIT 10)
+          AND visapost IS NOT NULL AND visapost <> 'null'
+        GROUP BY visapost ORDER BY 2 DESC, 1 LIMIT 10""",
+    # Men and women records per purpose.
+    "gender_by_purpose": """
+        SELECT p.purpose, count(CASE WHEN a.gender = 'M' THEN a.cicid END) AS men,
+               count(CASE WHEN a.gender = 'F' THEN a.cicid END) AS women
+        FROM purpose p LEFT JOIN arrivals a ON a.i94visa = p.code GROUP BY p.purpose""",
+}
+
+
 def run_sql(spark: SparkSession, lake_root: str, text: str, args: dict | None = None) -> DataFrame:
     """Run analyst SQL over views of the published lake tables, with ``as_date`` available."""
     register_views(spark, lake_root)

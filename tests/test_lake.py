@@ -139,3 +139,21 @@ def test_restaging_replaces_only_present_extracts(spark):
     lake.stage_extracts(june, stage)
     assert Counter(rows_of_spark(lake.read_staged_extracts(spark, stage))) == first
     assert sum(first.values()) == sum(b.count() for b in batches)
+
+
+def test_analyst_sql_over_published_lake_matches_jobs(spark):
+    from starmart.plans import reports
+    base = scratch()
+    stage, published = posixpath.join(base, "stage"), posixpath.join(base, "published")
+    lake.build_lake_tables(spark, SMALL, stage)
+    lake.publish(spark, stage, published)
+    jobs = {"top_destinations": reports.top_destinations, "arrivals_by_month": reports.arrivals_by_month,
+            "top_visa_posts": reports.top_visa_posts, "gender_by_purpose": reports.gender_by_purpose}
+    ordered = {"top_destinations", "arrivals_by_month", "top_visa_posts"}
+    for name, job in jobs.items():
+        sql_rows = rows_of_spark(lake.run_sql(spark, published, lake.ANALYST_SQL[name]))
+        job_rows = rows_of_spark(job(spark, SMALL))
+        if name in ordered:
+            assert sql_rows == job_rows, name
+        else:
+            assert Counter(sql_rows) == Counter(job_rows), name
