@@ -107,3 +107,48 @@ def read_sas_batches(spark: SparkSession, path: str, schema: StructType = schema
     """Every SAS batch file named by ``path`` (file, folder or glob), conformed by name to ``schema``."""
     register(spark)
     return spark.read.format("sas").schema(schema).load(path)
+
+
+def _decode_files(schema: StructType, encoding: str, chunk_rows: int):
+    """A mapInPandas function: each input row holds one SAS file's bytes; yields its rows in chunks."""
+    def decode(batches):
+        import io
+
+        import pandas as pd
+        for files in batches:
+            for path, content in zip(files["path"], files["content"]):
+                name = path.rsplit("/", 1)[-1]
+                fmt = "xport" if name.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+                with pd.read_sas(io.BytesIO(content), format=fmt, chunksize=chunk_rows, encoding=encoding) as chunks:
+                    for chunk in chunks:
+                        by_lower = {str(c).lower(): c for c in chunk.columns}
+                        out = {}
+                        for field in schema.fields:
+                            if field.name == schemas.SOURCE_FILE and field.name not in by_lower:
+                                out[field.name] = [name] * len(chunk)
+                            elif field.name.lower() in by_lower:
+                                values = chunk[by_lower[field.name.lower()]]
+                                if values.dtype == object:
+                                    values = values.map(lambda v: v.decode(encoding) if isinstance(v, bytes) else v)
+                                    values = values.where(values.map(lambda v: isinstance(v, str) and v.strip() != ""),
+                                                          None)
+                                else:
+                                    values = values.astype(object).where(values.notna(), None)
+                                out[field.name] = values.reset_index(drop=True)
+                            else:
+                                out[field.name] = [None] * len(chunk)
+                        yield pd.DataFrame(out)
+    return decode
+
+
+def read_sas_files(spark: SparkSession, path: str, schema: StructType = schemas.BATCH_SCHEMA,
+                   encoding: str = "latin-1", chunk_rows: int = CHUNK_ROWS):
+    """SAS batch files from any Hadoop filesystem (HDFS, object stores), one task per file.
+
+    Spark reads each file's bytes (``binaryFile``), and a pandas function
+    decodes them in chunks on the executors, conformed by name to ``schema``.
+    A whole file is held in one task's memory, so files must stay below 2 GB.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.{sas7bdat,xpt,xport,SAS7BDAT,XPT}")
+             .load(path).select("path", "content"))
+    return files.mapInPandas(_decode_files(schema, encoding, chunk_rows), schema)

@@ -34,3 +34,16 @@ def test_xport_rows_round_trip(spark):
                     (2.0, "LAX", 20455.0, None, None, 55000000002.0, None, "i94_jan16_sub.xpt"),
                     (3.0, "SFO", 20490.5, 20500.0, "F", 55000000003.0, None, "i94_feb16_sub.xpt")]
     assert df.schema == schemas.BATCH_SCHEMA
+
+
+def test_sas_files_through_binary_reader(spark):
+    from starmart.sources.sas import read_sas_files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up arrival records, as in the test above.
+    write_xport(os.path.join(folder, "i94_mar16_sub.xpt"), COLUMNS,
+                [(7.0, "BOS", 20520.0, None, "F", 55000000007.0), (8.0, "   ", 20521.0, 20530.0, None, 1.0)])
+    df = read_sas_files(spark, folder)
+    rows = sorted((r.cicid, r.i94port, r.depdate, r.gender, r.admnum, r.source_file) for r in df.collect())
+    assert rows == [(7.0, "BOS", None, "F", 55000000007.0, "i94_mar16_sub.xpt"),
+                    (8.0, None, 20530.0, None, 1.0, "i94_mar16_sub.xpt")]
+    assert df.schema == schemas.BATCH_SCHEMA
