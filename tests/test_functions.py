@@ -61,7 +61,7 @@ def test_number_text(spark):
 
 
 def test_labels_and_codes(spark):
-    # Code-list entries written the irregular ways the label text has them.
+    # Made-up code-list entries, written the irregular ways the label text has them.
     assert one_column(spark, ["'ABC'", "\t'0M' ", "'XY '", "100"], "string", clean_code) == ["ABC", "0M", "XY",
                                                                                              "100"]
     labels = ["'BAVE''S'", "'HOLURPA, SD          '", "  'Air'  ", "'Ünïcode name'"]
@@ -69,6 +69,7 @@ def test_labels_and_codes(spark):
 
 
 def test_split_city_state(spark):
+    # Made-up port labels covering each label form.
     labels = ["ALBANY, NY", "CALAIS, ME (BPS)", "RANOLBEL,PW", "DELVENMON, YAR, ND", "ASHZOR", "BRIMONTA, ZORKAOL",
               "PORT, N1"]
     df = spark.createDataFrame([(v,) for v in labels], "label string")

@@ -74,6 +74,7 @@ def test_upsert_incremental_equals_all_at_once_and_is_idempotent(spark):
 
 
 def test_upsert_keeps_latest_batch(spark):
+    # Made-up records of two client ids delivered in several monthly files, and one without an id.
     rows = [(1.0, "A", "i94_jan16_sub.sas7bdat"), (1.0, "B", "i94_mar16_sub.sas7bdat"),
             (2.0, "C", "i94_feb16_sub.sas7bdat"), (None, "D", "i94_feb16_sub.sas7bdat")]
     df = spark.createDataFrame(rows, "cicid double, i94port string, source_file string")
