@@ -1,6 +1,7 @@
 """Run one job from the command line, for example with spark-submit:
 
     spark-submit starmart/cli.py top_destinations /data/raw --out /lake/reports/top_destinations
+    python -m starmart.cli arrivals_by_month /data/raw --param purpose=Pleasure
 
 The job reads its inputs from the folder of Parquet tables given as ``root``.
 Its result is written as Parquet to ``--out`` (replacing it), or shown when no
@@ -35,6 +36,14 @@ def available_jobs() -> dict[str, object]:
     return jobs
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    """NAME=VALUE, with whole numbers read as integers."""
+    name, _, value = text.partition("=")
+    if not name or not _:
+        raise SystemExit(f"parameter {text!r} is not NAME=VALUE")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(description="Run a starmart job.")
@@ -42,9 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter such as purpose=Pleasure, k=5 or year=2016 (repeatable)")
     args = parser.parse_args(argv)
+    params = dict(_parse_param(p) for p in args.param)
     spark = build_session(args.master)
-    result: DataFrame = jobs[args.job](spark, args.root)
+    result: DataFrame = jobs[args.job](spark, args.root, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

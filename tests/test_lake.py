@@ -127,6 +127,11 @@ def test_command_line_writes_a_job_result(spark):
     out = os.path.join(scratch(), "visa_types")
     assert cli.main(["top_visa_types", SMALL, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+    out = os.path.join(scratch(), "pleasure")
+    assert cli.main(["top_destinations_by_purpose", SMALL, "--param", "purpose=Pleasure", "--param", "k=3",
+                     "--out", out]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert {r.purpose for r in rows} == {"Pleasure"} and len(rows) == 3
 
 
 def test_restaging_replaces_only_present_extracts(spark):
