@@ -47,3 +47,16 @@ def test_sas_files_through_binary_reader(spark):
     assert rows == [(7.0, "BOS", None, "F", 55000000007.0, "i94_mar16_sub.xpt"),
                     (8.0, None, 20530.0, None, 1.0, "i94_mar16_sub.xpt")]
     assert df.schema == schemas.BATCH_SCHEMA
+
+
+def test_drifted_sas_batch_conforms_by_name(spark):
+    from starmart.sources.sas import read_sas_files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A made-up June-style batch: columns reordered, an extra check column, names in lower case.
+    drifted = [("admnum", "num", 8), ("chk_valid", "num", 8), ("i94port", "char", 3), ("cicid", "num", 8)]
+    write_xport(os.path.join(folder, "i94_jun16_sub.xpt"), drifted, [(55000000009.0, 1.0, "MIA", 9.0)])
+    for df in (read_sas_batches(spark, os.path.join(folder, "*.xpt")), read_sas_files(spark, folder)):
+        row = df.first()
+        assert (row.cicid, row.i94port, row.admnum, row.occup, row.source_file) == (
+            9.0, "MIA", 55000000009.0, None, "i94_jun16_sub.xpt")
+        assert "chk_valid" not in df.columns
