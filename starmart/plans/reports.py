@@ -304,12 +304,11 @@ def _of_purpose(fact: DataFrame, purposes: DataFrame | None, purpose: str | None
 def arrivals_by_month_of(fact: DataFrame, purposes: DataFrame | None = None, purpose: str | None = None) -> DataFrame:
     """Records per calendar month of arrival, years pooled; undated rows form one NULL row.
 
-    Arrival days are counted first and then summed per month, so the date is
-    derived once per distinct day rather than once per row.
+    The month is derived with native date functions inside the scan's code, so
+    one partial aggregation per task and one small shuffle suffice.
     """
-    day_counts = _of_purpose(fact, purposes, purpose).groupBy("arrdate").agg(_records("n"))
     d = sas_date("arrdate")
-    out = day_counts.groupBy(*_month_cols(d)).agg(F.sum("n").cast("bigint").alias("travelers"))
+    out = _of_purpose(fact, purposes, purpose).groupBy(*_month_cols(d)).agg(_records())
     return out.orderBy(F.col("month_num").asc_nulls_last())
 
 
