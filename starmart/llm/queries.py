@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language_id, near_duplicates, packing, quality_rules
+from starmart.llm import (decontamination, grading, language_id, licenses, near_duplicates, packing, quality_rules,
+                          sharding, suffix_tree)
 from starmart.llm.text import crc_bucket
 from starmart.sources.tables import read_table
 
@@ -55,3 +56,32 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 4096 tokens."""
     return packing.pack(read_table(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, equal texts together."""
+    sharded = sharding.shard_documents(read_table(spark, root, "documents"), 16)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents, with the licence it is most like."""
+    return licenses.license_notices(read_table(spark, root, "documents"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """The expected grade of every document, learnt from the labels: 0 for toxic, 1 for poor and 2 for good texts."""
+    docs = read_table(spark, root, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    graded = docs.select("doc_id", "text").join(read_table(spark, root, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    return grading.grade_documents(docs, grading.fit(graded, n_grades=3), wanted=2)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a suffix tree and under word frequencies; a seventh is never learnt from."""
+    docs = read_table(spark, root, "documents")
+    held_out = crc_bucket(F.col("doc_id"), 7) == 2
+    found = suffix_tree.score_documents(docs, docs.where(F.coalesce(~held_out, F.lit(True))))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
