@@ -181,14 +181,14 @@ def search(text: Column, before: Column, suffixes: Broadcast) -> Column:
 
     @F.arrow_udf(returnType=MATCH_TYPE)
     def searched(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        words = [match_words(t.as_py()) for t in texts]
-        found = chain.from_iterable(match_texts(part, suffixes.value) for part in chunks(words))
+        found = ((len(words), *matches) for part in chunks(match_words(t.as_py()) for t in texts)
+                 for words, matches in zip(part, match_texts(part, suffixes.value)))
         rows = []
-        for own, (spans, items), old in zip(words, found, earlier.to_pylist()):
+        for n_words, spans, items, old in ((*new, old) for new, old in zip(found, earlier.to_pylist())):
             if old and old["spans"]:
                 spans = merge_spans([*spans, *((s["start"], s["end"]) for s in old["spans"])])
                 items = sorted({*items, *old["items"]})
-            rows.append({"n_words": len(own), "spans": [{"start": a, "end": b} for a, b in spans], "items": items})
+            rows.append({"n_words": n_words, "spans": [{"start": a, "end": b} for a, b in spans], "items": items})
         return pa.array(rows, MATCH_ARROW)
 
     return searched(text, before)

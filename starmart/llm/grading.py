@@ -135,7 +135,7 @@ def fit(graded: DataFrame, n_grades: int, sample_docs: int = SAMPLE_DOCS) -> Gra
 class FeatureWeights(dict):
     """Weights of features seen by this worker; once full, further ones are hashed each time."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 500_000):
+    def __init__(self, weights: np.ndarray, limit: int = 200_000):
         super().__init__()
         self.weights, self.limit = weights, limit
 

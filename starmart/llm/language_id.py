@@ -11,7 +11,7 @@ texts is not accepted.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +25,7 @@ from starmart.llm.text import WordScores, free_name
 
 ORDER = 4
 DISCOUNT = 0.75
-SAMPLE_DOCS = 1_500
+SAMPLE_DOCS = 400
 # A text counts as typical up to this multiple of the largest deviation among the held-back texts.
 SLACK = 2.5
 # Letters beyond which a text's cross-entropy is taken as settled.
@@ -64,7 +64,7 @@ class LanguageModels:
 
     languages: list[str]
     orders: list[Grams]
-    floor: float
+    floor: np.ndarray
     typical: np.ndarray
     largest: np.ndarray
 
@@ -98,17 +98,17 @@ def find(sorted_hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     return at, sorted_hashes[at] == wanted
 
 
-def fit_grams(counts: list[tuple[str, bytes, int]], languages: list[str]) -> tuple[list[Grams], float]:
-    """Interpolated Kneser-Ney weights from (language, word, count) rows.
+def fit_grams(langs: list[str], words: list[bytes], counts: list[int], languages: list[str]) -> tuple[list[Grams], np.ndarray]:
+    """Interpolated Kneser-Ney weights from words with their languages and counts.
 
     The highest order uses how often an n-gram was seen, shorter ones in how
     many different longer n-grams they end, except at the start of a word,
     where nothing longer exists and occurrences count.
     """
     column = {lang: i for i, lang in enumerate(languages)}
-    lang = np.array([column[r[0]] for r in counts])
-    weight = np.array([r[2] for r in counts], dtype=np.float64)
-    word, place, hashes = gram_hashes([r[1] for r in counts])
+    lang = np.array([column[name] for name in langs])
+    weight = np.array(counts, dtype=np.float64)
+    word, place, hashes = gram_hashes(words)
     lang, weight = lang[word], weight[word]
     width = len(languages)
     orders: list[Grams] = []
@@ -120,9 +120,10 @@ def fit_grams(counts: list[tuple[str, bytes, int]], languages: list[str]) -> tup
         seen = np.bincount(cell, weight[here], len(keys) * width).reshape(-1, width)
         if length < ORDER:
             longer = (place >= length) & (place >= 1)
-            kinds = np.unique(np.stack([hashes[length][longer], hashes[length - 1][longer],
-                                        lang[longer].astype(np.uint64)]), axis=1)
-            kind_cell = np.searchsorted(keys, kinds[1]) * width + kinds[2].astype(np.int64)
+            # A longer n-gram and a language in one number; the n-gram it ends with follows from either place it occurs.
+            both = hashes[length][longer] ^ (lang[longer].astype(np.uint64) << np.uint64(48))
+            _, one = np.unique(both, return_index=True)
+            kind_cell = np.searchsorted(keys, hashes[length - 1][longer][one]) * width + lang[longer][one]
             ends = np.bincount(kind_cell, minlength=len(keys) * width).reshape(-1, width).astype(np.float64)
             seen = np.where(ends > 0, ends, seen)
         # The context of each n-gram: the n-gram one shorter that ends one character earlier.
@@ -178,9 +179,9 @@ def word_log_probabilities(orders: list[Grams], floor: np.ndarray, words: list[b
     return out
 
 
-def entropies(scores: WordScores, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def entropies(scores: WordScores, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Cross-entropy per character in every language, and the characters counted, for each text."""
-    sums = scores.sums([letter_words(t) for t in texts])
+    sums = scores.sums(map(letter_words, texts))
     size = sums[:, -1]
     return -sums[:, :-1] / np.maximum(size, 1)[:, None], size
 
@@ -200,7 +201,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModels([], [], np.zeros(0), np.zeros(0), np.zeros(0))
+        return LanguageModels([], [], *(np.zeros(0),) * 3)
     languages = sorted(sizes)
     # Texts whose hash falls under the language's share of 2^31; the sample grows to its bound and no further.
     share = F.coalesce(*(F.when(F.col("lang") == lang, F.lit(math.ceil(2**31 * min(1.0, sample_docs / n))))
@@ -220,10 +221,10 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModels:
 
     kept = sample.where(~F.col("held")) if max(sizes.values()) >= 20 else sample
     words = (kept.select("lang", "text").mapInArrow(count_words, "lang string, word binary, n bigint")
-             .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
-    if words.empty:
-        return LanguageModels([], [], np.zeros(0), np.zeros(0), np.zeros(0))
-    orders, floor = fit_grams([(r.lang, bytes(r.word), r.n) for r in words.itertuples()], languages)
+             .groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow())
+    if not words.num_rows:
+        return LanguageModels([], [], *(np.zeros(0),) * 3)
+    orders, floor = fit_grams(*(words[c].to_pylist() for c in ("lang", "word", "n")), languages)
     models = LanguageModels(languages, orders, floor, np.zeros(len(languages)), np.full(len(languages), np.inf))
     held = sample.where("held").select("lang", predict(F.col("text"), models).alias("p")).where(F.col("p.lang") == F.col("lang"))
     rows = held.select("lang", "p.entropy", "p.n_letters").toPandas()
@@ -254,7 +255,7 @@ def predict(text: Column, models: LanguageModels) -> Column:
                 best, share, low, size = (np.zeros(len(batch)) for _ in range(4))
                 winner, ok = np.full(len(batch), -1), np.zeros(len(batch), bool)
             else:
-                per_letter, size = entropies(scores, batch.to_pylist())
+                per_letter, size = entropies(scores, (t.as_py() for t in batch))
                 best = per_letter.argmin(axis=1)
                 low = per_letter.min(axis=1)
                 share = 1 / np.exp(np.clip((low[:, None] - per_letter) * np.minimum(size, SETTLED)[:, None], -50, 0)).sum(axis=1)

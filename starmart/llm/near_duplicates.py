@@ -74,7 +74,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         out, start = [], 0
         while start < len(texts) or not out:
             hashes, lengths = [], []
-            while start < len(texts) and len(hashes) < 1_000_000:
+            while start < len(texts) and len(hashes) < 300_000:
                 own = shingle_hashes(texts[start].as_py(), shingle_words)
                 hashes += own
                 lengths.append(len(own))

@@ -44,7 +44,7 @@ def id_bytes(ids: list[int]) -> bytes:
 class KnownIds(dict):
     """The ids of text parts, worked out on first use; the first ``limit`` parts, which hold the frequent ones, are kept."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 200_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 

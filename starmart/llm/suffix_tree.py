@@ -58,7 +58,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 counts.update(tokens(text.as_py()))
-                if len(counts) > 500_000:
+                if len(counts) > 300_000:
                     yield packed(counts)
                     counts = Counter()
         yield packed(counts)
@@ -109,7 +109,7 @@ def context_counts(docs: DataFrame, shared: Broadcast) -> DataFrame:
         words = shared.value
         for batch in batches:
             seen = []
-            for part in chunks([tokens(t.as_py()) for t in batch["text"]]):
+            for part in chunks(tokens(t.as_py()) for t in batch["text"]):
                 numbers = words.numbers(part)
                 for contexts in words.contexts(numbers, np.fromiter(map(len, part), dtype=np.int64, count=len(part))):
                     seen.append(words.followed(contexts, numbers)[contexts >= 0])
@@ -190,7 +190,7 @@ def scored(text: Column, tree: Broadcast, shared: Broadcast) -> Column:
     def score(batch: pa.Array) -> pa.Array:
         words = shared.value
         sums, lengths, rare = [np.zeros((0, 3))], [np.zeros(0, dtype=np.int64)], []
-        for part in chunks([tokens(t.as_py()) for t in batch]):
+        for part in chunks(tokens(t.as_py()) for t in batch):
             numbers = words.numbers(part)
             sizes = np.fromiter(map(len, part), dtype=np.int64, count=len(part))
             found = numbers >= 0

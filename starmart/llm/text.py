@@ -7,7 +7,7 @@ case and punctuation for a whole text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts handled together by the vectorised operators, in words: bounds a task's memory whatever the batch holds.
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 300_000
 
 LOWER_ASCII = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -38,8 +38,8 @@ def crc_bucket(doc_id: Column, buckets: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets
 
 
-def chunks(texts: list[list[bytes]], most: int = CHUNK_WORDS) -> Iterator[list[list[bytes]]]:
-    """Cut a list of word lists into runs of about ``most`` words; a longer text stands alone."""
+def chunks(texts: Iterable[list[bytes]], most: int = CHUNK_WORDS) -> Iterator[list[list[bytes]]]:
+    """Gather word lists into runs of about ``most`` words, one run at a time; a longer text stands alone."""
     part, size = [], 0
     for words in texts:
         if part and size + len(words) > most:
@@ -68,12 +68,12 @@ class WordScores:
     At most ``limit`` words are kept; beyond that the table starts anew.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], width: int, limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[bytes]], np.ndarray], width: int, limit: int = 200_000):
         self.compute, self.limit = compute, limit
         self.rows: dict[bytes, int] = {}
         self.values = np.zeros((0, width))
 
-    def sums(self, texts: list[list[bytes]]) -> np.ndarray:
+    def sums(self, texts: Iterable[list[bytes]]) -> np.ndarray:
         """The summed scores of each text's words, one row per text."""
         out = [self._sums(part) for part in chunks(texts)]
         return np.concatenate(out) if out else np.zeros((0, self.values.shape[1]))
