@@ -2,9 +2,9 @@
 
 Lines and whole texts are normalised to words and compared with the templates
 by the Dice coefficient over word pairs.  A passage can only reach the
-threshold if its number of word pairs is near the template's, which rules out
-most passages before any pair is formed; the rest meet templates through the
-pairs they share.
+threshold if its number of word pairs is near the template's, and it
+must hold one of the template's telling words; most passages are ruled out
+before any pair is formed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
+LONGEST = 4
 
 # Public licence notices, as (SPDX identifier or family, text).  Version numbers vary in use and are kept as typical.
 TEMPLATES = [
@@ -53,35 +54,46 @@ def word_pairs(words: Column) -> Column:
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_words(pairs: list[str], min_dice: float) -> set[str]:
+    """Words of which every passage with that Dice coefficient to ``pairs`` has at least one.
+
+    Such a passage lacks at most a known number of the pairs, so of one pair
+    more than that it has one, and with it the pair's longer word.
+    """
+    lacking = int(len(pairs) - min_dice / (2 - min_dice) * len(pairs) + 1e-9)
+    return {max(pair.split(" "), key=len) for pair in sorted(pairs, key=len, reverse=True)[:lacking + 1]}
+
+
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """One row per passage that matches a template: ``doc_id``, ``line`` (from 1; 0 for the whole text), ``license``, ``dice``.
 
-    Of several templates the most alike counts, the first by name if equal.
-    Null, empty and one-word passages match nothing.  Passages longer than any
-    template allows are passed over unread, so long texts cost one split.
+    Of several templates the most alike counts, of equally alike ones the last
+    by name.  Null, empty and one-word passages match nothing, and repeated
+    rows match as often as they occur.  Passages of more than ``LONGEST`` times
+    the characters of the longest template are no notices and are passed over.
     """
-    spark = docs.sparkSession
-    known = (spark.createDataFrame(templates or TEMPLATES, "license string, notice string")
-             .withColumn("pairs", word_pairs(normalised_words(F.col("notice")))).where(F.size("pairs") > 0)
-             .select("license", F.monotonically_increasing_id().alias("template"), F.size("pairs").alias("n_template"),
-                     F.explode("pairs").alias("pair")))
+    given = docs.sparkSession.createDataFrame(templates or TEMPLATES, "license string, notice string")
+    known = [(r["license"], r["pairs"]) for r in given.select("license", word_pairs(normalised_words(F.col("notice"))).alias("pairs"))
+             .collect() if r["pairs"]]
     # Dice of at least d needs sizes within a factor of (2 - d) / d of each other.
     ratio = (2 - min_dice) / min_dice
-    least, most = known.agg(F.min("n_template"), F.max("n_template")).first()
+    least, most = min(len(p) for _, p in known) / ratio, max(len(p) for _, p in known) * ratio
+    longest = LONGEST * max(len(notice) for _, notice in templates or TEMPLATES)
+    telling = F.array(*map(F.lit, sorted(set().union(*(telling_words(p, min_dice) for _, p in known)))))
+
     lines = F.split("text", "\n")
-    passages = (docs.where(F.col("text").isNotNull())
-                .select("doc_id", F.monotonically_increasing_id().alias("row"),
-                        F.posexplode(F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array(F.lit(""), F.col("text"))))
-                        .alias("line", "passage")))
-    sized = passages.select("doc_id", "row", "line", normalised_words(F.col("passage")).alias("words"))
-    near = (sized.where(F.size("words") - 1 >= least / ratio)
-            .select("doc_id", "row", "line", word_pairs(F.col("words")).alias("pairs"))
-            .where(F.size("pairs").between(least / ratio, most * ratio)))
-    shared = (near.select("doc_id", "row", "line", F.size("pairs").alias("n"), F.explode("pairs").alias("pair"))
-              .join(F.broadcast(known), "pair")
-              .where((F.col("n") <= F.col("n_template") * ratio) & (F.col("n_template") <= F.col("n") * ratio))
-              .groupBy("row", "doc_id", "line", "template", "license", "n", "n_template").agg(F.count("*").alias("common")))
-    alike = shared.withColumn("dice", 2 * F.col("common") / (F.col("n") + F.col("n_template"))).where(F.col("dice") >= min_dice)
-    best = F.min(F.struct((-F.col("dice")).alias("unlike"), "license")).alias("best")
-    return (alike.groupBy("row", "doc_id", "line").agg(best)
-            .select("doc_id", F.col("line"), "best.license", (-F.col("best.unlike")).alias("dice")))
+    passages = F.transform(F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array(F.lit(""), F.col("text"))),
+                           lambda line, at: F.struct(at.alias("line"), F.when(F.length(line) <= longest, normalised_words(line)).alias("words")))
+    near = F.filter(passages, lambda p: (F.size(p["words"]) > least) & F.arrays_overlap(p["words"], telling))
+    sized = (docs.select("doc_id", F.explode(near).alias("p")).select("doc_id", "p.line", word_pairs(F.col("p.words")).alias("pairs"))
+             .where(F.size("pairs").between(least, most)))
+
+    def likeness(pairs: list[str]) -> Column:
+        size = F.size("pairs")
+        within = size.between(len(pairs) / ratio, len(pairs) * ratio)
+        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
+        return F.when(within, 2 * common / (size + len(pairs))).otherwise(0.0)
+
+    best = F.array_max(F.array(*(F.struct(likeness(pairs).alias("dice"), F.lit(name).alias("license")) for name, pairs in known)))
+    return (sized.select("doc_id", "line", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= min_dice)
+            .select("doc_id", "line", "best.license", "best.dice"))
