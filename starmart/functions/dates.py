@@ -50,13 +50,13 @@ def month_label(d: Column | str) -> Column:
 def parse_yyyymmdd(c: Column | str) -> Column:
     """Text of exactly eight digits forming a real date, read as yyyyMMdd; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_mmddyyyy(c: Column | str) -> Column:
     """Text of exactly eight digits forming a real date, read as MMddyyyy; anything else gives NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "MMddyyyy"))
 
 
 def extract_name_from_file(c: Column | str) -> Column:
@@ -66,9 +66,10 @@ def extract_name_from_file(c: Column | str) -> Column:
 
 
 def month_abbr_from_file(c: Column | str) -> Column:
-    """The three letters after the first underscore, lower-cased; NULL when the name does not fit."""
-    part = F.regexp_extract(_col(c), BATCH_FILE_PATTERN, 3)
-    return F.when(part != "", F.lower(part))
+    """The month's three letters after the first underscore, lower-cased, with or without a year; else NULL."""
+    dated = F.lower(F.regexp_extract(_col(c), BATCH_FILE_PATTERN, 3))
+    undated = F.lower(F.regexp_extract(_col(c), r"^[^_]*_([A-Za-z]{3})(?![A-Za-z0-9])", 1))
+    return F.when(dated != "", dated).when(undated.isin(MONTH_ABBREVIATIONS), undated)
 
 
 def batch_month_from_file(c: Column | str) -> Column:

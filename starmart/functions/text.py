@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 PADDING = " \t"
 
 # A port label ends with a comma, a two-letter state and an optional (BPS) suffix.
-PORT_STATE_PATTERN = r"^(.*),[ \t]*([A-Za-z]{2})[ \t]*(\(BPS\))?[ \t]*$"
+PORT_STATE_PATTERN = r"^(.*),[ \t]*([A-Za-z]{2})[ \t]*(\(BPS\))?[ \t]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +50,7 @@ def split_city_state(label: Column | str) -> tuple[Column, Column]:
 def hemisphere_degrees(c: Column | str) -> Column:
     """Text like 39.38N or 95.23W as signed degrees (N and E positive); other text gives NULL."""
     c = _col(c)
-    pattern = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)([NSEW])$"
+    pattern = r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)([NSEW])\z"
     magnitude = F.regexp_extract(c, pattern, 1).try_cast("double")
     hemi = F.regexp_extract(c, pattern, 3)
     sign = F.when(hemi.isin("S", "W"), F.lit(-1.0)).otherwise(F.lit(1.0))
@@ -61,7 +61,7 @@ def coordinate_pair(c: Column | str) -> tuple[Column, Column]:
     """(first, second) numbers of text like '-97.5, 35.2'; NULL for both unless it has that form."""
     c = _col(c)
     number = r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?"
-    pattern = rf"^({number}),[ ]*({number})$"
+    pattern = rf"^({number}),[ ]*({number})\z"
     fits = c.rlike(pattern)
     first = F.when(fits, F.regexp_extract(c, pattern, 1).try_cast("double"))
     second = F.when(fits, F.regexp_extract(c, pattern, 5).try_cast("double"))

@@ -206,7 +206,7 @@ FROM s LEFT JOIN r ON s.st_cd = r.st_cd
 
 def airports_per_port_of(ports: DataFrame, airports: DataFrame) -> DataFrame:
     """For each port with a two-letter state, the airports in the same city (ignoring case) and state."""
-    domestic = ports.filter(F.col("state").rlike("^[A-Za-z]{2}$"))
+    domestic = ports.filter(F.col("state").rlike(r"^[A-Za-z]{2}\z"))
     per_place = (airports.groupBy(F.lower("municipality").alias("city_key"), F.col("iso_region").alias("region"))
                  .agg(F.count(F.lit(1)).alias("airports"),
                       F.count(F.when(F.col("type") == "large_airport", F.lit(1))).alias("large_airports"),

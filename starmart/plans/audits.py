@@ -19,9 +19,9 @@ from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
 # A well-formed carrier code: two or three upper-case letters or digits.
-VALID_AIRLINE = r"^[A-Z0-9]{2,3}$"
+VALID_AIRLINE = r"^[A-Z0-9]{2,3}\z"
 # A well-formed flight number: one to five digits.
-VALID_FLTNO = r"^[0-9]{1,5}$"
+VALID_FLTNO = r"^[0-9]{1,5}\z"
 
 
 # ---------------------------------------------------------------- batches

@@ -10,6 +10,7 @@ from starmart import schemas
 from starmart.functions.text import blank_to_null, coordinate_pair, hemisphere_degrees
 from starmart.operators.transforms import conform_schema
 from starmart.plans.sqltext import carrier_dim_sql
+from starmart.session import fresh_work_path
 from starmart.sources import files
 from starmart.sources.sinks import write_parquet
 from starmart.sources.tables import read_table
@@ -234,7 +235,8 @@ def build_purpose(raw: DataFrame) -> DataFrame:
 
 def build_purpose_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the visa purpose dimension (Business, Pleasure, Student)."""
-    return _write_and_read(build_purpose(read_table(spark, root, "visa_purposes")), out)
+    return _write_and_read(build_purpose(read_table(spark, root, "visa_purposes")),
+                           out or fresh_work_path(spark, "purpose"))
 
 
 BUILD_PURPOSE_DIM_SQL = "SELECT CAST(code AS BIGINT) AS code, purpose FROM visa_purposes"
@@ -247,7 +249,8 @@ def build_entry_mode(raw: DataFrame) -> DataFrame:
 
 def build_entry_mode_dim(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the mode-of-entry dimension."""
-    return _write_and_read(build_entry_mode(read_table(spark, root, "entry_modes")), out)
+    return _write_and_read(build_entry_mode(read_table(spark, root, "entry_modes")),
+                           out or fresh_work_path(spark, "entry_mode"))
 
 
 BUILD_ENTRY_MODE_DIM_SQL = "SELECT CAST(mode AS BIGINT) AS mode, modetype FROM entry_modes"

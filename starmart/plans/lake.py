@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,13 +105,14 @@ DEDUPE_ARRIVALS_SQL = f"SELECT DISTINCT * FROM ({FACT_SQL})"
 def stage_extracts(batches: Iterable[DataFrame], stage_root: str) -> None:
     """Write each delivered file's rows to its own staged folder named by the extract name.
 
-    One write per delivered table, partitioned by extract name with dynamic
-    partition overwrite, so re-staging replaces exactly the extracts present.
+    All delivered tables go into one write, partitioned by extract name with
+    dynamic partition overwrite: an extract spread over several tables is staged
+    whole, and re-staging replaces exactly the extracts present.
     """
-    for batch in batches:
-        trimmed = drop_columns(batch, schemas.SPARSE_COLUMNS)
-        staged = trimmed.withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
-        write_partitions(staged, stage_root, ["extract_name"])
+    trimmed = [drop_columns(batch, schemas.SPARSE_COLUMNS) for batch in batches]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), trimmed)
+    staged = together.withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
+    write_partitions(staged.hint("rebalance", "extract_name"), stage_root, ["extract_name"])
 
 
 def read_staged_extracts(spark: SparkSession, stage_root: str) -> DataFrame:
@@ -171,14 +173,22 @@ def committed_batches(spark: SparkSession, ledger_path: str) -> set[str]:
         raise
 
 
+def write_batch(keyed: DataFrame, extract_name: str, fact_path: str) -> None:
+    """Write one batch (with its batch keys) as its own partition of the fact, in place of any earlier copy of it."""
+    named = keyed.drop(schemas.SOURCE_FILE).withColumn("extract_name", F.lit(extract_name))
+    write_partitions(named, fact_path, [*BATCH_KEYS, "extract_name"])
+
+
 def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_path: str, ledger_path: str) -> int:
     """Replace one batch's partition of the fact, then record the batch as committed.
 
     The partition write is atomic and replaces only that batch's partition, so a
-    stop before the ledger entry simply reloads the same rows on restart.
+    stop before the ledger entry simply reloads the same rows on restart.  The
+    extract name is part of the partition, so several files of one month keep
+    their rows.
     """
     keyed = with_batch_keys(batch)
-    write_partitions(keyed.drop(schemas.SOURCE_FILE), fact_path, BATCH_KEYS)
+    write_batch(keyed, extract_name, fact_path)
     counts = keyed.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows")).collect()
     entries = [(extract_name, r["batch_year"], r["batch_month"], r["rows"]) for r in counts]
     spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
@@ -199,7 +209,7 @@ def load_incremental(spark: SparkSession, stage_root: str, fact_path: str, ledge
             continue
         rows = load_batch(spark, staged.filter(F.col("extract_name") == F.lit(name)), name, fact_path, ledger_path)
         log.info("committed batch %s with %d rows", name, rows)
-    return spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(fact_path)
+    return spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(fact_path).select(*FACT_BY_BATCH_SCHEMA.names)
 
 
 def load_arrivals_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

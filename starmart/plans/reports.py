@@ -28,8 +28,6 @@ from starmart.sources.tables import read_table
 STACK_ORDER = ("Student", "Pleasure", "Business")
 # Text of the catch-all origin label (air and sea arrivals not reported by country), left out of country rankings.
 EXCLUDED_COUNTRY_TEXT = "Air Sea, and Not Reported"
-# Most purposes a cross tab will spread into columns.
-MAX_PURPOSES = 1000
 
 
 def _records(alias: str = "travelers"):
@@ -45,10 +43,8 @@ def _purpose_dim(purposes: DataFrame) -> DataFrame:
 
 
 def _purpose_labels(purposes: DataFrame) -> list[str]:
-    """The purpose labels of the (small, bounded) purpose code list, in stacking order."""
-    rows = purposes.select("purpose").distinct().limit(MAX_PURPOSES + 1).collect()
-    if len(rows) > MAX_PURPOSES:
-        raise ValueError(f"more than {MAX_PURPOSES} purposes")
+    """The purpose labels of the purpose code list, in stacking order."""
+    rows = purposes.select("purpose").distinct().collect()
     labels = [r[0] for r in rows if r[0] is not None]
     rank = {p: i for i, p in enumerate(STACK_ORDER)}
     return sorted(labels, key=lambda p: (rank.get(p, len(rank)), p))

@@ -36,9 +36,10 @@ def build_session(master: str | None = None, app_name: str = "starmart",
 def work_root(spark: SparkSession) -> str:
     """The shared folder where jobs keep the tables and checkpoints they write.
 
-    It is the cluster's ``spark.checkpoint.dir``.  When the session has none,
-    the session's warehouse folder (a shared location on a cluster) is used and
-    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    It is the folder given to ``SparkContext.setCheckpointDir`` or else the
+    cluster's ``spark.checkpoint.dir``.  A local session without either uses its
+    warehouse folder, which is then also the checkpoint folder; on a cluster,
+    where that may be a folder of one machine, one of the two must be set.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,6 +48,12 @@ def work_root(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    chosen = sc.getCheckpointDir()
+    if chosen and not (root and posixpath.basename(root.rstrip("/")) in chosen):
+        # Spark keeps its checkpoints in a folder of its own below the one that was set.
+        root = posixpath.dirname(chosen.rstrip("/"))
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = posixpath.join(warehouse.rstrip("/"), "starmart-work")

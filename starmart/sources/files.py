@@ -16,7 +16,7 @@ from starmart.functions.text import blank_to_null
 
 def read_csv_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
     """A delimited file with a header line; columns bound by position to ``schema``."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
+    return (spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"')
             .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
 
 
@@ -44,7 +44,7 @@ def read_csv_untyped(spark: SparkSession, path: str, header: bool = True) -> Dat
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """A comma file with a header parsed to the declared types (dates, floats)."""
-    return (spark.read.schema(schema).option("header", True).option("dateFormat", date_format)
+    return (spark.read.schema(schema).option("header", True).option("dateFormat", date_format).option("escape", '"')
             .option("mode", "PERMISSIVE").csv(path))
 
 

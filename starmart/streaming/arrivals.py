@@ -13,6 +13,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -127,16 +128,30 @@ def land_batch(spark: SparkSession, root: str, landing: str, source_file: str) -
                    landing)
 
 
+def landed_files(spark: SparkSession, landing: str) -> set[str]:
+    """Names of the delivered files that ``landing`` already holds (one row per batch)."""
+    try:
+        files = spark.read.schema(f"{schemas.SOURCE_FILE} string").parquet(landing)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return set()
+        raise
+    return {r[0] for r in files.select(schemas.SOURCE_FILE).distinct().collect()}
+
+
 def replay_deliveries(spark: SparkSession, root: str, landing: str,
                       start: Callable[[], StreamingQuery]) -> None:
     """Replay the delivered batches in month order: land one, then run the stream over what has landed.
 
     Each run starts from the query's checkpoint and stops once the landed files
     are processed, as a scheduled job would after each monthly delivery; the
-    event-time watermark therefore advances batch by batch.
+    event-time watermark therefore advances batch by batch.  A batch that has
+    landed before is not delivered again, so a repeated run counts nothing twice.
     """
+    landed = landed_files(spark, landing)
     for name in batch_files(spark, root):
-        land_batch(spark, root, landing, name)
+        if name not in landed:
+            land_batch(spark, root, landing, name)
         _run(start())
 
 

@@ -38,8 +38,7 @@ def test_incremental_resume_and_rerun(spark):
     for name in names[:3]:
         lake.load_batch(spark, staged.filter(F.col("extract_name") == name), name, fact_path, ledger)
     # A batch written but not yet recorded when the stop came is simply written again.
-    lake.write_partitions(lake.with_batch_keys(staged.filter(F.col("extract_name") == names[3]))
-                          .drop(schemas.SOURCE_FILE), fact_path, lake.BATCH_KEYS)
+    lake.write_batch(lake.with_batch_keys(staged.filter(F.col("extract_name") == names[3])), names[3], fact_path)
     resumed = lake.load_incremental(spark, stage, fact_path, ledger)
     again = lake.load_incremental(spark, stage, fact_path, ledger)
     expected = fact(spark, SMALL).count()
