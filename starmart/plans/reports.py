@@ -536,3 +536,20 @@ SELECT m.modetype, count(f.cicid) AS travelers
 FROM fact f LEFT JOIN entry_modes m ON f.i94mode = m.mode
 GROUP BY m.modetype
 """
+
+
+# ---------------------------------------------------------------- one purpose at a time
+
+def arrivals_by_month_for_purpose(spark: SparkSession, root: str, purpose: str = "Business") -> DataFrame:
+    """Arrival records per calendar month of arrival for one travel purpose, in month order."""
+    return arrivals_by_month(spark, root, purpose)
+
+
+def departures_by_month_for_purpose(spark: SparkSession, root: str, year: int = 2016, purpose: str = "Business") -> DataFrame:
+    """Departure records per month of ``year`` for one travel purpose, for stays that lie within that year."""
+    return departures_by_month(spark, root, year, purpose)
+
+
+def top_destinations_for_purpose(spark: SparkSession, root: str, purpose: str = "Pleasure", k: int = 10) -> DataFrame:
+    """Top ten destination cities by distinct travellers for one travel purpose; unknown ports pool in one group."""
+    return top_destinations_by_purpose(spark, root, k, purpose).drop("purpose")

@@ -35,3 +35,12 @@ def test_purpose_variants(spark, duck, root, purpose):
     dest_sql = f"SELECT * FROM ({reports.TOP_DESTINATIONS_BY_PURPOSE_SQL}) WHERE purpose = '{purpose}'"
     assert_same_rows(rows_of_spark(reports.top_destinations_by_purpose(spark, root, purpose=purpose)),
                      rows_of_duck(duck, dest_sql))
+
+
+def test_default_purposes(spark, duck, root):
+    assert_same_rows(rows_of_spark(reports.arrivals_by_month_for_purpose(spark, root)), rows_of_duck(duck, arrivals_sql("Business")))
+    assert_same_rows(rows_of_spark(reports.departures_by_month_for_purpose(spark, root)), rows_of_duck(duck, departures_sql("Business")))
+    found = reports.top_destinations_for_purpose(spark, root)
+    assert found.columns == ["city", "state", "travelers"]
+    dest_sql = f"SELECT city, state, travelers FROM ({reports.TOP_DESTINATIONS_BY_PURPOSE_SQL}) WHERE purpose = 'Pleasure'"
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck, dest_sql))
