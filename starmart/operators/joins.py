@@ -54,41 +54,25 @@ def anti_join_keys(df: DataFrame, keys: DataFrame, on: Column | str | list[str])
     return df.join(bounded_broadcast(keys), on, "left_anti")
 
 
-# Positions per bucket in :func:`next_mark_after`; one bucket's rows meet in one task.
-MARK_BUCKET = 1 << 16
+# Positions per bucket in :func:`with_latest_before`; one bucket's rows meet in one task.
+POSITION_BUCKET = 1 << 16
 
 
-def next_mark_after(points: DataFrame, marks: DataFrame, pos: str, out: str,
-                    bucket: int = MARK_BUCKET) -> DataFrame:
-    """For each row of ``points``, the smallest position in ``marks`` strictly after its own ``pos`` (or NULL).
+def with_latest_before(rows: DataFrame, pos: str, columns: list[str], bucket: int = POSITION_BUCKET) -> DataFrame:
+    """``rows`` with each of ``columns`` replaced by its latest non-NULL value at an earlier position (or NULL).
 
-    Positions of ``points`` are unique (line numbers, for example); ``marks`` may repeat a position.
-
-    An as-of lookup without pairing every point with every mark: positions are
-    cut into buckets of ``bucket`` consecutive values.  Each mark gets its
-    global rank from a running count inside its bucket plus the number of
-    marks in earlier buckets (a running sum over one row per bucket); each
-    point counts the marks at or before it the same way, and the next mark is
-    the one whose rank follows, found by an equi-join on the rank.
+    Positions are unique (line numbers, for example).  They are cut into
+    buckets of ``bucket`` consecutive values: a window carries values forward
+    inside each bucket, and one row per bucket carries them across buckets, so
+    rows are neither gathered into one task nor compared in pairs.
     """
-    key = F.floor(F.col(pos) / F.lit(bucket)).alias("__bucket")
-    m = marks.select(F.col(pos).alias("__pos")).withColumn("__bucket", F.floor(F.col("__pos") / F.lit(bucket)))
-    p = points.select(pos).distinct()
-    # One row per bucket holding a mark or a point: its mark count, then the marks in earlier buckets.
-    totals = (m.select("__bucket", F.lit(1).alias("__n"))
-              .unionByName(p.select(key, F.lit(0).alias("__n")))
-              .groupBy("__bucket").agg(F.sum("__n").alias("__n")))
-    before = totals.withColumn("__before", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("__bucket", "__before")
-    tagged = (m.select("__bucket", "__pos", F.lit(1).alias("__is_mark"))
-              .unionByName(p.select(key, F.col(pos).alias("__pos"), F.lit(0).alias("__is_mark"))))
-    w = (Window.partitionBy("__bucket").orderBy(F.col("__pos"), F.col("__is_mark").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (tagged.withColumn("__marks", F.sum("__is_mark").over(w))
-              .join(before, "__bucket", "left")
-              .withColumn("__rank", F.col("__marks") + F.coalesce(F.col("__before"), F.lit(0))))
-    mark_ranks = ranked.filter(F.col("__is_mark") == 1).select(F.col("__rank"), F.col("__pos").alias(out))
-    wanted = ranked.filter(F.col("__is_mark") == 0).select(F.col("__pos").alias(pos),
-                                                          (F.col("__rank") + 1).alias("__rank"))
-    found = wanted.join(mark_ranks, "__rank", "left").select(pos, out)
-    return points.join(found, pos, "left")
+    keyed = rows.withColumn("__bucket", F.floor(F.col(pos) / F.lit(bucket)))
+    last_of_bucket = keyed.groupBy("__bucket").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(pos))).alias(f"__{c}") for c in columns])
+    earlier_buckets = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_bucket.select(
+        "__bucket", *[F.last(f"__{c}", ignorenulls=True).over(earlier_buckets).alias(f"__{c}") for c in columns])
+    earlier_rows = Window.partitionBy("__bucket").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    inside = keyed.withColumns({c: F.last(c, ignorenulls=True).over(earlier_rows) for c in columns})
+    joined = inside.join(carried, "__bucket")
+    return joined.select(*[F.coalesce(c, f"__{c}").alias(c) if c in columns else F.col(c) for c in rows.columns])

@@ -6,6 +6,7 @@ import tempfile
 from starmart import schemas
 from starmart.plans import dimensions
 from starmart.sources import files
+from tests.compare import plan_text
 
 
 def scratch():
@@ -88,6 +89,33 @@ def test_label_text_numbering(spark):
     assert got == [("i94model", "1", "Air"), ("i94prtl", "ABC", "ALPHA, NY")]
 
 
+def test_code_lists_beside_comments(spark):
+    # A made-up label text whose comments begin, end or run on beside entries, with labels in and out of quotes.
+    text = """value a /* first list */
+      'A' = 'ONE' /* a note
+      'B' = 'no entry'; that runs on /* and on
+      */ 'C' = 'THREE'
+      4 = Four parts /* x */ /* y */
+      5 = 'it''s; five' ;
+      6 = 'outside every list'
+    value $b
+      7 = Seven
+    value c
+      8 = 'Eight';
+    /* I94VISA
+      1 = Work /* not a new comment
+      2 = Play */
+      3 = 'outside'"""
+    from starmart.plans.code_lists import extract_code_lists_of
+    lines = spark.createDataFrame(list(enumerate(text.split("\n"), 1)), "line_no long, line string")
+    found = extract_code_lists_of(lines)
+    assert sorted(tuple(r) for r in found.select("list_name", "code", "label").collect()) == [
+        ("a", "4", "Four parts"), ("a", "5", "it's; five"), ("a", "A", "ONE"), ("a", "C", "THREE"), ("b", "7", "Seven"),
+        ("c", "8", "Eight"), ("i94visa", "1", "Work /* not a new comment"), ("i94visa", "2", "Play")]
+    plan = plan_text(found)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_monthly_batches_conform_on_read(spark):
     folder = scratch()
     a = spark.createDataFrame([(1.0, "P1", "i94_jan16_sub.sas7bdat")], "cicid double, i94port string, source_file string")

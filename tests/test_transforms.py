@@ -63,15 +63,14 @@ def test_lookup_role(spark):
     assert tuple(out.select("origin_country", "residence_country").first()) == ("ONE", "TWO")
 
 
-def test_next_mark_after_matches_brute_force(spark):
+def test_latest_before_matches_brute_force(spark):
     import random
 
-    from starmart.operators.joins import next_mark_after
+    from starmart.operators.joins import with_latest_before
     rnd = random.Random(3)
     for bucket in (1, 4, 50, 1 << 16):
-        points = sorted(rnd.sample(range(300), 50))
-        marks = sorted(rnd.sample(range(300), 30)) + [points[0]]
-        p = spark.createDataFrame([(x, f"p{x}") for x in points], "line_no long, tag string")
-        m = spark.createDataFrame([(x,) for x in marks], "line_no long")
-        got = {r.line_no: (r.stop, r.tag) for r in next_mark_after(p, m, "line_no", "stop", bucket).collect()}
-        assert got == {x: (min((y for y in marks if y > x), default=None), f"p{x}") for x in points}
+        rows = [(x, rnd.choice([None, None, f"m{x}"]), rnd.choice([None, x])) for x in sorted(rnd.sample(range(300), 80))]
+        df = spark.createDataFrame(rows, "line_no long, mark string, level long")
+        got = sorted(tuple(r) for r in with_latest_before(df, "line_no", ["mark", "level"], bucket).collect())
+        assert got == [(x, *[next((r[i] for r in reversed(rows[:n]) if r[i] is not None), None) for i in (1, 2)])
+                       for n, (x, _, _) in enumerate(rows)]
