@@ -114,3 +114,26 @@ def ambiguous_key_impact(fact: DataFrame, fact_key: str, keys: DataFrame, key: s
     per_key = fact.groupBy(F.col(fact_key).alias(key)).agg(F.count(measure).alias("records"))
     hit = per_key.join(bounded_broadcast(keys.select(key)), key, "left_semi")
     return hit.filter(F.col("records") > min_records)
+
+
+def column_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: its rows, its filled values (neither NULL nor empty text) and the different ones among them.
+
+    All columns are counted in one pass: equal values of a column are counted
+    together within each task before anything is shuffled.
+    """
+    listed = [(table, column, 0) for table, df in tables.items() for column in df.columns]
+    values = None
+    for table, df in tables.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in df.columns])).alias("cell")
+        part = df.select(cells).select(F.lit(table).alias("table_name"), "cell.*", F.lit(1).cast("long").alias("n"))
+        values = part if values is None else values.unionByName(part)
+    spark = values.sparkSession
+    columns = spark.createDataFrame(listed, "table_name string, column_name string, n bigint")
+    counted = (values.unionByName(columns, allowMissingColumns=True)
+               .groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n")))
+    filled = F.coalesce(F.col("value") != "", F.lit(False))
+    return counted.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("filled"),
+        F.count_if(filled).alias("distinct_values"))

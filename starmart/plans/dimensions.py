@@ -57,12 +57,6 @@ def build_carrier_dim(spark: SparkSession, root: str, out: str | None = None) ->
     return _write_and_read(build_carrier(read_table(spark, root, "airlines")), out)
 
 
-def build_carrier_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the carrier table from the headerless carrier file, read with a positional schema."""
-    raw = files.read_csv_headerless(spark, path, schemas.AIRLINE_RAW_SCHEMA)
-    return _write_and_read(build_carrier(raw), out)
-
-
 BUILD_CARRIER_DIM_SQL = carrier_dim_sql()
 
 
@@ -79,11 +73,6 @@ def build_weather_dim(spark: SparkSession, root: str, out: str | None = None) ->
     return _write_and_read(build_weather(read_table(spark, root, "weather_obs")), out)
 
 
-def build_weather_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the weather table from the raw temperature file, read with a declared schema."""
-    return _write_and_read(build_weather(files.read_csv_typed(spark, path, schemas.WEATHER_SCHEMA)), out)
-
-
 BUILD_WEATHER_DIM_SQL = "SELECT DISTINCT * FROM weather_obs WHERE country = 'United States'"
 
 
@@ -123,12 +112,6 @@ def build_city_demographics_dim(spark: SparkSession, root: str, out: str | None
     return _write_and_read(build_city_demographics(read_table(spark, root, "city_demographics")), out)
 
 
-def build_city_demographics_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the city demographics table from the semicolon-separated file with a declared schema."""
-    raw = files.read_csv_delimited(spark, path, schemas.CITY_DEMOGRAPHICS_SCHEMA, sep=";")
-    return _write_and_read(build_city_demographics(raw), out)
-
-
 BUILD_CITY_DEMOGRAPHICS_DIM_SQL = "SELECT * FROM city_demographics"
 
 
@@ -142,11 +125,6 @@ def build_airport_dim(spark: SparkSession, root: str, out: str | None = None) ->
     return _write_and_read(build_airport(read_table(spark, root, "airports")), out)
 
 
-def build_airport_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the airport table from the quoted comma-separated file with a declared schema."""
-    return _write_and_read(build_airport(files.read_csv_quoted(spark, path, schemas.AIRPORT_SCHEMA)), out)
-
-
 BUILD_AIRPORT_DIM_SQL = "SELECT * FROM airports"
 
 
@@ -184,11 +162,6 @@ def build_port_dim(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _write_and_read(build_port(read_table(spark, root, "ports")), out)
 
 
-def build_port_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the port table from its multi-line JSON array, every field read as text."""
-    return _write_and_read(build_port(files.read_code_list_json(spark, path, schemas.PORT_RAW_SCHEMA)), out)
-
-
 BUILD_PORT_DIM_SQL = "SELECT code, city, state FROM ports"
 
 
@@ -202,11 +175,6 @@ def build_country_dim(spark: SparkSession, root: str, out: str | None = None) ->
     return _write_and_read(build_country(read_table(spark, root, "countries")), out)
 
 
-def build_country_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the country table from its multi-line JSON array (types inferred, then conformed)."""
-    return _write_and_read(build_country(files.read_json_array(spark, path)), out)
-
-
 BUILD_COUNTRY_DIM_SQL = "SELECT CAST(code AS BIGINT) AS code, country FROM countries"
 
 
@@ -220,11 +188,6 @@ def build_addr_state_dim(spark: SparkSession, root: str, out: str | None = None)
     return _write_and_read(build_addr_state(read_table(spark, root, "addr_states")), out)
 
 
-def build_addr_state_dim_from_file(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Build the state table from its JSON array, forcing the code (a number for the catch-all) to text."""
-    return _write_and_read(build_addr_state(files.read_code_list_json(spark, path, schemas.ADDR_STATE_SCHEMA)), out)
-
-
 BUILD_ADDR_STATE_DIM_SQL = "SELECT CAST(statecode AS VARCHAR) AS statecode, statename FROM addr_states"
 
 
@@ -254,3 +217,41 @@ def build_entry_mode_dim(spark: SparkSession, root: str, out: str | None = None)
 
 
 BUILD_ENTRY_MODE_DIM_SQL = "SELECT CAST(mode AS BIGINT) AS mode, modetype FROM entry_modes"
+
+
+# ---------------------------------------------------------------- builds from delivered files
+
+def _code_list(schema):
+    return lambda spark, path: files.read_code_list_json(spark, path, schema)
+
+
+# How each dimension's delivered file is read, by lake table.
+FILE_READERS = {
+    "port": _code_list(schemas.PORT_RAW_SCHEMA),
+    "country": files.read_json_array,
+    "purpose": _code_list(schemas.PURPOSE_SCHEMA),
+    "carrier": lambda spark, path: files.read_csv_headerless(spark, path, schemas.AIRLINE_RAW_SCHEMA),
+    "entry_mode": _code_list(schemas.ENTRY_MODE_SCHEMA),
+    "addr_state": _code_list(schemas.ADDR_STATE_SCHEMA),
+    "city_demographics": lambda spark, path: files.read_csv_delimited(spark, path, schemas.CITY_DEMOGRAPHICS_SCHEMA),
+    "airport": lambda spark, path: files.read_csv_quoted(spark, path, schemas.AIRPORT_SCHEMA),
+    "weather": lambda spark, path: files.read_csv_typed(spark, path, schemas.WEATHER_SCHEMA),
+}
+
+# How each dimension is built from its raw list, by lake table.
+BUILDS = {
+    "port": build_port,
+    "country": build_country,
+    "purpose": build_purpose,
+    "carrier": build_carrier,
+    "entry_mode": build_entry_mode,
+    "addr_state": build_addr_state,
+    "city_demographics": build_city_demographics,
+    "airport": build_airport,
+    "weather": build_weather,
+}
+
+
+def build_from_file(spark: SparkSession, table: str, path: str, out: str) -> DataFrame:
+    """Build the lake table ``table`` from its delivered file and write it to ``out``."""
+    return _write_and_read(BUILDS[table](FILE_READERS[table](spark, path)), out)

@@ -15,18 +15,21 @@ import posixpath
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart import schemas
 from starmart.functions.dates import batch_month_from_file, batch_year_from_file, extract_name_from_file
+from starmart.operators.quality import column_contents
 from starmart.operators.transforms import conform_schema, drop_columns
 from starmart.plans import dimensions
 from starmart.plans.audits import audit_load_counts_of
 from starmart.plans.sqltext import FACT_SQL, FACT_WITH_FILE_SQL, batch_month_sql, carrier_dim_sql
 from starmart.session import fresh_work_path
-from starmart.sources.sinks import publish_table, write_parquet, write_partitions
+from starmart.sources import files
+from starmart.sources.sinks import materialize, publish_table, write_parquet, write_partitions
 from starmart.sources.tables import arrival_batches, read_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +37,7 @@ log = logging.getLogger(__name__)
 BATCH_KEYS = ["batch_year", "batch_month"]
 FACT_BY_BATCH_SCHEMA = StructType(list(schemas.FACT_SCHEMA.fields)
                                   + [StructField(k, IntegerType(), True) for k in BATCH_KEYS])
-LEDGER_SCHEMA = "extract_name string, batch_year int, batch_month int, rows bigint"
+LEDGER_SCHEMA = "extract_name string, rows bigint, content decimal(38,0)"
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -149,8 +152,9 @@ def staged_batches(spark: SparkSession, stage_root: str) -> DataFrame:
 def staged_extract_names(staged: DataFrame) -> list[str]:
     """Extract names in batch-month order (one row per batch, small enough for the driver)."""
     rows = (staged.select("extract_name").distinct()
-            .select("extract_name", batch_month_from_file("extract_name").alias("m"))
-            .orderBy(F.col("m").asc_nulls_last(), "extract_name").collect())
+            .select("extract_name", batch_year_from_file("extract_name").alias("y"),
+                    batch_month_from_file("extract_name").alias("m"))
+            .orderBy(F.col("y").asc_nulls_last(), F.col("m").asc_nulls_last(), "extract_name").collect())
     return [r[0] for r in rows if r[0] is not None]
 
 
@@ -162,56 +166,92 @@ def with_batch_keys(batch: DataFrame) -> DataFrame:
             .withColumn("batch_month", batch_month_from_file(schemas.SOURCE_FILE)))
 
 
-def committed_batches(spark: SparkSession, ledger_path: str) -> set[str]:
-    """Extract names of the batches already committed to the fact (one ledger row per batch)."""
+def batch_contents(records: DataFrame) -> DataFrame:
+    """Per extract: its rows and a checksum of its content that does not depend on their order.
+
+    The checksum adds one hash per row, so repeated rows count; which columns
+    are NULL is part of the hash.
+    """
+    columns = [*schemas.FACT_COLUMNS, schemas.SOURCE_FILE]
+    row_hash = F.xxhash64(F.array(*[F.col(c).isNull() for c in columns]), *columns)
+    return records.groupBy("extract_name").agg(F.count(F.lit(1)).alias("rows"),
+                                               F.sum(row_hash.cast("decimal(28,0)")).alias("content"))
+
+
+def committed_batches(spark: SparkSession, ledger_path: str) -> dict[str, object]:
+    """Extract names committed to the fact, each with the checksum of the content loaded (one row per batch)."""
     try:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-        return {r[0] for r in ledger.select("extract_name").distinct().collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return {}
         raise
+    return {r["extract_name"]: r["content"] for r in ledger.collect()}
 
 
 def write_batch(keyed: DataFrame, extract_name: str, fact_path: str) -> None:
     """Write one batch (with its batch keys) as its own partition of the fact, in place of any earlier copy of it."""
-    named = keyed.drop(schemas.SOURCE_FILE).withColumn("extract_name", F.lit(extract_name))
-    write_partitions(named, fact_path, [*BATCH_KEYS, "extract_name"])
+    write_partitions(keyed.withColumn("extract_name", F.lit(extract_name)), fact_path, [*BATCH_KEYS, "extract_name"])
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_path: str, ledger_path: str) -> int:
-    """Replace one batch's partition of the fact, then record the batch as committed.
+    """Replace one batch's partition of the fact, then record the batch and its content as committed.
 
-    The partition write is atomic and replaces only that batch's partition, so a
-    stop before the ledger entry simply reloads the same rows on restart.  The
-    extract name is part of the partition, so several files of one month keep
-    their rows.
+    The partition write replaces only that batch's partition, so a stop before
+    the ledger entry simply reloads the same rows on restart.  The extract name
+    is part of the partition, so several files of one month keep their rows.
     """
-    keyed = with_batch_keys(batch)
-    write_batch(keyed, extract_name, fact_path)
-    counts = keyed.groupBy(*BATCH_KEYS).agg(F.count(F.lit(1)).alias("rows")).collect()
-    entries = [(extract_name, r["batch_year"], r["batch_month"], r["rows"]) for r in counts]
-    spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-    return sum(e[3] for e in entries)
+    write_batch(with_batch_keys(batch), extract_name, fact_path)
+    entries = batch_contents(batch.withColumn("extract_name", F.lit(extract_name))).collect()
+    write_partitions(spark.createDataFrame(entries, LEDGER_SCHEMA), ledger_path, ["extract_name"])
+    return sum(e["rows"] for e in entries)
 
 
-def load_incremental(spark: SparkSession, stage_root: str, fact_path: str, ledger_path: str) -> DataFrame:
-    """Load every staged batch not yet committed, one at a time in month order, then read the fact.
+def load_changed(spark: SparkSession, stage_root: str, fact_path: str, ledger_path: str) -> list[str]:
+    """Load every staged batch that is new or whose content has changed, one at a time in month order.
 
-    Each batch is read through a filter on the extract-name partition, so only
-    that batch's files are scanned.
+    Returns the extract names loaded.  Each batch is read through a filter on
+    the extract-name partition, so only that batch's files are scanned.
     """
     staged = staged_batches(spark, stage_root)
     done = committed_batches(spark, ledger_path)
-    for name in staged_extract_names(staged):
-        if name in done:
-            log.info("batch %s already committed; skipped", name)
-            continue
+    # Only batches loaded before need a look at their content.
+    again = staged.filter(F.col("extract_name").isin(list(done)))
+    same = {r["extract_name"] for r in batch_contents(again).collect() if r["content"] == done[r["extract_name"]]}
+    loaded = [name for name in staged_extract_names(staged) if name not in same]
+    for name in loaded:
         rows = load_batch(spark, staged.filter(F.col("extract_name") == F.lit(name)), name, fact_path, ledger_path)
         log.info("committed batch %s with %d rows", name, rows)
+    return loaded
+
+
+def load_incremental(spark: SparkSession, stage_root: str, fact_path: str, ledger_path: str) -> DataFrame:
+    """Load the new and the corrected staged batches, then read the fact."""
+    load_changed(spark, stage_root, fact_path, ledger_path)
     return spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(fact_path).select(*FACT_BY_BATCH_SCHEMA.names)
 
 
+def load_deliveries(spark: SparkSession, deliveries: Iterable[list[DataFrame]], out: str | None = None) -> DataFrame:
+    """Load successive deliveries of monthly files, in which later ones may correct files sent before.
+
+    One row per delivered file: its rows in the fact after the first delivery
+    and at the end, and whether a later delivery had it loaded again.
+    """
+    path = _out(spark, out, "deliveries")
+    stage_root, fact_path, ledger_path = (posixpath.join(path, part) for part in ("stage", "fact", "_committed"))
+    held, reloaded = [], set()
+    for batches in deliveries:
+        stage_extracts(batches, stage_root)
+        loaded = load_changed(spark, stage_root, fact_path, ledger_path)
+        reloaded.update(loaded if held else [])
+        loaded_files = spark.read.schema(f"{schemas.SOURCE_FILE} string").parquet(fact_path)
+        held.append(materialize(loaded_files.groupBy(schemas.SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")), "file_rows"))
+    first = held[0].withColumnRenamed("rows", "first_rows")
+    return held[-1].join(first, schemas.SOURCE_FILE, "left").select(
+        schemas.SOURCE_FILE, F.coalesce("first_rows", F.lit(0)).alias("first_rows"), F.col("rows").alias("final_rows"),
+        extract_name_from_file(schemas.SOURCE_FILE).isin(sorted(reloaded)).alias("reloaded"))
+
+
 def load_arrivals_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load monthly batches one at a time into a fact partitioned by batch year and month."""
     path = _out(spark, out, "arrivals_by_batch")
@@ -229,70 +269,110 @@ LOAD_ARRIVALS_INCREMENTAL_SQL = (
 # ---------------------------------------------------------------- merge into current state
 
 def latest_per_id(records: DataFrame) -> DataFrame:
-    """One row per non-NULL cicid from its latest batch month.
+    """One row per non-NULL cicid from its latest batch (by year, then month).
 
-    The pick is a maximum over (batch_month, all fact columns), which is
-    associative: merging batches one at a time or all at once gives the same
-    row, re-merging a batch changes nothing, and partial aggregation in each
-    task collapses a hot id before the shuffle.
+    The pick is a maximum over (batch year, batch month, all fact columns),
+    which is associative: merging batches one at a time or all at once gives
+    the same row, re-merging a batch changes nothing, and partial aggregation
+    in each task collapses a hot id before the shuffle.
     """
-    payload = F.struct(F.col("batch_month").alias("batch_month"), *[F.col(c) for c in schemas.FACT_COLUMNS])
+    payload = F.struct(*BATCH_KEYS, *schemas.FACT_COLUMNS)
     best = (records.filter(F.col("cicid").isNotNull())
             .groupBy(F.col("cicid").alias("__id")).agg(F.max(payload).alias("r")))
-    return best.select(*[F.col("r")[c].alias(c) for c in schemas.FACT_COLUMNS], F.col("r.batch_month"))
+    return best.select(*[F.col("r")[c].alias(c) for c in [*schemas.FACT_COLUMNS, *BATCH_KEYS]])
 
 
-def merge_batch(spark: SparkSession, current_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge one batch into the current-state table at ``current_path`` and write the result to ``out_path``."""
-    keyed = with_batch_keys(batch).select(*schemas.FACT_COLUMNS, "batch_month")
-    combined = keyed
-    if current_path is not None:
-        combined = spark.read.parquet(current_path).select(*schemas.FACT_COLUMNS, "batch_month").unionByName(keyed)
-    write_parquet(latest_per_id(combined), out_path)
-    return spark.read.parquet(out_path)
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-state table: one row per client id, with the year and month of the batch it comes from."""
+    return spark.read.schema(FACT_BY_BATCH_SCHEMA).parquet(table_path).filter(F.col("cicid").isNotNull())
 
 
-def upsert_arrival_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the monthly deliveries, in month order, into a current-state table with one row per client id.
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Merge one batch into the current-state table at ``table_path``, which is created if missing.
 
-    Each merge writes a new version of the table; the last version is returned.
+    The table is partitioned by the batch that each row comes from.  A merge
+    rewrites the batch's own partition and those that hold one of its ids,
+    mostly the month before, and leaves the others as they are.  If it stops
+    half-way, merging the batch again completes it.
     """
+    new = latest_per_id(with_batch_keys(batch))
+    keys = new.select(*BATCH_KEYS)
+    merged = new
+    try:
+        current = read_current(spark, table_path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        current = None
+    if current is not None:
+        keys = keys.unionByName(current.join(new.select("cicid"), "cicid", "left_semi").select(*BATCH_KEYS))
+    touched = keys.distinct().collect()
+    if not touched:
+        return
+    if current is not None:
+        held = reduce(lambda a, b: a | b, [F.col("batch_year").eqNullSafe(F.lit(year)) & F.col("batch_month").eqNullSafe(F.lit(month))
+                                           for year, month in touched])
+        merged = latest_per_id(current.filter(held).unionByName(new))
+    # A row without an id stands in every rewritten partition: one that loses all its ids is then replaced too.
+    marks = spark.createDataFrame(touched, "batch_year int, batch_month int")
+    write_partitions(merged.unionByName(marks, allowMissingColumns=True).hint("rebalance", *BATCH_KEYS), table_path, BATCH_KEYS)
+
+
+def upsert_arrival_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the monthly deliveries, in month order, into a current-state table with one row per client id."""
     path = _out(spark, out, "current_state")
-    stage_root = posixpath.join(path, "stage")
+    stage_root, table = posixpath.join(path, "stage"), posixpath.join(path, "current")
     stage_extracts(arrival_batches(spark, root), stage_root)
     staged = staged_batches(spark, stage_root)
-    current = None
-    for i, name in enumerate(staged_extract_names(staged)):
-        step = posixpath.join(path, f"version-{i:03d}")
-        merge_batch(spark, current, staged.filter(F.col("extract_name") == F.lit(name)), step)
-        current = step
-    if current is None:
-        raise ValueError("no batches to merge")
-    return spark.read.parquet(current)
+    for name in staged_extract_names(staged):
+        merge_batch(spark, table, staged.filter(F.col("extract_name") == F.lit(name)))
+    return read_current(spark, table).select(*schemas.FACT_COLUMNS, "batch_month")
 
 
 # ---------------------------------------------------------------- lake refresh, publication, validation
 
-def build_lake_tables(spark: SparkSession, root: str, stage_root: str) -> dict[str, str]:
-    """Write the ten lake tables from the raw inputs to ``stage_root``, replacing old copies."""
+# The raw input table of each dimension.
+RAW_TABLES = {"port": "ports", "country": "countries", "purpose": "visa_purposes", "carrier": "airlines",
+              "entry_mode": "entry_modes", "addr_state": "addr_states", "city_demographics": "city_demographics",
+              "airport": "airports", "weather": "weather_obs"}
+
+def write_lake_tables(batches: Iterable[DataFrame], raw: dict[str, DataFrame], stage_root: str) -> dict[str, str]:
+    """Build the ten lake tables from raw arrival batches and dimension lists and write them, replacing old copies.
+
+    ``raw`` holds the delivered list of each dimension under its lake table's name.
+    """
     paths = {name: posixpath.join(stage_root, name) for name in schemas.LAKE_TABLES}
-    write_parquet(build_arrivals(arrival_batches(spark, root)), paths["arrivals"])
-    builds = {
-        "port": dimensions.build_port(read_table(spark, root, "ports")),
-        "country": dimensions.build_country(read_table(spark, root, "countries")),
-        "purpose": dimensions.build_purpose(read_table(spark, root, "visa_purposes")),
-        "carrier": dimensions.build_carrier(read_table(spark, root, "airlines")),
-        "entry_mode": dimensions.build_entry_mode(read_table(spark, root, "entry_modes")),
-        "addr_state": dimensions.build_addr_state(read_table(spark, root, "addr_states")),
-        "city_demographics": dimensions.build_city_demographics(read_table(spark, root, "city_demographics")),
-        "airport": dimensions.build_airport(read_table(spark, root, "airports")),
-        "weather": dimensions.build_weather(read_table(spark, root, "weather_obs")),
-    }
-    for name, df in builds.items():
-        write_parquet(df, paths[name])
+    write_parquet(build_arrivals(batches), paths["arrivals"])
+    for name, build in dimensions.BUILDS.items():
+        write_parquet(build(raw[name]), paths[name])
     return paths
 
 
+def build_lake_tables(spark: SparkSession, root: str, stage_root: str) -> dict[str, str]:
+    """Write the ten lake tables from the raw input tables to ``stage_root``, replacing old copies."""
+    raw = {name: read_table(spark, root, table) for name, table in RAW_TABLES.items()}
+    return write_lake_tables(arrival_batches(spark, root), raw, stage_root)
+
+
+def refresh_from_files(spark: SparkSession, delivered: str, stage_root: str | None = None,
+                       published_root: str | None = None) -> DataFrame:
+    """Take a folder of delivered files to the published lake, its views included, and report what each column holds.
+
+    ``delivered`` holds ``arrivals`` (Parquet batches, drifted layouts allowed),
+    the CSV lists ``carrier``, ``airport``, ``weather`` and ``city_demographics``,
+    and the JSON lists ``port``, ``country``, ``purpose``, ``entry_mode`` and
+    ``addr_state``; each is a file or a folder of files.
+    """
+    base = fresh_work_path(spark, "lake") if stage_root is None or published_root is None else None
+    stage_root = stage_root or posixpath.join(base, "stage")
+    published_root = published_root or posixpath.join(base, "published")
+    raw = {name: read(spark, posixpath.join(delivered, name)) for name, read in dimensions.FILE_READERS.items()}
+    write_lake_tables([files.read_monthly_batches(spark, posixpath.join(delivered, "arrivals"))], raw, stage_root)
+    publish(spark, stage_root, published_root)
+    register_views(spark, published_root)
+    return column_contents({name: spark.table(name) for name in schemas.LAKE_TABLES})
+
+
 def publish(spark: SparkSession, stage_root: str, published_root: str,
             tables: Iterable[str] | None = None) -> DataFrame:
     """Copy staged tables (all, or the named ones) to the published root, each replaced as a whole."""
@@ -314,8 +394,10 @@ def register_views(spark: SparkSession, lake_root: str, tables: Iterable[str] =
         try:
             spark.read.parquet(posixpath.join(lake_root, name)).createOrReplaceTempView(name)
             names.append(name)
-        except Exception as err:
-            log.warning("table %s not registered: %s", name, err)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+                raise
+            log.warning("table %s not registered: %s", name, error)
     return names
 
 

@@ -14,16 +14,23 @@ from starmart import schemas
 from starmart.functions.text import blank_to_null
 
 
+def _csv(spark: SparkSession, schema: StructType | None = None):
+    """Comma files with quoted fields: a quote inside one is doubled, and line breaks inside one belong to it.
+
+    A file with such line breaks cannot be split, so a long list should arrive as a folder of several files.
+    """
+    reader = spark.read.option("quote", '"').option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
+    return reader.schema(schema) if schema is not None else reader
+
+
 def read_csv_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
     """A delimited file with a header line; columns bound by position to ``schema``."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep).option("escape", '"')
-            .option("mode", "PERMISSIVE").option("enforceSchema", True).csv(path))
+    return _csv(spark, schema).option("header", True).option("sep", sep).option("enforceSchema", True).csv(path)
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A comma file with a header, quoted fields that may hold commas, and missing fields."""
-    return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("mode", "PERMISSIVE").csv(path))
+    return _csv(spark, schema).option("header", True).csv(path)
 
 
 def read_csv_headerless(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -31,21 +38,19 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: StructType) -> D
 
     Empty fields and the marker \\N become NULL in text columns.
     """
-    df = (spark.read.schema(schema).option("header", False).option("quote", '"').option("escape", "\\")
-          .option("mode", "PERMISSIVE").csv(path))
+    df = _csv(spark, schema).option("header", False).csv(path)
     return df.select(*[blank_to_null(f.name).alias(f.name) if isinstance(f.dataType, StringType)
                        else F.col(f.name) for f in schema.fields])
 
 
 def read_csv_untyped(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """A first look at a comma file: every column as text."""
-    return spark.read.option("header", header).csv(path)
+    return _csv(spark).option("header", header).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """A comma file with a header parsed to the declared types (dates, floats)."""
-    return (spark.read.schema(schema).option("header", True).option("dateFormat", date_format).option("escape", '"')
-            .option("mode", "PERMISSIVE").csv(path))
+    return _csv(spark, schema).option("header", True).option("dateFormat", date_format).csv(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

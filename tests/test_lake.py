@@ -54,19 +54,19 @@ def test_upsert_incremental_equals_all_at_once_and_is_idempotent(spark):
     lake.stage_extracts(arrival_batches(spark, SMALL), stage)
     staged = lake.staged_batches(spark, stage)
     names = lake.staged_extract_names(staged)
-    current = None
-    for i, name in enumerate(names):
-        step = posixpath.join(base, f"v{i}")
-        lake.merge_batch(spark, current, staged.filter(F.col("extract_name") == name), step)
-        current = step
-    incremental = Counter(rows_of_spark(spark.read.parquet(current)))
-    once = Counter(rows_of_spark(lake.latest_per_id(lake.with_batch_keys(staged))
-                                 .select(*schemas.FACT_COLUMNS, "batch_month")))
-    assert incremental == once
-    replay = posixpath.join(base, "replay")
-    lake.merge_batch(spark, current, staged.filter(F.col("extract_name") == names[-1]), replay)
-    assert Counter(rows_of_spark(spark.read.parquet(replay))) == incremental
-    ids = spark.read.parquet(current)
+    table = posixpath.join(base, "current")
+
+    def held():
+        return Counter(rows_of_spark(lake.read_current(spark, table)))
+
+    for name in names:
+        lake.merge_batch(spark, table, staged.filter(F.col("extract_name") == name))
+    incremental = held()
+    assert incremental == Counter(rows_of_spark(lake.latest_per_id(lake.with_batch_keys(staged))))
+    for name in (names[-1], names[0]):
+        lake.merge_batch(spark, table, staged.filter(F.col("extract_name") == name))
+        assert held() == incremental
+    ids = lake.read_current(spark, table)
     assert ids.count() == ids.select("cicid").distinct().count()
     expected_ids = fact(spark, SMALL).filter(F.col("cicid").isNotNull()).select("cicid").distinct().count()
     assert ids.count() == expected_ids
@@ -81,6 +81,39 @@ def test_upsert_keeps_latest_batch(spark):
     assert got == [(1.0, "B", 3), (2.0, "C", 2)]
 
 
+def test_merge_replaces_over_the_turn_of_the_year_and_leaves_other_months(spark):
+    # Made-up records: a client id of December that January delivers again, and one of November.
+    table = posixpath.join(scratch(), "current")
+
+    def merge(name, rows):
+        df = spark.createDataFrame([(*r, f"{name}.sas7bdat") for r in rows], "cicid double, i94port string, source_file string")
+        lake.merge_batch(spark, table, df)
+        return sorted((r.cicid, r.i94port, r.batch_year, r.batch_month) for r in lake.read_current(spark, table).collect())
+
+    merge("i94_nov16_sub", [(2.0, "N")])
+    november = os.listdir(posixpath.join(table, "batch_year=2016", "batch_month=11"))
+    merge("i94_dec16_sub", [(1.0, "D")])
+    latest = [(1.0, "J", 2017, 1), (2.0, "N", 2016, 11)]
+    assert merge("i94_jan17_sub", [(1.0, "J")]) == latest
+    assert merge("i94_dec16_sub", [(1.0, "D")]) == latest
+    assert merge("i94_jan17_late", [(3.0, "L")]) == [*latest, (3.0, "L", 2017, 1)]
+    assert os.listdir(posixpath.join(table, "batch_year=2016", "batch_month=11")) == november
+
+
+def test_corrected_file_is_loaded_again(spark):
+    # Made-up deliveries: January loses a repeated row, February stays, March arrives later.
+    def delivery(*rows):
+        return [spark.createDataFrame([(i, f"i94_{m}16_sub.sas7bdat") for i, m in rows], "cicid double, source_file string")
+                .select("source_file", *[F.col(c) if c == "cicid" else F.lit(None).cast(t).alias(c) for c, t in schemas.FACT_FIELDS])]
+
+    first = delivery((1.0, "jan"), (1.0, "jan"), (2.0, "feb"))
+    second = delivery((1.0, "jan"), (2.0, "feb"), (3.0, "mar"))
+    got = {r.source_file[4:7]: tuple(r)[1:] for r in lake.load_deliveries(spark, [first, second]).collect()}
+    assert got == {"jan": (2, 1, True), "feb": (1, 1, False), "mar": (0, 1, True)}
+    got = lake.load_deliveries(spark, [second, second]).collect()
+    assert len(got) == 3 and not any(r.reloaded for r in got)
+
+
 def test_publish_twice_and_validate_missing_table(spark):
     base = scratch()
     stage, published = posixpath.join(base, "stage"), posixpath.join(base, "published")
