@@ -3,10 +3,10 @@ destination climate, state demographics, airports near ports and cheap estimates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_mmddyyyy, sas_date
+from starmart.functions.dates import parse_mmddyyyy, sas_date, sas_day_range
 from starmart.operators.joins import bounded_broadcast, lookup
 from starmart.plans.dimensions import build_carrier, build_weather
 from starmart.plans.sqltext import FACT_SQL, carrier_dim_sql, sas_date_sql
@@ -343,3 +343,47 @@ SELECT p.city, p.state, count(*) AS stays, CAST(sum(s.len) AS DOUBLE) / count(*)
 FROM s JOIN p ON s.i94port = p.code WHERE s.len >= 0
 GROUP BY p.city, p.state
 """
+
+
+def visitors_present_by_day_of(fact: DataFrame, year: int = 2016) -> DataFrame:
+    """Distinct travellers in the country per state of stay and day of ``year``, arrival and departure day included.
+
+    Stays are never spread over their days.  Each stay keeps the days that the
+    traveller's earlier stays in the state do not cover, counts one up on the
+    first and one down after the last, and a running sum over these changes
+    gives the travellers present.
+    """
+    first, after = sas_day_range(year)
+    arrival, departure = sas_date("arrdate"), sas_date("depdate")
+    stays = fact.filter((F.col("arrdate") < after) & (F.col("depdate") >= first) & F.col("cicid").isNotNull()
+                        & (departure >= arrival))
+    clipped = stays.select(
+        "i94addr", "cicid", F.greatest(F.floor("arrdate"), F.lit(first)).cast("int").alias("start"),
+        F.least(F.floor("depdate") + 1, F.lit(after)).cast("int").alias("stop")).distinct()
+    earlier = (Window.partitionBy("i94addr", "cicid").orderBy("start", "stop")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    own = clipped.withColumn("start", F.greatest("start", F.max("stop").over(earlier))).filter("start < stop")
+    changes = (own.select("i94addr", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("stop").alias("day"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("i94addr", F.col("c.day").alias("day")).agg(F.sum("c.change").alias("change")))
+    by_day = Window.partitionBy("i94addr").orderBy("day")
+    present = changes.select("i94addr", "day", F.sum("change").over(by_day).alias("travelers"),
+                             F.lead("day").over(by_day).alias("next")).filter("travelers > 0")
+    days = F.explode(F.sequence("day", F.col("next") - 1)).alias("day")
+    return present.select("i94addr", "travelers", days).select(
+        "i94addr", sas_date(F.col("day").cast("double")).alias("day"), "travelers")
+
+
+def visitors_present_by_day(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """How many visitors are in the country on each day of a year, per state of stay."""
+    return visitors_present_by_day_of(read_fact(spark, root), year)
+
+
+VISITORS_PRESENT_BY_DAY_SQL = f"""
+WITH fact AS ({FACT_SQL}),
+s AS (SELECT i94addr, cicid, {sas_date_sql('arrdate')} AS arrival, {sas_date_sql('depdate')} AS departure FROM fact),
+d AS (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2016-12-31', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT i94addr, day, count(DISTINCT cicid) AS travelers
+FROM s JOIN d ON day BETWEEN arrival AND departure WHERE cicid IS NOT NULL GROUP BY i94addr, day
+"""

@@ -103,12 +103,16 @@ def maintain(agg: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery
 
 
 def windowed_port_arrivals(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Daily records per port, each day closed once the watermark passes it; later records are dropped."""
-    timed = stream.select("i94port", "cicid", sas_date("arrdate").cast("timestamp").alias("arrival_ts"))
-    counted = (timed.withWatermark("arrival_ts", lateness)
+    """Daily records per port, each day closed once the watermark passes it; later records are dropped.
+
+    Days are placed at midnight UTC, as windows are, so the session's time zone does not move them.
+    """
+    arrival = F.timestamp_seconds(F.unix_date(sas_date("arrdate")).cast("long") * 86400)
+    counted = (stream.select("i94port", "cicid", arrival.alias("arrival_ts")).withWatermark("arrival_ts", lateness)
                .groupBy(F.window("arrival_ts", "1 day").alias("day"), "i94port")
                .agg(F.count("cicid").alias("records")))
-    return counted.select("i94port", F.col("day.start").cast("date").alias("arrival_date"), "records")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86400).cast("int"))
+    return counted.select("i94port", day.alias("arrival_date"), "records")
 
 
 def batch_files(spark: SparkSession, root: str) -> list[str]:

@@ -4,6 +4,8 @@ import posixpath
 import tempfile
 from collections import Counter
 
+import pytest
+
 from starmart.plans import reports
 from starmart.streaming import arrivals as streams
 from starmart.sources.tables import fact
@@ -78,3 +80,15 @@ def test_watermark_drops_only_records_beyond_the_allowance(spark):
     assert got["2016-01-01"] == 2
     assert got["2016-01-30"] == 1
     assert "2016-02-16" not in got
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Paris"])
+def test_daily_windows_ignore_the_time_zone(spark, zone):
+    # One made-up record that arrives on 2016-01-01.
+    one = spark.createDataFrame([("P1", 1.0, 20454.0)], "i94port string, cicid double, arrdate double")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert [str(r.arrival_date) for r in streams.windowed_port_arrivals(one).collect()] == ["2016-01-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
