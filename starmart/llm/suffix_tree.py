@@ -5,6 +5,10 @@ becomes a state only if it is frequent enough and its next words differ clearly
 from what its suffix predicts.  A text is scored word by word, each by the
 longest state that fits; what a state has not seen often is left to its suffix,
 down to the word frequencies of the whole corpus.
+
+The finished tree is a table of weights of runs of one to three words: a text's
+score is the sum over all its runs.  The tree grows with the corpus, so it is
+fitted by Spark; tasks hold its most frequent runs, and all others are joined.
 """
 
 from __future__ import annotations
@@ -16,25 +20,31 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.text import LOWER_ASCII, chunks, segment_sums
 from starmart.sources.sinks import materialize
 
-# Words that may form contexts, contexts that may become states, and next words listed in a state: each must make up
-# this share of all training tokens, which bounds their numbers to one over the share.
-MIN_WORD_SHARE = 1e-4
-MIN_CONTEXT_SHARE = 1e-4
-MIN_NEXT_SHARE = 1e-6
+# How often a context must occur to become a state, and a word after it to be listed there.
+MIN_CONTEXT = 20
+MIN_NEXT = 2
 # Log-likelihood (natural) that a state must gain over its suffix in the training text.
 MIN_GAIN = 20.0
 # Tokens' worth of weight that a state leaves to its suffix.
 PRIOR = 5.0
-# The most frequent words, looked up in memory by every task; all others are joined.
+# The most frequent words and runs of words, looked up in memory by every task; all others are joined.
 FREQUENT_WORDS = 200_000
+FREQUENT_RUNS = 1_000_000
+# Runs of words counted together by one task.
+COUNTED_RUNS = 2_000_000
+# Bits that tell which runs may be in a table, so that most others need no join.
+FILTER_BITS = 2**27
+# Seed of Spark's xxhash64.
+HASH_SEED = 42
 
 # Stands for the end of a text: white space never occurs inside a word.
 END = b"\n"
@@ -42,6 +52,7 @@ END = b"\n"
 SCORED_TYPE = T.StructType([
     T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()), T.StructField("base", T.DoubleType()),
     T.StructField("model", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType())),
+    T.StructField("runs", T.ArrayType(T.LongType())),
 ])
 
 
@@ -69,142 +80,200 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """The numbers that stand for ``words``, as Spark's xxhash64 gives them."""
+    return np.array([xxhash.xxh64_intdigest(word, HASH_SEED) for word in words], dtype=np.uint64).view(np.int64)
+
+
+def run_keys(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The numbers of runs of words, from those of the runs without their last and without their first word."""
+    mixed = prefix.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = ((mixed ^ (mixed >> np.uint64(32))) + suffix.view(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+
+
 @dataclass
 class Vocabulary:
-    """Frequent words by falling frequency: their rows, counts and log10-probabilities; the first ``symbols`` form contexts."""
+    """Frequent words by falling frequency: their rows, counts, log10-probabilities and keys."""
 
     rows: dict[bytes, int]
     counts: np.ndarray
     logs: np.ndarray
-    symbols: int
-
-    def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The row of every word of ``texts``, one text after another; -1 for words that are not frequent."""
-        words = chain.from_iterable(texts)
-        return np.fromiter(map(self.rows.get, words, repeat(-1)), dtype=np.int64, count=sum(map(len, texts)))
+    keys: np.ndarray
 
-    def contexts(self, numbers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's one- and two-word contexts as numbers, -1 where a word is missing or too rare.
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The row of every word, -1 for words that are not frequent, and the key of every word."""
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        keys, rare = self.keys[rows], np.flatnonzero(rows < 0)
+        keys[rare] = word_keys([words[i] for i in rare.tolist()])
+        return rows, keys
 
-        A text begins after the end of another one.
-        """
-        starts = np.cumsum(lengths) - lengths
-        before = np.concatenate([[-1], numbers[:-1]])
-        before[starts] = self.rows.get(END, -1)
-        twice = np.concatenate([[-1], before[:-1]])
-        twice[starts] = -1
-        one = np.where((before >= 0) & (before < self.symbols), before, -1)
-        two = np.where((one >= 0) & (twice >= 0) & (twice < self.symbols), self.symbols * (twice + 1) + one, -1)
-        return one, two
 
-    def followed(self, contexts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Contexts and the word that follows in one number; words that form no contexts count as one."""
-        return contexts * (self.symbols + 1) + np.where(numbers < 0, self.symbols, np.minimum(numbers, self.symbols))
+END_KEY = word_keys([END])[0]
 
 
-def context_counts(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """How often each word follows each context in ``docs``: ``followed`` (see :class:`Vocabulary`) and ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        for batch in batches:
-            seen = []
-            for part in chunks(tokens(t.as_py()) for t in batch["text"]):
-                numbers = words.numbers(part)
-                for contexts in words.contexts(numbers, np.fromiter(map(len, part), dtype=np.int64, count=len(part))):
-                    seen.append(words.followed(contexts, numbers)[contexts >= 0])
-            followed, n = np.unique(np.concatenate(seen) if seen else np.zeros(0, dtype=np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(followed), pa.array(n)], ["followed", "n"])
-
-    return docs.select("text").mapInArrow(count, "followed bigint, n bigint").groupBy("followed").agg(F.sum("n").alias("n"))
+def runs(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word before each word, the keys of the two-word runs that end there, and where three-word runs end.
 
+    A text begins after the end of another one.
+    """
+    starts = np.cumsum(lengths) - lengths
+    before = np.roll(keys, 1)
+    before[starts] = END_KEY
+    inner = np.ones(len(keys), dtype=bool)
+    inner[starts] = False
+    return before, run_keys(before, keys), np.flatnonzero(inner)
 
-@dataclass
-class SuffixTree:
-    """States with the log10 weight they leave to their suffix, and listed next words with their gain over frequency."""
 
-    states: np.ndarray
-    left: np.ndarray
-    followed: np.ndarray
-    gains: np.ndarray
+def key_filter(table: DataFrame) -> np.ndarray:
+    """A bit for each ``key`` of ``table``; its size is fixed, so a large table sets bits of other keys too."""
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    found = (table.groupBy(F.expr(f"shiftright(key & {FILTER_BITS - 1}L, 6)").alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63L AS int)))").alias("bits")).toArrow())
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
 
-    def gain(self, words: Vocabulary, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """What contexts add to each word's log10-probability, by the longest state that fits."""
-        total = np.zeros(len(numbers))
-        for contexts in words.contexts(numbers, lengths):
-            state, known = find(self.states, contexts)
-            listed, told = find(self.followed, words.followed(contexts, numbers))
-            total = np.where(known & told, self.gains[listed], np.where(known, total + self.left[state], total))
-        return total
 
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the table of :func:`key_filter` may have ``keys``; a no is certain."""
+    return (bits[(keys & (FILTER_BITS - 1)) >> 6] >> (keys & 63)) & 1 == 1
 
-def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in sorted ``values`` (which end with an unreachable entry), and whether they are there."""
-    at = np.searchsorted(values[:-1], wanted)
-    return at, values[at] == wanted
 
+def run_counts(docs: DataFrame, size: int, contexts: DataFrame, shared: Broadcast) -> DataFrame:
+    """How often each run of ``size`` words (2 or 3) follows one of ``contexts``: ``key``, ``prefix``, ``suffix`` and ``n``.
 
-def grow_tree(contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, totals: np.ndarray, words: Vocabulary) -> SuffixTree:
-    """Make states of the contexts whose next words diverge from their suffix's prediction, shorter contexts first.
+    Runs seen less than ``MIN_NEXT`` times are left out; a few after other contexts may be in.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(contexts.where(F.col("n") >= MIN_CONTEXT)))
 
-    The inputs list next words per context, sorted by context and word.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = [], 0
+        for batch in batches:
+            for part in chunks(tokens(t.as_py()) for t in batch["text"]):
+                _, keys = shared.value.numbers(list(chain.from_iterable(part)))
+                before, two, inner = runs(keys, np.fromiter(map(len, part), dtype=np.int64, count=len(part)))
+                prefix, suffix = (before, keys) if size == 2 else (two[inner - 1], two[inner])
+                kept = may_hold(wanted.value, prefix)
+                seen.append((prefix[kept], suffix[kept]))
+                held += len(seen[-1][0])
+                if held > COUNTED_RUNS:
+                    yield packed(seen)
+                    seen, held = [], 0
+        if seen:
+            yield packed(seen)
+
+    def packed(seen: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        prefix, suffix = map(np.concatenate, zip(*seen))
+        key, first, n = np.unique(run_keys(prefix, suffix), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(key), pa.array(prefix[first]), pa.array(suffix[first]), pa.array(n)],
+                                          ["key", "prefix", "suffix", "n"])
+
+    return (docs.select("text").mapInArrow(count, "key bigint, prefix bigint, suffix bigint, n bigint")
+            .groupBy("key").agg(F.min("prefix").alias("prefix"), F.min("suffix").alias("suffix"), F.sum("n").alias("n"))
+            .where(F.col("n") >= MIN_NEXT))
+
+
+def grow(counted: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Make states of the contexts whose next words diverge from their suffix's prediction.
+
+    ``contexts`` has the runs that are one word shorter (``key``, ``n`` and
+    ``chance``, the probability of the last word).  Returns ``counted`` with
+    ``expected``, the suffix's prediction, ``chance``, the new one, and
+    ``left``, the weight that a state leaves to its suffix (NULL if the context is no state).
     """
-    frequency = 10.0 ** words.logs
-    states: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
-    starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, dtype=np.int64)
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(contexts)]):
-        context, own, n = int(contexts[start]), following[start:end], counts[start:end]
-        expected = frequency[own].copy()
-        suffix = states.get(context % words.symbols) if context >= words.symbols else None
-        if suffix:
-            listed, chance, left = suffix
-            expected *= left
-            at = np.minimum(np.searchsorted(listed, own), len(listed) - 1)
-            expected = np.where(listed[at] == own, chance[at], expected)
-        chance = n / (totals[start] + PRIOR)
-        if (n * np.log(chance / expected)).sum() >= MIN_GAIN:
-            states[context] = own, chance, (1 - chance.sum()) / max(1 - expected.sum(), 1e-9)
-    unreachable = np.iinfo(np.int64).max
-    order = sorted(states)
-    followed = [context * (words.symbols + 1) + states[context][0] for context in order]
-    gains = [np.log10(states[context][1]) - words.logs[states[context][0]] for context in order]
-    return SuffixTree(np.array([*order, unreachable]), np.array([*(np.log10(states[c][2]) for c in order), 0.0]),
-                      np.concatenate([*followed, [unreachable]]), np.concatenate([*gains, [0.0]]))
+    listed = counted.join(contexts.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+    weight = F.col("total") + PRIOR
+    # The sum of n * ln(n / weight / expected), taken apart so that each context is joined once.
+    states = (listed.groupBy("prefix").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("expected"))).alias("gain"),
+                                           F.sum("n").alias("told"), F.sum("expected").alias("foretold"))
+              .join(contexts.where(F.col("n") >= MIN_CONTEXT).select(F.col("key").alias("prefix"), F.col("n").alias("total")), "prefix")
+              .where(F.col("gain") - F.col("told") * F.log(weight) >= MIN_GAIN)
+              .select("prefix", "total", ((1 - F.col("told") / weight) / F.greatest(1 - F.col("foretold"), F.lit(1e-9))).alias("left")))
+    return (listed.join(states, "prefix", "left")
+            .select("key", "prefix", "n", "total", "expected", F.coalesce(F.col("n") / weight, "expected").alias("chance"), "left"))
+
+
+def fit_tree(docs: DataFrame, counts: DataFrame, shared: Broadcast, total: int, new: int) -> DataFrame:
+    """Fit the tree to the texts of ``docs``: ``key`` of a run of words, its ``weight`` (log10) and its count ``n``.
+
+    A state's own run has the weight that it leaves to its suffix; the run with
+    a listed next word has what that word gains beyond it.
+    """
+    contexts = counts.select(F.xxhash64("word").alias("key"), "n", (F.col("n") / F.lit(float(total + new))).alias("chance"))
+    weights = []
+    for size in (2, 3):
+        contexts = materialize(grow(materialize(run_counts(docs, size, contexts, shared), "runs"), contexts), "states")
+        states = contexts.where("left IS NOT NULL")
+        weights += [states.groupBy(F.col("prefix").alias("key")).agg(F.log10(F.first("left")).alias("weight"), F.first("total").alias("n")),
+                    states.select("key", F.log10(F.col("chance") / F.col("expected") / F.col("left")).alias("weight"), "n")]
+    one, next_one, two, next_two = weights
+    return (one.unionAll(next_one).unionAll(two).unionAll(next_two)
+            .groupBy("key").agg(F.sum("weight").alias("weight"), F.max("n").alias("n")))
 
 
-def fit_tree(docs: DataFrame, words: Vocabulary, total: int) -> SuffixTree:
-    """Fit the tree to the texts of ``docs``.  Only contexts and next words above their shares leave the cluster."""
-    context = F.floor(F.col("followed") / (words.symbols + 1)).cast("long")
-    counted = (context_counts(docs, docs.sparkSession.sparkContext.broadcast(words))
-               .select(context.alias("context"), (F.col("followed") % (words.symbols + 1)).alias("next"), "n")
-               .withColumn("total", F.sum("n").over(Window.partitionBy("context"))))
-    kept = counted.where((F.col("total") >= MIN_CONTEXT_SHARE * total) & (F.col("n") >= MIN_NEXT_SHARE * total)
-                         & (F.col("next") < words.symbols)).toPandas().sort_values(["context", "next"])
-    return grow_tree(*(kept[c].to_numpy() for c in ("context", "next", "n", "total")), words)
+@dataclass
+class FrequentRuns:
+    """Sorted keys of the tree's most frequent runs (ending with an unreachable one), their weights, and a filter of the others."""
+
+    keys: np.ndarray
+    weights: np.ndarray
+    others: np.ndarray
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of ``wanted``, 0 for runs not held here, and which of those may be among the others."""
+        at = np.searchsorted(self.keys[:-1], wanted)
+        held = self.keys[at] == wanted
+        return np.where(held, self.weights[at], 0.0), ~held & may_hold(self.others, wanted)
+
+
+def split_tree(tree: DataFrame) -> tuple[FrequentRuns, DataFrame]:
+    """The most frequent runs of ``tree``, to be held in memory, and the table of all others."""
+    sizes = tree.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    beyond = sizes["n"][sizes["count"].cumsum() > FREQUENT_RUNS]
+    most = int(beyond.iloc[0]) if len(beyond) else 0
+    held = tree.where(F.col("n") > most).select("key", "weight").toArrow()
+    keys, weights = held["key"].to_numpy(), held["weight"].to_numpy()
+    order = np.argsort(keys)
+    others = tree.where(F.col("n") <= most)
+    unreachable = np.iinfo(np.int64).max
+    return FrequentRuns(np.append(keys[order], unreachable), np.append(weights[order], 0.0), key_filter(others)), others
 
 
 def scored(text: Column, tree: Broadcast, shared: Broadcast) -> Column:
-    """Sums over the frequent words of ``text`` and over all contexts, and the words still to be looked up."""
+    """Sums over the frequent words and runs of ``text``, and the words and runs still to be looked up."""
 
     @F.arrow_udf(returnType=SCORED_TYPE)
     def score(batch: pa.Array) -> pa.Array:
         words = shared.value
-        sums, lengths, rare = [np.zeros((0, 3))], [np.zeros(0, dtype=np.int64)], []
+        sums, lengths, rare, others = [np.zeros((0, 4))], [np.zeros(0, dtype=np.int64)], [], [np.zeros(0, dtype=np.int64)]
         for part in chunks(tokens(t.as_py()) for t in batch):
-            numbers = words.numbers(part)
+            own = list(chain.from_iterable(part))
+            numbers, keys = words.numbers(own)
             sizes = np.fromiter(map(len, part), dtype=np.int64, count=len(part))
+            _, two, inner = runs(keys, sizes)
+            # One row per word: the runs of one, two and three words that end there.
+            ending = np.stack([keys, two, np.zeros_like(two)], axis=1)
+            ending[inner, 2] = run_keys(two[inner - 1], two[inner])
+            gains, open_ = tree.value.look_up(ending)
+            first = np.ones(len(own), dtype=bool)
+            first[inner] = False
+            gains[first, 2], open_[first, 2] = 0.0, False
             found = numbers >= 0
             values = np.stack([found, np.where(found, np.log10(words.counts[numbers] + 1), 0),
-                               np.where(found, words.logs[numbers], 0) + tree.value.gain(words, numbers, sizes)], axis=1)
+                               np.where(found, words.logs[numbers], 0) + gains.sum(axis=1), open_.sum(axis=1)], axis=1)
             sums.append(segment_sums(values, sizes))
             lengths.append(sizes)
-            own = list(chain.from_iterable(part))
             rare += [own[i] for i in np.flatnonzero(~found).tolist()]
-        n_tokens, (n_frequent, base, model) = np.concatenate(lengths), np.concatenate(sums).T
-        offsets = np.concatenate([[0], np.cumsum(n_tokens - n_frequent.astype(np.int64))])
+            others.append(ending[open_])
+        n_tokens, (n_frequent, base, model, n_open) = np.concatenate(lengths), np.concatenate(sums).T
+
+        def lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes.astype(np.int64))]), pa.int32()), values)
+
         return pa.StructArray.from_arrays(
             [pa.array(n_tokens), pa.array(n_frequent.astype(np.int64)), pa.array(base), pa.array(model),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare, pa.binary()))], names=SCORED_TYPE.names)
+             lists(n_tokens - n_frequent, pa.array(rare, pa.binary())), lists(n_open, pa.array(np.concatenate(others)))],
+            names=SCORED_TYPE.names)
 
     return score(text)
 
@@ -227,18 +296,20 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     # Which words count as frequent decides only where they are looked up.
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     listed, n = top["word"].to_pylist(), top["n"].to_numpy().astype(np.float64)
-    words = Vocabulary(dict(zip(listed, range(len(listed)))), np.append(n, 0), np.log10(np.append(n, new) / (total + new)),
-                       max(1, int((n >= MIN_WORD_SHARE * total).sum())))
-    tree = fit_tree(training, words, total)
+    words = context.broadcast(Vocabulary(dict(zip(listed, range(len(listed)))), np.append(n, 0),
+                                         np.log10(np.append(n, new) / (total + new)), np.append(word_keys(listed), 0)))
+    frequent, others = split_tree(materialize(fit_tree(training, counts, words, total, new), "tree"))
     rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                                   scored(F.col("text"), context.broadcast(tree), context.broadcast(words)).alias("s"))
+                                   scored(F.col("text"), context.broadcast(frequent), words).alias("s"))
                        .select("doc_id", "row", "s.*"), "scored")
     rare = (rows.select("row", F.explode("rare").alias("word"))
             .join(counts.where(F.col("n") <= (n.min() if len(n) else 0)), "word", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
                  F.sum(F.log10(F.coalesce("n", F.lit(new)) / (total + new))).alias("rare_model")))
+    joined = (rows.select("row", F.explode("runs").alias("key")).join(others, "key")
+              .groupBy("row").agg(F.sum("weight").alias("joined_model")))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
-    return rows.join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (F.col("model") + F.coalesce("rare_model", F.lit(0.0))).alias("score"))
+        (F.col("model") + F.coalesce("rare_model", F.lit(0.0)) + F.coalesce("joined_model", F.lit(0.0))).alias("score"))
