@@ -69,7 +69,7 @@ class ChunkTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.chunks, self.parts = KnownIds(self._chunk), KnownIds(self._part)
         # Printable stand-ins for single bytes, in which the vocabulary is written.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -77,8 +77,12 @@ class ChunkTokenizer:
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` without special tokens."""
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+        """The ids of ``text``, as the tokenizer gives them if it adds no special tokens of its own."""
+        if any(token in text for token in self.special):
+            return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        for blank in "\t\n\v\f\r":
+            text = text.replace(blank, " ")
+        return b"".join(map(self.chunks.__getitem__, text.split(" ")))
 
     def _chunk(self, chunk: str) -> bytes:
         if chunk.isascii():

@@ -116,8 +116,8 @@ def test_fingerprint_links_connect_what_all_pairs_connect(spark, bits):
 def test_packing_is_exact_and_tight(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    odd = ["don't WE'LL a\x1cb  c\xa0d", "İstanbul ǅ ẞ ΟΔΟΣ 'S’s", "中文 é x\u0085y", "<|endoftext|> 123 ... !?"]
+    odd = ["don't WE'LL a\x1cb  c\xa0d", "İstanbul ǅ ẞ ΟΔΟΣ 'S’s", "中文 é x\u0085y", "<|endoftext|> 123 ... !?",
+           "word\r\nnext\r\n", "word\t next\v \f x", "end<|endoftext|>\r\n<|startoftext|> <|ENDOFTEXT|>"]
     for text in odd:
         assert np.frombuffer(packing.worker_tokenizer(path).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
     pieces = packing.pack(docs, path, most_tokens=512, group_pieces=1000).collect()
