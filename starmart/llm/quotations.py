@@ -1,19 +1,21 @@
 """Link quotations in messages to the originals and order conversations by reply.
 
 Quoted lines start with ``>``, one for each level.  Each quoted line is
-normalised, hashed and joined to the first message that said it; the message
-quoted most is the one replied to.  Following the replies upwards gives every
+normalised, hashed and looked up among what was said before; the message of
+which most lines are quoted is the one replied to.  Following the replies upwards gives every
 message its thread and depth, and the text without quotes is what it adds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.sinks import materialize
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
+# Turns of a conversation that are searched together for a line.
+BLOCK_TURNS = 1000
 
 
 def quote_level(line: Column) -> Column:
@@ -32,23 +34,50 @@ def without_quotes(text: Column) -> Column:
     return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(QUOTE_MARKS)), "\n"))
 
 
+def earlier_speakers(passages: DataFrame) -> DataFrame:
+    """Adds ``first`` and ``latest`` to ``passages``: the earlier turns of the conversation that first and last said the passage.
+
+    ``said`` is the turn where the message says it itself.  Turns are searched
+    in blocks, so a line that everybody repeats is spread over the cluster.
+    """
+    blocks = passages.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    key = ["conv_id", "passage"]
+    here = Window.partitionBy(*key, "block").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (blocks.groupBy(*key, "block").agg(F.min("said").alias("low"), F.max("said").alias("high"))
+               .select(*key, "block", F.min("low").over(before).alias("low"), F.max("high").over(before).alias("high")))
+    return (blocks.withColumns({"first": F.min("said").over(here), "latest": F.max("said").over(here)}).join(carried, [*key, "block"])
+            .withColumns({"first": F.coalesce("low", "first"), "latest": F.coalesce("latest", "high")}).drop("block", "low", "high"))
+
+
 def quotation_links(messages: DataFrame) -> DataFrame:
     """The message each message replies to: ``conv_id``, ``turn``, ``parent_turn`` and ``lines``, how many it quotes of it.
 
-    Only earlier messages of the same conversation are originals.  The first
-    message with a line is its original, so a line that everybody repeats
-    still joins once per quotation.  Directly quoted lines decide; of equally
-    quoted messages the latest is the parent.
+    Only earlier messages of the same conversation are originals.  Those that
+    said a quoted line first or last are compared by how many of the quoted
+    lines they say; of equals the latest is the parent.  Directly quoted lines
+    decide; where none has an original, the next deeper level gives the
+    nearest ancestor instead.
     """
-    lines = messages.where(F.col("text").isNotNull()).select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    passages = (lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"),
-                             passage_hash(F.regexp_replace("line", QUOTE_MARKS, "")).alias("passage"))
-                .where("passage IS NOT NULL AND level <= 1"))
-    originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("original"))
-    quoted = passages.where("level = 1").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("times"))
-    return (quoted.join(originals, ["conv_id", "passage"]).where("original < turn")
-            .groupBy("conv_id", "turn", "original").agg(F.sum("times").alias("lines"))
-            .groupBy("conv_id", "turn").agg(F.max(F.struct("lines", "original")).alias("parent"))
+    lines = (messages.where("text IS NOT NULL AND conv_id IS NOT NULL AND turn IS NOT NULL")
+             .select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line")))
+    level = F.col("level")
+    passages = materialize(
+        lines.select("conv_id", "turn", quote_level(F.col("line")).alias("level"),
+                     passage_hash(F.regexp_replace("line", QUOTE_MARKS, "")).alias("passage"))
+        .where("passage IS NOT NULL").groupBy("conv_id", "passage", "turn")
+        .agg(F.max(F.when(level == 0, F.col("turn"))).alias("said"), F.collect_list(F.when(level > 0, level)).alias("levels")), "passages")
+    quoted = (earlier_speakers(passages).where("latest IS NOT NULL")
+              .select("conv_id", "turn", "passage", "first", "latest", F.explode("levels").alias("level")))
+    compared = (quoted.groupBy("conv_id", "turn", "level")
+                .agg(F.collect_list("passage").alias("passages"),
+                     F.array_union(F.collect_set("first"), F.collect_set("latest")).alias("originals"))
+                .select("conv_id", "turn", "level", "passages", F.explode("originals").alias("original"))
+                .select("conv_id", "turn", "level", "original", F.explode("passages").alias("passage")))
+    said = passages.where("said IS NOT NULL").select("conv_id", "passage", F.col("said").alias("original"))
+    return (compared.join(said, ["conv_id", "original", "passage"])
+            .groupBy("conv_id", "turn", "level", "original").agg(F.count("*").alias("lines"))
+            .groupBy("conv_id", "turn").agg(F.max(F.struct((-level).alias("near"), "lines", "original")).alias("parent"))
             .select("conv_id", "turn", F.col("parent.original").alias("parent_turn"), "parent.lines"))
 
 
