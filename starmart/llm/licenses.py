@@ -4,11 +4,17 @@ Lines and whole texts are normalised to words and compared with the templates
 by the Dice coefficient over word pairs.  A passage can only reach the
 threshold if its number of word pairs is near the template's, and it
 must hold one of the template's telling words; most passages are ruled out
-before any pair is formed.
+before any pair is formed.  Notices wrapped over several lines and full licence
+texts are found as runs of lines in the texts that hold enough of their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +47,85 @@ TEMPLATES = [
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
 ]
 
+# Full licence texts: the file in ``license_texts`` and the identifier or family.
+FULL_TEXTS = {"MIT": "MIT", "BSD": "BSD", "Apache-2.0": "Apache-2.0", "GPL-2": "GPL", "GPL-3": "GPL", "LGPL-2.1": "LGPL",
+              "LGPL-3": "LGPL", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+WORDS = regex.compile(r"[\p{L}\p{N}]+")
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The full licence texts as templates."""
+    folder = Path(__file__).parent / "license_texts"
+    return [(name, (folder / f"{file}.txt").read_text(encoding="utf-8")) for file, name in FULL_TEXTS.items()]
+
+
+def line_runs(text: str, templates: list[tuple[str, set, bool]], every: set, min_dice: float) -> list[tuple[int, str, float]]:
+    """The runs of lines of ``text`` most like a template, none overlapping: first line (from 1), licence and Dice coefficient.
+
+    A template is a licence, its word pairs, and whether single lines and the
+    whole text count too; for the others :func:`license_notices` compares those itself.
+    """
+    share = min_dice / (2 - min_dice)
+    words = WORDS.findall(text.lower())
+    common = every.intersection(zip(words, words[1:]))
+    likely = [t for t in templates if len(common) >= share * len(t[1]) and len(common & t[1]) >= share * len(t[1])]
+    if not likely:
+        return []
+    lines = [WORDS.findall(line) for line in text.lower().split("\n")]
+    ends = [0]
+    for line in lines:
+        ends.append(ends[-1] + len(line))
+    pairs = list(zip(words, words[1:]))
+    found = []
+    for name, wanted, alone in likely:
+        for first in range(len(lines)):
+            if not lines[first] or wanted.isdisjoint(pairs[ends[first]:ends[first + 1]]):
+                continue
+            seen, shared, done = set(), 0, ends[first]
+            for last in range(first, len(lines)):
+                new = set(pairs[done:ends[last + 1] - 1]) - seen
+                done = max(done, ends[last + 1] - 1)
+                seen |= new
+                shared += len(new & wanted)
+                if len(seen) * share > len(wanted):
+                    break
+                dice = 2 * shared / (len(seen) + len(wanted))
+                if dice >= min_dice and lines[last]:
+                    found.append((-dice, last - first, first, name, alone))
+    taken, kept = set(), []
+    for dice, more, first, name, alone in sorted(found):
+        own = range(first, first + more + 1)
+        if taken.isdisjoint(own):
+            taken.update(own)
+            if alone or 0 < more < len(lines) - 1:
+                kept.append((first + 1, name, -dice))
+    return kept
+
+
+def wrapped_notices(docs: DataFrame, templates: list[tuple[str, str]], full: list[tuple[str, str]], min_dice: float) -> DataFrame:
+    """The matches of :func:`line_runs` in every document, as :func:`license_notices` returns them."""
+    known = []
+    for alone, given in ((False, templates), (True, full)):
+        for name, notice in given:
+            words = WORDS.findall(notice.lower())
+            known.append((name, set(zip(words, words[1:])), alone))
+    known = [t for t in known if t[1]]
+    every = set().union(*(pairs for _, pairs, _ in known))
+    schema = docs.select("doc_id").schema.add("line", "integer").add("license", "string").add("dice", "double")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, found = [], []
+            for row, text in enumerate(batch["text"]):
+                for match in line_runs(text.as_py() or "", known, every, min_dice):
+                    at.append(row)
+                    found.append(match)
+            line, name, dice = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at, pa.int64())), pa.array(line, pa.int32()),
+                                              pa.array(name, pa.string()), pa.array(dice, pa.float64())], schema.names)
+
+    return docs.select("doc_id", "text").mapInArrow(search, schema)
+
 
 def normalised_words(text: Column) -> Column:
     """The lower-case words of ``text``: runs of letters and digits; accents and other scripts stay."""
@@ -67,6 +152,10 @@ def telling_words(pairs: list[str], min_dice: float) -> set[str]:
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """One row per passage that matches a template: ``doc_id``, ``line`` (from 1; 0 for the whole text), ``license``, ``dice``.
 
+    A notice over several lines counts at its first line; one of its lines may
+    match on its own as well.  Full licence texts are looked for unless
+    ``templates`` are given.
+
     Of several templates the most alike counts, of equally alike ones the last
     by name.  Null, empty and one-word passages match nothing, and repeated
     rows match as often as they occur.  Passages of more than ``LONGEST`` times
@@ -95,5 +184,6 @@ def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = N
         return F.when(within, 2 * common / (size + len(pairs))).otherwise(0.0)
 
     best = F.array_max(F.array(*(F.struct(likeness(pairs).alias("dice"), F.lit(name).alias("license")) for name, pairs in known)))
-    return (sized.select("doc_id", "line", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= min_dice)
-            .select("doc_id", "line", "best.license", "best.dice"))
+    single = (sized.select("doc_id", "line", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= min_dice)
+              .select("doc_id", "line", "best.license", "best.dice"))
+    return single.unionAll(wrapped_notices(docs, templates or TEMPLATES, [] if templates else full_texts(), min_dice))
