@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import (decontamination, grading, language_id, licenses, near_duplicates, packing, quality_rules,
-                          sharding, suffix_tree)
+from starmart.llm import (decontamination, exact_duplicates, grading, language_id, licenses, near_duplicates, packing,
+                          quality_rules, sharding, suffix_tree)
 from starmart.llm.text import crc_bucket
 from starmart.sources.tables import read_table
 
@@ -85,3 +85,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     found = suffix_tree.score_documents(docs, docs.where(F.coalesce(~held_out, F.lit(True))))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    groups = exact_duplicates.exact_groups(read_table(spark, root, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
