@@ -41,5 +41,8 @@ def test_matches_brute_force(spark, monkeypatch):
 def test_nothing_to_find(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mining.hard_negatives(empty, F.lit(True)).count() == 0
-    lone = spark.createDataFrame([(1, [1.0], 1, ""), (2, [1.0], 2, ""), (3, [], 2, "")], SCHEMA)
+    lone = spark.createDataFrame([(1, [1.0], 1, ""), (2, [1.0], 2, "")], SCHEMA)
     assert mining.hard_negatives(lone, F.lit(True)).count() == 0
+    # A vector without components scores 0 with all others.
+    bare = spark.createDataFrame([(1, [1.0], 1, ""), (2, [1.0], 2, ""), (3, [], 2, "")], SCHEMA)
+    assert list(map(tuple, mining.hard_negatives(bare, F.lit(True)).collect())) == [(3, 2, 1, 1, 0, 0)]
