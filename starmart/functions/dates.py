@@ -82,3 +82,8 @@ def batch_year_from_file(c: Column | str) -> Column:
     """2000 plus the two digits after the month of a batch file name; NULL when the name does not fit."""
     part = F.regexp_extract(_col(c), BATCH_FILE_PATTERN, 4)
     return F.when(part != "", (F.lit(2000) + part.cast("int")).cast("int"))
+
+
+def batch_date_from_file(c: Column | str) -> Column:
+    """First day of the month in a batch file name; NULL when the name does not fit."""
+    return F.make_date(batch_year_from_file(c), batch_month_from_file(c), F.lit(1))

@@ -45,3 +45,9 @@ def carrier_dim_sql(excluded_name: str = "Zelvaro Cargo", excluded_prefix: str =
              {clean('active')} AS active FROM airlines)
     WHERE code IS NOT NULL AND code <> 'null' AND active = 'Y'
       AND carrier <> '{excluded_name}' AND NOT starts_with(carrier, '{excluded_prefix}')"""
+
+
+def batch_date_sql(col: str) -> str:
+    """First day of the month in a batch file name."""
+    year = f"2000 + CAST(regexp_extract({col}, '^([^_]*)_([A-Za-z]{{3}})([0-9]{{2}})', 3) AS INTEGER)"
+    return f"make_date({year}, CAST({batch_month_sql(col)} AS INTEGER), 1)"
