@@ -47,6 +47,11 @@ def month_label(d: Column | str) -> Column:
     return F.date_format(_col(d), "MMM")
 
 
+def month_name(number: Column | str) -> Column:
+    """English three-letter name of a month number (1 gives Jan)."""
+    return month_label(F.make_date(F.lit(2000), _col(number), F.lit(1)))
+
+
 def parse_yyyymmdd(c: Column | str) -> Column:
     """Text of exactly eight digits forming a real date, read as yyyyMMdd; anything else gives NULL."""
     c = _col(c)

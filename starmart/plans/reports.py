@@ -10,10 +10,10 @@ that codes sharing a label pool their ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_label, sas_date, sas_day_range
+from starmart.functions.dates import month_name, sas_date, sas_day_range
 from starmart.operators.aggregates import (crosstab, group_count_distinct, rows_with_max, stack_offsets, top_k,
                                            top_k_per_group)
 from starmart.operators.joins import bounded_broadcast, lookup
@@ -150,7 +150,11 @@ TOP_RESIDENCE_COUNTRIES_SQL = _top_countries_sql("i94res")
 
 def top_carriers_of(fact: DataFrame, carriers: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` carrier names by records; a code shared by several carriers credits each in full."""
-    per_code = fact.groupBy("airline").agg(_records("n"))
+    return top_carriers_from(fact.groupBy("airline").agg(_records("n")), carriers, k)
+
+
+def top_carriers_from(per_code: DataFrame, carriers: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`top_carriers_of` from counts per carrier code (``airline``, ``n``)."""
     dim = carriers.select(F.col("code").alias("airline"), "carrier")
     joined = lookup(per_code, dim, "airline", "inner")
     counts = joined.groupBy("carrier").agg(F.sum("n").cast("bigint").alias("travelers"))
@@ -198,7 +202,11 @@ LIMIT 10
 
 def gender_by_purpose_of(fact: DataFrame, purposes: DataFrame) -> DataFrame:
     """Men and women records per purpose; every purpose of the code list gets a row, zeros kept."""
-    per_code = crosstab(fact, "i94visa", "gender", ["M", "F"], ["men", "women"], measure=F.col("cicid"))
+    return gender_by_purpose_from(crosstab(fact, "i94visa", "gender", ["M", "F"], ["men", "women"], measure=F.col("cicid")), purposes)
+
+
+def gender_by_purpose_from(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
+    """:func:`gender_by_purpose_of` from counts per purpose code (``i94visa``, ``men``, ``women``)."""
     joined = _purpose_dim(purposes).join(per_code, "i94visa", "left")
     return joined.groupBy("purpose").agg(F.coalesce(F.sum("men"), F.lit(0)).cast("bigint").alias("men"),
                                          F.coalesce(F.sum("women"), F.lit(0)).cast("bigint").alias("women"))
@@ -259,16 +267,21 @@ GROUP BY visatype ORDER BY travelers DESC, visatype ASC NULLS LAST LIMIT 10
 def top_visa_posts_of(fact: DataFrame, k_types: int = 10, k: int = 10) -> DataFrame:
     """Among the ``k_types`` most used visa types, the ``k`` posts with most distinct travellers.
 
-    The top types are at most ``k_types`` rows, so they are broadcast to filter
-    the fact without a shuffle.
+    The types are ranked first; as at most ``k_types`` values they then filter the scan of the fact.
     """
-    types = F.broadcast(top_visa_types_of(fact, k_types).select(F.col("visatype").alias("top_type")))
-    f = fact.filter(F.col("visapost").isNotNull() & (F.col("visapost") != F.lit("null")))
-    kept = f.join(types, F.col("visatype").eqNullSafe(F.col("top_type")), "left_semi")
-    counts = group_count_distinct(kept, ["visapost"], "cicid", "travelers")
+    types = [row["visatype"] for row in top_visa_types_of(fact, k_types).collect()]
+    counts = group_count_distinct(fact.filter(issued_for(types)), ["visapost"], "cicid", "travelers")
     return top_k(counts, "travelers", ["visapost"], k)
 
 
+def issued_for(types: list[str | None]) -> Column:
+    """Whether a record names the post that issued its visa, and the visa is of one of ``types``."""
+    of_type = F.col("visatype").isin([t for t in types if t is not None])
+    if None in types:
+        of_type = F.coalesce(of_type, F.lit(True))
+    return F.col("visapost").isNotNull() & (F.col("visapost") != F.lit("null")) & of_type
+
+
 def top_visa_posts(spark: SparkSession, root: str, k_types: int = 10, k: int = 10) -> DataFrame:
     """Among the ten most used visa types, the ten posts that issued visas to most distinct travellers."""
     return top_visa_posts_of(read_fact(spark, root), k_types, k)
@@ -285,8 +298,14 @@ GROUP BY visapost ORDER BY travelers DESC, visapost ASC LIMIT 10
 
 # ---------------------------------------------------------------- monthly series
 
-def _month_cols(d):
-    return [F.month(d).cast("int").alias("month_num"), month_label(d).alias("month_name")]
+def _month(d: Column) -> Column:
+    return F.month(d).cast("int").alias("month_num")
+
+
+def named_months(counts: DataFrame) -> DataFrame:
+    """Counts per month number with the month's name beside it, in month order."""
+    others = [c for c in counts.columns if c != "month_num"]
+    return counts.select("month_num", month_name("month_num").alias("month_name"), *others).orderBy(F.col("month_num").asc_nulls_last())
 
 
 def _of_purpose(fact: DataFrame, purposes: DataFrame | None, purpose: str | None) -> DataFrame:
@@ -304,8 +323,7 @@ def arrivals_by_month_of(fact: DataFrame, purposes: DataFrame | None = None, pur
     one partial aggregation per task and one small shuffle suffice.
     """
     d = sas_date("arrdate")
-    out = _of_purpose(fact, purposes, purpose).groupBy(*_month_cols(d)).agg(_records())
-    return out.orderBy(F.col("month_num").asc_nulls_last())
+    return named_months(_of_purpose(fact, purposes, purpose).groupBy(_month(d)).agg(_records()))
 
 
 def arrivals_by_month(spark: SparkSession, root: str, purpose: str | None = None) -> DataFrame:
@@ -331,7 +349,7 @@ def departures_by_month_of(fact: DataFrame, year: int = 2016, purposes: DataFram
     first, after = sas_day_range(year)
     kept = filter_day_range(_of_purpose(fact, purposes, purpose), ["arrdate", "depdate"], first, after)
     d = sas_date("depdate")
-    return kept.groupBy(*_month_cols(d)).agg(_records()).orderBy("month_num")
+    return named_months(kept.groupBy(_month(d)).agg(_records()))
 
 
 def departures_by_month(spark: SparkSession, root: str, year: int = 2016, purpose: str | None = None) -> DataFrame:
@@ -356,8 +374,8 @@ GROUP BY ALL ORDER BY month_num
 DEPARTURES_BY_MONTH_SQL = _departures_sql(2016)
 
 
-def _traffic_from_counts(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
-    """Monthly records per purpose with stacking bases, from (month_num, month_name, i94visa, n) counts.
+def traffic_from(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
+    """Monthly records per purpose with stacking bases, from (month_num, i94visa, n) counts.
 
     Every month with a record of a known purpose gets one row per purpose label,
     zero when that purpose has none.
@@ -365,10 +383,10 @@ def _traffic_from_counts(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
     labels = _purpose_labels(purposes)
     known = per_code.filter(F.col("month_num").isNotNull())
     joined = lookup(known, _purpose_dim(purposes), "i94visa", "inner")
-    grouped = joined.groupBy("month_num", "month_name").agg(
+    grouped = joined.groupBy("month_num").agg(
         *[F.coalesce(F.sum(F.when(F.col("purpose") == F.lit(p), F.col("n"))), F.lit(0)).alias(f"p{i}")
           for i, p in enumerate(labels)])
-    stacked = grouped.select("month_num", "month_name", F.inline(F.array(*[
+    stacked = grouped.select("month_num", month_name("month_num").alias("month_name"), F.inline(F.array(*[
         F.struct(F.lit(p).alias("purpose"), F.col(f"p{i}").cast("bigint").alias("travelers"),
                  F.lit(i).alias("position"))
         for i, p in enumerate(labels)])))
@@ -378,8 +396,8 @@ def _traffic_from_counts(per_code: DataFrame, purposes: DataFrame) -> DataFrame:
 
 def _traffic_by_purpose(dated: DataFrame, date_col, purposes: DataFrame) -> DataFrame:
     """Monthly records per purpose with stacking bases, over rows with a date and a known purpose."""
-    per_code = dated.groupBy(*_month_cols(date_col), "i94visa").agg(_records("n"))
-    return _traffic_from_counts(per_code, purposes)
+    per_code = dated.groupBy(_month(date_col), "i94visa").agg(_records("n"))
+    return traffic_from(per_code, purposes)
 
 
 def arrival_traffic_by_purpose_of(fact: DataFrame, purposes: DataFrame) -> DataFrame:
@@ -442,30 +460,28 @@ def peak_months_of(fact: DataFrame, purposes: DataFrame, year: int = 2016) -> Da
     a, d = sas_date("arrdate"), sas_date("depdate")
     in_year = ((F.col("arrdate") >= float(first)) & (F.col("arrdate") < float(after))
                & (F.col("depdate") >= float(first)) & (F.col("depdate") < float(after)))
-    counts = (fact.select(F.month(a).cast("int").alias("a_num"), month_label(a).alias("a_name"),
-                          F.when(in_year, F.month(d).cast("int")).alias("d_num"),
-                          F.when(in_year, month_label(d)).alias("d_name"), "i94visa", "cicid")
-              .groupBy("a_num", "a_name", "d_num", "d_name", "i94visa").agg(_records("n")))
+    counts = (fact.select(F.month(a).cast("int").alias("a_num"), F.when(in_year, F.month(d).cast("int")).alias("d_num"),
+                          "i94visa", "cicid")
+              .groupBy("a_num", "d_num", "i94visa").agg(_records("n")))
     # The table has at most (13 x 13 x purpose codes) rows; it is written once to the
     # shared work folder so that the four series below do not each scan the fact again.
     counts = materialize(counts, "peak_month_counts")
 
-    def per_code(num: str, name: str) -> DataFrame:
-        return (counts.filter(F.col(num).isNotNull())
-                .groupBy(F.col(num).alias("month_num"), F.col(name).alias("month_name"), "i94visa")
+    def per_code(num: str) -> DataFrame:
+        return (counts.filter(F.col(num).isNotNull()).groupBy(F.col(num).alias("month_num"), "i94visa")
                 .agg(F.sum("n").cast("bigint").alias("n")))
 
     def overall(codes: DataFrame, direction: str) -> DataFrame:
-        return codes.groupBy("month_num", "month_name").agg(F.sum("n").cast("bigint").alias("travelers")) \
-            .select(F.lit(direction).alias("direction"), F.lit("All").alias("series"), "month_num", "month_name",
-                    "travelers")
+        return codes.groupBy("month_num").agg(F.sum("n").cast("bigint").alias("travelers")) \
+            .select(F.lit(direction).alias("direction"), F.lit("All").alias("series"), "month_num",
+                    month_name("month_num").alias("month_name"), "travelers")
 
     def by_purpose(codes: DataFrame, direction: str) -> DataFrame:
-        return _traffic_from_counts(codes, purposes).select(
+        return traffic_from(codes, purposes).select(
             F.lit(direction).alias("direction"), F.col("purpose").alias("series"), "month_num", "month_name",
             "travelers")
 
-    arrivals, departures = per_code("a_num", "a_name"), per_code("d_num", "d_name")
+    arrivals, departures = per_code("a_num"), per_code("d_num")
     allseries = (overall(arrivals, "arrival").unionByName(by_purpose(arrivals, "arrival"))
                  .unionByName(overall(departures, "departure")).unionByName(by_purpose(departures, "departure")))
     return rows_with_max(allseries, ["direction", "series"], "travelers")

@@ -22,6 +22,8 @@ def _norm(v, digits: int = 6):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.date() if v.time() == dt.time() else v
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "__float__") and not isinstance(v, (str, dt.date)):
         return round(float(v), digits)
     return v

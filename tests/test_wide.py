@@ -1,17 +1,13 @@
 """The wide table: every fact row once, and the same labels as SQL, also on irregular rows."""
 
-from starmart.plans.wide import ENRICHED_ARRIVALS_SQL, enriched_arrivals, enriched_arrivals_of
 from starmart import schemas
+from starmart.plans.wide import ENRICHED_ARRIVALS_SQL, enriched_arrivals, enriched_arrivals_of
 from tests.compare import assert_same_rows, plan_text, rows_of_duck, rows_of_spark
 
 
-def hashable(rows):
-    return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows]
-
-
 def test_matches_sql(spark, duck, root, odd_duck, odd_root):
     for con, folder in ((duck, root), (odd_duck, odd_root)):
-        assert_same_rows(hashable(rows_of_spark(enriched_arrivals(spark, folder))), hashable(rows_of_duck(con, ENRICHED_ARRIVALS_SQL)))
+        assert_same_rows(rows_of_spark(enriched_arrivals(spark, folder)), rows_of_duck(con, ENRICHED_ARRIVALS_SQL))
 
 
 def test_shared_codes_never_multiply_rows(spark):
