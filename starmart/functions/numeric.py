@@ -33,6 +33,7 @@ def number_text(c: Column | str) -> Column:
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c), F.lit("NaN"))
             .when(whole.isNotNull(), whole.cast("string"))
+            .when(c == c.try_cast("decimal(38,0)").cast("double"), c.try_cast("decimal(38,0)").cast("string"))
             .otherwise(c.cast("string")))
 
 

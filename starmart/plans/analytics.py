@@ -248,12 +248,12 @@ def approx_age_quantiles_by_purpose_of(fact: DataFrame, purposes: DataFrame,
                                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated median and 90th percentile age per purpose (mergeable quantile sketches); n is exact."""
     ages = fact.filter(F.col("i94bir").isNotNull() & ~F.isnan("i94bir"))
-    per_code = ages.groupBy("i94visa").agg(
+    dim = purposes.select(F.col("code").cast("double").alias("i94visa"), "purpose")
+    # Labels come first: codes that share one share its quantiles.
+    sketched = ages.join(bounded_broadcast(dim), "i94visa").groupBy("purpose").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("i94bir", [0.5, 0.9], accuracy).alias("q"))
-    dim = purposes.select(F.col("code").cast("double").alias("i94visa"), "purpose")
-    joined = per_code.join(bounded_broadcast(dim), "i94visa", "inner")
-    return joined.select("purpose", F.col("n").cast("bigint"), F.col("q")[0].alias("age_p50"),
+    return sketched.select("purpose", F.col("n").cast("bigint"), F.col("q")[0].alias("age_p50"),
                          F.col("q")[1].alias("age_p90"))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -108,14 +108,27 @@ DEDUPE_ARRIVALS_SQL = f"SELECT DISTINCT * FROM ({FACT_SQL})"
 def stage_extracts(batches: Iterable[DataFrame], stage_root: str) -> None:
     """Write each delivered file's rows to its own staged folder named by the extract name.
 
-    All delivered tables go into one write, partitioned by extract name with
-    dynamic partition overwrite: an extract spread over several tables is staged
-    whole, and re-staging replaces exactly the extracts present.
+    Each delivered table is written with its own columns, partitioned by extract
+    name: re-staging replaces exactly the extracts present.  An extract spread
+    over several tables is staged whole.  Files without a usable name share one
+    extract without a name.
     """
-    trimmed = [drop_columns(batch, schemas.SPARSE_COLUMNS) for batch in batches]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), trimmed)
-    staged = together.withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
-    write_partitions(staged.hint("rebalance", "extract_name"), stage_root, ["extract_name"])
+    staged: set[str | None] = set()
+    for batch in batches:
+        named = drop_columns(batch, schemas.SPARSE_COLUMNS).withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
+        names = {row[0] for row in named.select("extract_name").distinct().collect()}
+        more = in_extracts(names & staged)
+        write_partitions(named.where(~more).hint("rebalance", "extract_name"), stage_root, ["extract_name"])
+        if names & staged:
+            named.where(more).write.mode("append").partitionBy("extract_name").parquet(stage_root)
+        staged |= names
+
+
+def in_extracts(names: Iterable[str | None]) -> Column:
+    """Whether a row belongs to one of the extracts; None is the extract without a name."""
+    names = list(names)
+    listed = F.coalesce(F.col("extract_name").isin([n for n in names if n is not None]), F.lit(False))
+    return listed | F.col("extract_name").isNull() if None in names else listed
 
 
 def read_staged_extracts(spark: SparkSession, stage_root: str) -> DataFrame:
@@ -155,7 +168,7 @@ def staged_extract_names(staged: DataFrame) -> list[str]:
             .select("extract_name", batch_year_from_file("extract_name").alias("y"),
                     batch_month_from_file("extract_name").alias("m"))
             .orderBy(F.col("y").asc_nulls_last(), F.col("m").asc_nulls_last(), "extract_name").collect())
-    return [r[0] for r in rows if r[0] is not None]
+    return [r[0] for r in rows]
 
 
 def with_batch_keys(batch: DataFrame) -> DataFrame:
@@ -191,7 +204,7 @@ def committed_batches(spark: SparkSession, ledger_path: str) -> dict[str, object
 
 def write_batch(keyed: DataFrame, extract_name: str, fact_path: str) -> None:
     """Write one batch (with its batch keys) as its own partition of the fact, in place of any earlier copy of it."""
-    write_partitions(keyed.withColumn("extract_name", F.lit(extract_name)), fact_path, [*BATCH_KEYS, "extract_name"])
+    write_partitions(keyed.withColumn("extract_name", F.lit(extract_name).cast("string")), fact_path, [*BATCH_KEYS, "extract_name"])
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_path: str, ledger_path: str) -> int:
@@ -202,7 +215,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_pa
     is part of the partition, so several files of one month keep their rows.
     """
     write_batch(with_batch_keys(batch), extract_name, fact_path)
-    entries = batch_contents(batch.withColumn("extract_name", F.lit(extract_name))).collect()
+    entries = batch_contents(batch.withColumn("extract_name", F.lit(extract_name).cast("string"))).collect()
     write_partitions(spark.createDataFrame(entries, LEDGER_SCHEMA), ledger_path, ["extract_name"])
     return sum(e["rows"] for e in entries)
 
@@ -216,11 +229,11 @@ def load_changed(spark: SparkSession, stage_root: str, fact_path: str, ledger_pa
     staged = staged_batches(spark, stage_root)
     done = committed_batches(spark, ledger_path)
     # Only batches loaded before need a look at their content.
-    again = staged.filter(F.col("extract_name").isin(list(done)))
+    again = staged.filter(in_extracts(done))
     same = {r["extract_name"] for r in batch_contents(again).collect() if r["content"] == done[r["extract_name"]]}
     loaded = [name for name in staged_extract_names(staged) if name not in same]
     for name in loaded:
-        rows = load_batch(spark, staged.filter(F.col("extract_name") == F.lit(name)), name, fact_path, ledger_path)
+        rows = load_batch(spark, staged.filter(in_extracts([name])), name, fact_path, ledger_path)
         log.info("committed batch %s with %d rows", name, rows)
     return loaded
 
@@ -246,10 +259,11 @@ def load_deliveries(spark: SparkSession, deliveries: Iterable[list[DataFrame]],
         reloaded.update(loaded if held else [])
         loaded_files = spark.read.schema(f"{schemas.SOURCE_FILE} string").parquet(fact_path)
         held.append(materialize(loaded_files.groupBy(schemas.SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")), "file_rows"))
-    first = held[0].withColumnRenamed("rows", "first_rows")
-    return held[-1].join(first, schemas.SOURCE_FILE, "left").select(
+    first = held[0].select(F.col(schemas.SOURCE_FILE).alias("first_file"), F.col("rows").alias("first_rows"))
+    final = held[-1].withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
+    return final.join(first, F.col(schemas.SOURCE_FILE).eqNullSafe(F.col("first_file")), "left").select(
         schemas.SOURCE_FILE, F.coalesce("first_rows", F.lit(0)).alias("first_rows"), F.col("rows").alias("final_rows"),
-        extract_name_from_file(schemas.SOURCE_FILE).isin(sorted(reloaded)).alias("reloaded"))
+        in_extracts(reloaded).alias("reloaded"))
 
 
 def load_arrivals_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -325,7 +339,7 @@ def upsert_arrival_records(spark: SparkSession, root: str, out: str | None = Non
     stage_extracts(arrival_batches(spark, root), stage_root)
     staged = staged_batches(spark, stage_root)
     for name in staged_extract_names(staged):
-        merge_batch(spark, table, staged.filter(F.col("extract_name") == F.lit(name)))
+        merge_batch(spark, table, staged.filter(in_extracts([name])))
     return read_current(spark, table).select(*schemas.FACT_COLUMNS, "batch_month")
 
 
@@ -497,12 +511,11 @@ ANALYST_SQL = {
         SELECT p.city, p.state, count(DISTINCT a.cicid) AS travelers
         FROM arrivals a JOIN port p ON a.i94port = p.code
         GROUP BY 1, 2 ORDER BY 3 DESC, 1 ASC NULLS LAST, 2 ASC NULLS LAST LIMIT 10""",
-    # Arrival records per month: counted per arrival day first, then summed per month.
+    # Arrival records per calendar month, all years together.
     "arrivals_by_month": """
-        WITH per_day AS (SELECT arrdate, count(cicid) AS n FROM arrivals GROUP BY arrdate)
-        SELECT month(as_date(arrdate)) AS month_num, date_format(as_date(arrdate), 'MMM') AS month_name,
-               sum(n) AS travelers
-        FROM per_day GROUP BY 1, 2 ORDER BY 1 NULLS LAST""",
+        SELECT month(as_date(arrdate)) AS month_num, date_format(any_value(as_date(arrdate)), 'MMM') AS month_name,
+               count(cicid) AS travelers
+        FROM arrivals GROUP BY 1 ORDER BY 1 NULLS LAST""",
     # Posts issuing visas to most distinct travellers, among the ten most used visa types.
     "top_visa_posts": """
         SELECT visapost, count(DISTINCT cicid) AS travelers FROM arrivals

@@ -11,9 +11,7 @@ file is read twice.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +19,11 @@ from pyspark.sql.types import StructField, StructType
 
 from starmart import schemas
 from starmart.functions.dates import batch_month_from_file, batch_year_from_file, month_label, sas_date
-from starmart.plans.lake import FACT_BY_BATCH_SCHEMA, LOAD_ARRIVALS_INCREMENTAL_SQL, stage_extracts
+from starmart.plans.lake import FACT_BY_BATCH_SCHEMA, LOAD_ARRIVALS_INCREMENTAL_SQL
 from starmart.plans.reports import ARRIVALS_BY_MONTH_SQL
 from starmart.plans.sqltext import FACT_SQL, sas_date_sql
 from starmart.session import fresh_work_path
-from starmart.sources.tables import arrival_batches
+from starmart.sources.tables import ARRIVAL_TABLES
 
 # Columns a landed batch file is read with: the fact columns and the delivered file name.
 LANDED_SCHEMA = StructType(list(schemas.FACT_SCHEMA.fields) + [StructField(schemas.SOURCE_FILE, schemas.S, True)])
@@ -115,95 +113,51 @@ def windowed_port_arrivals(stream: DataFrame, lateness: str = "3 days") -> DataF
     return counted.select("i94port", day.alias("arrival_date"), "records")
 
 
-def batch_files(spark: SparkSession, root: str) -> list[str]:
-    """Delivered batch file names in month order (one row per batch, small enough for the driver)."""
-    names = None
-    for b in arrival_batches(spark, root):
-        part = b.select(schemas.SOURCE_FILE).distinct()
-        names = part if names is None else names.unionByName(part)
-    rows = (names.distinct().select(schemas.SOURCE_FILE, batch_month_from_file(schemas.SOURCE_FILE).alias("m"))
-            .orderBy(F.col("m").asc_nulls_last(), schemas.SOURCE_FILE).collect())
-    return [r[0] for r in rows if r[0] is not None]
-
-
-def land_batch(spark: SparkSession, root: str, landing: str, source_file: str) -> None:
-    """Deliver one monthly batch of the arrival tables as files below ``landing`` (its own folder)."""
-    stage_extracts([b.filter(F.col(schemas.SOURCE_FILE) == F.lit(source_file)) for b in arrival_batches(spark, root)],
-                   landing)
-
-
-def landed_files(spark: SparkSession, landing: str) -> set[str]:
-    """Names of the delivered files that ``landing`` already holds (one row per batch)."""
-    try:
-        files = spark.read.schema(f"{schemas.SOURCE_FILE} string").parquet(landing)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return set()
-        raise
-    return {r[0] for r in files.select(schemas.SOURCE_FILE).distinct().collect()}
-
-
-def replay_deliveries(spark: SparkSession, root: str, landing: str,
-                      start: Callable[[], StreamingQuery]) -> None:
-    """Replay the delivered batches in month order: land one, then run the stream over what has landed.
-
-    Each run starts from the query's checkpoint and stops once the landed files
-    are processed, as a scheduled job would after each monthly delivery; the
-    event-time watermark therefore advances batch by batch.  A batch that has
-    landed before is not delivered again, so a repeated run counts nothing twice.
-    """
-    landed = landed_files(spark, landing)
-    for name in batch_files(spark, root):
-        if name not in landed:
-            land_batch(spark, root, landing, name)
-        _run(start())
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
+def delivered_tables(root: str) -> str:
+    """The arrival tables below ``root`` as a stream's input; a stream takes single files only by a pattern."""
+    return posixpath.join(root, "{" + ",".join(ARRIVAL_TABLES) + "}.parquet")
+
+
 def stream_arrivals_batches(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Ingest the monthly batches as a file stream into the partitioned fact, with a checkpoint."""
+    """Ingest the delivered batches as a file stream into the partitioned fact.
+
+    With the same ``work`` folder a later run resumes from its checkpoint and
+    only reads files that are new; this holds for all jobs of this module.
+    """
     work = work or fresh_work_path(spark, "stream_ingest")
-    landing, fact = posixpath.join(work, "landing"), posixpath.join(work, "fact")
-    replay_deliveries(spark, root, landing,
-                      lambda: ingest(spark, landing, fact, posixpath.join(work, "checkpoint")))
+    fact = posixpath.join(work, "fact")
+    _run(ingest(spark, delivered_tables(root), fact, posixpath.join(work, "checkpoint")))
     return read_ingested(spark, fact)
 
 
 def streaming_arrivals_by_month(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep the monthly arrival counts up to date as batches stream in."""
     work = work or fresh_work_path(spark, "stream_monthly")
-    landing, table = posixpath.join(work, "landing"), posixpath.join(work, "counts")
-    replay_deliveries(spark, root, landing, lambda: maintain(
-        monthly_arrival_counts(landed_batches(spark, landing)), table, posixpath.join(work, "ckpt")))
+    table = posixpath.join(work, "counts")
+    _run(maintain(monthly_arrival_counts(landed_batches(spark, delivered_tables(root))), table, posixpath.join(work, "ckpt")))
     return spark.read.schema(MONTHLY_COUNTS_SCHEMA).parquet(table)
 
 
 def streaming_daily_port_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Maintain arrival records per port and arrival day while batches stream in, late records included."""
     work = work or fresh_work_path(spark, "stream_daily_port")
-    landing, table = posixpath.join(work, "landing"), posixpath.join(work, "counts")
-    replay_deliveries(spark, root, landing, lambda: maintain(
-        daily_port_counts(landed_batches(spark, landing)), table, posixpath.join(work, "ckpt")))
+    table = posixpath.join(work, "counts")
+    _run(maintain(daily_port_counts(landed_batches(spark, delivered_tables(root))), table, posixpath.join(work, "ckpt")))
     return spark.read.schema(DAILY_PORT_SCHEMA).parquet(table)
 
 
-def windowed_port_arrivals_with_watermark(spark: SparkSession, root: str, lateness: str = "3 days",
-                                          work: str | None = None) -> DataFrame:
-    """Daily arrivals per port over the stream, closing each day after a lateness allowance.
+def close_port_days(spark: SparkSession, landing: str, work: str, lateness: str = "3 days") -> DataFrame:
+    """Daily arrivals per port over the batches landed so far, each day closed after a lateness allowance.
 
     Records whose day has already closed when their batch lands are dropped.
     """
-    work = work or fresh_work_path(spark, "stream_windowed")
-    landing, table = posixpath.join(work, "landing"), posixpath.join(work, "daily")
-
-    def start() -> StreamingQuery:
-        return (windowed_port_arrivals(landed_batches(spark, landing), lateness).writeStream.format("parquet")
-                .outputMode("append").option("checkpointLocation", posixpath.join(work, "ckpt"))
-                .trigger(availableNow=True).start(table))
-    replay_deliveries(spark, root, landing, start)
+    table = posixpath.join(work, "daily")
+    _run(windowed_port_arrivals(landed_batches(spark, landing), lateness).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", posixpath.join(work, "ckpt")).trigger(availableNow=True).start(table))
     return spark.read.schema(DAILY_PORT_SCHEMA).parquet(table)

@@ -20,8 +20,7 @@ from starmart.functions.dates import batch_date_from_file, sas_date
 from starmart.plans.sqltext import FACT_WITH_FILE_SQL, batch_date_sql, sas_date_sql
 from starmart.session import fresh_work_path
 from starmart.sources.sinks import write_parquet
-from starmart.sources.tables import ARRIVAL_TABLES
-from starmart.streaming.arrivals import LANDED_SCHEMA
+from starmart.streaming.arrivals import delivered_tables, landed_batches
 
 LATEST_SCHEMA = "batch date, latest date, part int"
 LATE_SCHEMA = "i94port string, arrival_date date, late_records bigint, days_behind int, part int"
@@ -72,9 +71,7 @@ def windowed_late_records(spark: SparkSession, root: str, allowance: int = 7, wo
     ``work`` folder, a later run only reads files that are new.
     """
     work = work or fresh_work_path(spark, "late_records")
-    # A pattern, since a stream takes single files only by one.
-    tables = posixpath.join(root, "{" + ",".join(ARRIVAL_TABLES) + "}.parquet")
-    query = track_late_records(spark.readStream.schema(LANDED_SCHEMA).parquet(tables), work, allowance)
+    query = track_late_records(landed_batches(spark, delivered_tables(root)), work, allowance)
     query.awaitTermination()
     return read_late_records(spark, work)
 

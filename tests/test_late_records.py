@@ -24,7 +24,7 @@ def test_restarts_count_nothing_twice(spark, monkeypatch):
          .coalesce(1).write.mode("append").parquet(landing))
 
     def run():
-        stream = spark.readStream.schema(late_records.LANDED_SCHEMA).parquet(landing)
+        stream = late_records.landed_batches(spark, landing)
         query = late_records.track_late_records(stream, work, 7)
         query.awaitTermination()
         return {tuple(r) for r in late_records.read_late_records(spark, work).collect()}

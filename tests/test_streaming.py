@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from starmart.plans import reports
-from starmart.streaming import arrivals as streams
+from starmart.sources.monthly import batch_months, read_month, write_monthly
 from starmart.sources.tables import fact
+from starmart.streaming import arrivals as streams
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -17,43 +18,35 @@ SMALL = data_dir("sf0.001")
 
 def test_ingest_restart_counts_each_batch_once(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, out, ckpt = (posixpath.join(work, p) for p in ("landing", "fact", "ckpt"))
-    names = streams.batch_files(spark, SMALL)
+    monthly, landing, out, ckpt = (posixpath.join(work, p) for p in ("months", "landing", "fact", "ckpt"))
+    write_monthly(fact(spark, SMALL, with_source_file=True), monthly)
+    months = batch_months(spark, monthly)
     # Batches arrive out of month order; each arrival is followed by a (re)started run.
-    order = names[len(names) // 2:] + names[:len(names) // 2]
-    for name in order[:4]:
-        streams.land_batch(spark, SMALL, landing, name)
-    streams._run(streams.ingest(spark, landing, out, ckpt))
-    streams._run(streams.ingest(spark, landing, out, ckpt))
-    for name in order[4:]:
-        streams.land_batch(spark, SMALL, landing, name)
-    streams._run(streams.ingest(spark, landing, out, ckpt))
-    got = streams.read_ingested(spark, out)
-    assert got.count() == fact(spark, SMALL).count()
+    order = months[len(months) // 2:] + months[:len(months) // 2]
+    for part in (order[:4], [], order[4:]):
+        for month in part:
+            read_month(spark, monthly, month).write.parquet(posixpath.join(landing, str(month)))
+        streams._run(streams.ingest(spark, landing, out, ckpt))
     expected = Counter(rows_of_spark(fact(spark, SMALL)))
-    assert Counter(r[:-2] for r in rows_of_spark(got)) == expected
+    assert Counter(r[:-2] for r in rows_of_spark(streams.read_ingested(spark, out))) == expected
 
 
-def test_running_monthly_counts_equal_batch_report(spark):
+def test_a_second_run_reads_nothing_again(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = streams.streaming_arrivals_by_month(spark, SMALL, work)
-    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(reports.arrivals_by_month(spark, SMALL)))
+    for _ in range(2):
+        assert streams.stream_arrivals_batches(spark, SMALL, work).count() == fact(spark, SMALL).count()
 
 
-def test_watermarked_window_counts_no_more_than_all(spark):
+def test_running_monthly_counts_equal_batch_report(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = streams.windowed_port_arrivals_with_watermark(spark, SMALL, "3 days", work)
-    daily = streams.daily_port_counts(fact(spark, SMALL))
-    all_counts = {(r.i94port, r.arrival_date): r.records for r in daily.collect()}
-    for r in got.collect():
-        assert r.records <= all_counts[(r.i94port, r.arrival_date)]
-    assert got.count() > 0
+    got = streams.streaming_arrivals_by_month(spark, SMALL, work)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(reports.arrivals_by_month(spark, SMALL)))
 
 
 def test_watermark_drops_only_records_beyond_the_allowance(spark):
     from starmart import schemas
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    landing, out, ckpt = (posixpath.join(work, p) for p in ("landing", "daily", "ckpt"))
+    landing = posixpath.join(work, "landing")
     schema = schemas.struct(schemas.FACT_FIELDS + [(schemas.SOURCE_FILE, schemas.S)])
 
     def land(name, rows):
@@ -66,17 +59,13 @@ def test_watermark_drops_only_records_beyond_the_allowance(spark):
         spark.createDataFrame(full, schema).write.parquet(posixpath.join(landing, name))
 
     def run():
-        query = (streams.windowed_port_arrivals(streams.landed_batches(spark, landing), "3 days").writeStream
-                 .format("parquet").outputMode("append").option("checkpointLocation", ckpt)
-                 .trigger(availableNow=True).start(out))
-        streams._run(query)
+        return streams.close_port_days(spark, landing, work)
 
     land("i94_jan16_sub.sas7bdat", [(1.0, "P1", 20454.0), (2.0, "P1", 20454.0), (3.0, "P1", 20484.0)])
     run()
     # 20454 is 2016-01-01, long closed by now; 20483 is within three days of the latest day seen.
     land("i94_feb16_sub.sas7bdat", [(4.0, "P1", 20454.0), (5.0, "P1", 20483.0), (6.0, "P1", 20500.0)])
-    run()
-    got = {str(r.arrival_date): r.records for r in spark.read.schema(streams.DAILY_PORT_SCHEMA).parquet(out).collect()}
+    got = {str(r.arrival_date): r.records for r in run().collect()}
     assert got["2016-01-01"] == 2
     assert got["2016-01-30"] == 1
     assert "2016-02-16" not in got
