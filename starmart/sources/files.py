@@ -43,9 +43,9 @@ def read_csv_headerless(spark: SparkSession, path: str, schema: StructType) -> D
                        else F.col(f.name) for f in schema.fields])
 
 
-def read_csv_untyped(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """A first look at a comma file: every column as text."""
-    return _csv(spark).option("header", header).csv(path)
+def read_csv_untyped(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
+    """A first look at a separated text file: every column as text."""
+    return _csv(spark).option("header", header).option("sep", sep).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
