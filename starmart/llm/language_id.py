@@ -280,7 +280,9 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, all columns unchanged."""
+    """The rows of ``docs`` whose language is recognised, all columns unchanged; all rows if no language was learnt."""
+    if not models.languages:
+        return docs
     guess = free_name(docs, "guess")
     return (docs.withColumn(guess, predict(F.col("text"), models)).where(F.col(f"{guess}.accepted"))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))

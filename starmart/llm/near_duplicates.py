@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.components import components
-from starmart.llm.text import LOWER_ASCII, segment_sums
+from starmart.llm.text import LOWER_ASCII, free_name, segment_sums
 from starmart.sources.sinks import materialize
 
 SHINGLE_WORDS = 3
@@ -112,7 +112,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fp`` and ``component_id``, the smallest ``doc_id`` it reaches.
+    """One row per row of ``docs``: ``doc_id``, ``fp``, ``component`` (its group) and ``component_id``, the smallest ``doc_id`` there.
 
     Documents are linked when their fingerprints differ in ``max_bits`` bits
     at most.  Null ids are ignored when a group's smallest id is sought.
@@ -123,19 +123,26 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     reached = components(fingerprint_links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     classes = classes.join(reached, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(smallest, "component").select("fp", "component_id")
-    return prints.join(classes, "fp").select("doc_id", "fp", "component_id")
+    classes = classes.join(smallest, "component").select("fp", "component", "component_id")
+    return prints.join(classes, "fp").select("doc_id", "fp", "component", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near copies: of each group the document with the smallest ``doc_id`` stays.
 
-    Of repeated rows with that id one stays.  Rows without a ``doc_id`` stay.
+    Where several rows have one ``doc_id``, each is judged by its own text, and
+    one of those that tie stays.  Rows without a ``doc_id`` stay.
     """
     groups = materialize(duplicate_groups(docs, shingle_words, max_bits), "groups")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if not repeated.isEmpty():
-        single = kept.join(repeated, "doc_id", "left_anti")
-        kept = single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    repeated = materialize(groups.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id"), "repeated_ids")
+    removed = groups.where("doc_id != component_id").select("doc_id").distinct()
+    if repeated.isEmpty():
+        kept = docs.join(removed, "doc_id", "left_anti")
+    else:
+        fp, group, first = (free_name(docs, name) for name in ("fp", "group", "first"))
+        of_print = groups.select(F.col("fp").alias(fp), F.col("component").alias(group), F.col("component_id").alias(first)).distinct()
+        judged = docs.join(repeated, "doc_id", "left_semi").withColumn(fp, fingerprint(F.col("text"), shingle_words)).join(of_print, fp)
+        kept = (docs.join(removed.unionByName(repeated), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+                .unionByName(judged.where(F.col("doc_id") == F.col(first)).dropDuplicates([group])
+                             .select(*(F.col(f"`{c}`") for c in docs.columns))))
     return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
