@@ -19,7 +19,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starmart import schemas
 from starmart.plans import dimensions
 from starmart.plans.lake import LAKE_COUNTS_SQL, RAW_TABLES
 from starmart.plans.sqltext import FACT_WITH_FILE_SQL, batch_date_sql
