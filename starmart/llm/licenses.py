@@ -1,25 +1,25 @@
 """Find licence notices by their likeness to templates.
 
-Lines and whole texts are normalised to words and compared with the templates
-by the Dice coefficient over word pairs.  A passage can only reach the
-threshold if its number of word pairs is near the template's, and it
-must hold one of the template's telling words; most passages are ruled out
-before any pair is formed.  Notices wrapped over several lines and full licence
-texts are found as runs of lines in the texts that hold enough of their pairs.
+A text is normalised to words once and compared with the templates by the Dice
+coefficient over word pairs.  Passages are placed where a text holds one of a
+template's telling pairs: every passage alike enough has at least one, so most
+texts are ruled out without a comparison.  A passage has the template's
+length, wherever its lines break, and is only compared if enough of the text is
+left there for it to reach the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections import Counter
 from pathlib import Path
 
-import pyarrow as pa
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
-LONGEST = 4
+# More than the words of any text.
+TEMPLATE_STEP = 2**33
 
 # Public licence notices, as (SPDX identifier or family, text).  Version numbers vary in use and are kept as typical.
 TEMPLATES = [
@@ -50,7 +50,6 @@ TEMPLATES = [
 # Full licence texts: the file in ``license_texts`` and the identifier or family.
 FULL_TEXTS = {"MIT": "MIT", "BSD": "BSD", "Apache-2.0": "Apache-2.0", "GPL-2": "GPL", "GPL-3": "GPL", "LGPL-2.1": "LGPL",
               "LGPL-3": "LGPL", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
-WORDS = regex.compile(r"[\p{L}\p{N}]+")
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -59,131 +58,112 @@ def full_texts() -> list[tuple[str, str]]:
     return [(name, (folder / f"{file}.txt").read_text(encoding="utf-8")) for file, name in FULL_TEXTS.items()]
 
 
-def line_runs(text: str, templates: list[tuple[str, set, bool]], every: set, min_dice: float) -> list[tuple[int, str, float]]:
-    """The runs of lines of ``text`` most like a template, none overlapping: first line (from 1), licence and Dice coefficient.
-
-    A template is a licence, its word pairs, and whether single lines and the
-    whole text count too; for the others :func:`license_notices` compares those itself.
-    """
-    share = min_dice / (2 - min_dice)
-    words = WORDS.findall(text.lower())
-    common = every.intersection(zip(words, words[1:]))
-    likely = [t for t in templates if len(common) >= share * len(t[1]) and len(common & t[1]) >= share * len(t[1])]
-    if not likely:
-        return []
-    lines = [WORDS.findall(line) for line in text.lower().split("\n")]
-    ends = [0]
-    for line in lines:
-        ends.append(ends[-1] + len(line))
-    pairs = list(zip(words, words[1:]))
-    found = []
-    for name, wanted, alone in likely:
-        for first in range(len(lines)):
-            if not lines[first] or wanted.isdisjoint(pairs[ends[first]:ends[first + 1]]):
-                continue
-            seen, shared, done = set(), 0, ends[first]
-            for last in range(first, len(lines)):
-                new = set(pairs[done:ends[last + 1] - 1]) - seen
-                done = max(done, ends[last + 1] - 1)
-                seen |= new
-                shared += len(new & wanted)
-                if len(seen) * share > len(wanted):
-                    break
-                dice = 2 * shared / (len(seen) + len(wanted))
-                if dice >= min_dice and lines[last]:
-                    found.append((-dice, last - first, first, name, alone))
-    taken, kept = set(), []
-    for dice, more, first, name, alone in sorted(found):
-        own = range(first, first + more + 1)
-        if taken.isdisjoint(own):
-            taken.update(own)
-            if alone or 0 < more < len(lines) - 1:
-                kept.append((first + 1, name, -dice))
-    return kept
-
-
-def wrapped_notices(docs: DataFrame, templates: list[tuple[str, str]], full: list[tuple[str, str]], min_dice: float) -> DataFrame:
-    """The matches of :func:`line_runs` in every document, as :func:`license_notices` returns them."""
-    known = []
-    for alone, given in ((False, templates), (True, full)):
-        for name, notice in given:
-            words = WORDS.findall(notice.lower())
-            known.append((name, set(zip(words, words[1:])), alone))
-    known = [t for t in known if t[1]]
-    every = set().union(*(pairs for _, pairs, _ in known))
-    schema = docs.select("doc_id").schema.add("line", "integer").add("license", "string").add("dice", "double")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, found = [], []
-            for row, text in enumerate(batch["text"]):
-                for match in line_runs(text.as_py() or "", known, every, min_dice):
-                    at.append(row)
-                    found.append(match)
-            line, name, dice = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(at, pa.int64())), pa.array(line, pa.int32()),
-                                              pa.array(name, pa.string()), pa.array(dice, pa.float64())], schema.names)
-
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
-
-
 def normalised_words(text: Column) -> Column:
     """The lower-case words of ``text``: runs of letters and digits; accents and other scripts stay."""
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def word_pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words, joined by a blank."""
-    most = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), most), F.slice(words, F.lit(2), most),
-                                       lambda a, b: F.concat_ws(" ", a, b)))
+def word_pairs(words: Column, first: Column, end: Column) -> Column:
+    """The distinct pairs of neighbouring words between two places (two words at least), joined by a blank."""
+    return F.array_distinct(F.transform(F.sequence(first, end - 2), lambda at: F.concat_ws(" ", F.get(words, at), F.get(words, at + 1))))
 
 
-def telling_words(pairs: list[str], min_dice: float) -> set[str]:
-    """Words of which every passage with that Dice coefficient to ``pairs`` has at least one.
+def telling_pairs(words: list[str], min_dice: float) -> tuple[dict[str, int], int]:
+    """Telling word pairs of a template with their places, and how many every passage alike enough has at least.
 
-    Such a passage lacks at most a known number of the pairs, so of one pair
-    more than that it has one, and with it the pair's longer word.
+    Such a passage lacks at most a known number of the pairs, so it has all
+    others of any larger choice.  Pairs that occur once and long ones come first.
     """
-    lacking = int(len(pairs) - min_dice / (2 - min_dice) * len(pairs) + 1e-9)
-    return {max(pair.split(" "), key=len) for pair in sorted(pairs, key=len, reverse=True)[:lacking + 1]}
+    pairs = [" ".join(pair) for pair in zip(words, words[1:])]
+    often = Counter(pairs)
+    lacking = int(len(often) - min_dice / (2 - min_dice) * len(often) + 1e-9)
+    held = max(1, len(often) // 10)
+    chosen = sorted(often, key=lambda pair: (often[pair], -len(pair), pair))[:lacking + held]
+    return {pair: pairs.index(pair) for pair in chosen}, held
 
 
-def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """One row per passage that matches a template: ``doc_id``, ``line`` (from 1; 0 for the whole text), ``license``, ``dice``.
+def template_of(start: Column) -> Column:
+    """The template's number in a start, which holds template and first word."""
+    return F.floor(start / TEMPLATE_STEP).cast("int")
+
 
-    A notice over several lines counts at its first line; one of its lines may
-    match on its own as well.  Full licence texts are looked for unless
-    ``templates`` are given.
+def better_of_overlapping(kept: Column, match: Column) -> Column:
+    """``kept`` with ``match`` added, or of it and the last one kept the better if they overlap."""
+    last = F.get(kept, F.size(kept) - 1)
+    return (F.when((F.size(kept) == 0) | (match["first"] >= last["end"]), F.concat(kept, F.array(match)))
+            .when(match["rank"] > last["rank"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(match)))
+            .otherwise(kept))
 
-    Of several templates the most alike counts, of equally alike ones the last
-    by name.  Null, empty and one-word passages match nothing, and repeated
-    rows match as often as they occur.  Passages of more than ``LONGEST`` times
-    the characters of the longest template are no notices and are passed over.
+
+def license_notices(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
+    """One row per notice in a text: ``doc_id``, ``line`` where it begins (from 1), ``license`` and ``dice``.
+
+    Notices may share a line with other words or run over several lines, and
+    texts of any length are searched whole.  Full licence texts are looked for
+    unless ``templates`` are given.  Of overlapping matches the one with
+    most pairs in common counts, then the most alike, then the last by name.
+    Null, empty and one-word texts hold no notice; rows with the same ``doc_id``
+    and text count once.
     """
-    given = docs.sparkSession.createDataFrame(templates or TEMPLATES, "license string, notice string")
-    known = [(r["license"], r["pairs"]) for r in given.select("license", word_pairs(normalised_words(F.col("notice"))).alias("pairs"))
-             .collect() if r["pairs"]]
-    # Dice of at least d needs sizes within a factor of (2 - d) / d of each other.
-    ratio = (2 - min_dice) / min_dice
-    least, most = min(len(p) for _, p in known) / ratio, max(len(p) for _, p in known) * ratio
-    longest = LONGEST * max(len(notice) for _, notice in templates or TEMPLATES)
-    telling = F.array(*map(F.lit, sorted(set().union(*(telling_words(p, min_dice) for _, p in known)))))
-
-    lines = F.split("text", "\n")
-    passages = F.transform(F.when(F.size(lines) > 1, F.concat(F.array("text"), lines)).otherwise(F.array(F.lit(""), F.col("text"))),
-                           lambda line, at: F.struct(at.alias("line"), F.when(F.length(line) <= longest, normalised_words(line)).alias("words")))
-    near = F.filter(passages, lambda p: (F.size(p["words"]) > least) & F.arrays_overlap(p["words"], telling))
-    sized = (docs.select("doc_id", F.explode(near).alias("p")).select("doc_id", "p.line", word_pairs(F.col("p.words")).alias("pairs"))
-             .where(F.size("pairs").between(least, most)))
-
-    def likeness(pairs: list[str]) -> Column:
-        size = F.size("pairs")
-        within = size.between(len(pairs) / ratio, len(pairs) * ratio)
-        common = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        return F.when(within, 2 * common / (size + len(pairs))).otherwise(0.0)
-
-    best = F.array_max(F.array(*(F.struct(likeness(pairs).alias("dice"), F.lit(name).alias("license")) for name, pairs in known)))
-    single = (sized.select("doc_id", "line", F.explode(F.array(best)).alias("best")).where(F.col("best.dice") >= min_dice)
-              .select("doc_id", "line", "best.license", "best.dice"))
-    return single.unionAll(wrapped_notices(docs, templates or TEMPLATES, [] if templates else full_texts(), min_dice))
+    spark = docs.sparkSession
+    given = spark.createDataFrame(templates or TEMPLATES + full_texts(), "license string, notice string")
+    known = [r for r in given.select("license", normalised_words(F.col("notice")).alias("words")).collect() if len(r["words"]) > 1]
+    # Dice of at least d needs d / (2 - d) times as many pairs as the template has.
+    least = [min_dice / (2 - min_dice) * len(set(zip(t["words"], t["words"][1:]))) for t in known]
+    lengths = [len(t["words"]) for t in known]
+    # A start is one number, template and first word: Spark finds repeats among numbers quickly.
+    places: dict[str, list[int]] = {}
+    held = [telling_pairs(t["words"], min_dice)[1] for t in known]
+    for number in sorted(range(len(known)), key=lengths.__getitem__):
+        for pair, place in telling_pairs(known[number]["words"], min_dice)[0].items():
+            places.setdefault(pair, []).append(number * TEMPLATE_STEP + TEMPLATE_STEP // 2 - place)
+    # Words and pairs hold only letters, digits and blanks.
+    openers = ", ".join(sorted({f"'{pair.split(' ')[0]}'" for pair in places}))
+    telling = ", ".join(f"'{pair}'" for pair in places)
+    placed = F.from_json(F.lit(json.dumps(places)), "map<string, array<long>>")
+
+    hits = F.expr(f"""filter(transform(words, (word, at) ->
+        CASE WHEN word IN ({openers}) THEN struct(at, concat(word, ' ', get(words, at + 1)) AS pair) END), hit -> hit.pair IN ({telling}))""")
+    starts = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.transform(F.element_at(placed, hit["pair"]), lambda p: p + hit["at"]))))
+
+    # The templates of which the text has enough telling pairs.
+    owners = F.flatten(F.transform(F.array_distinct("hits.pair"), lambda pair: F.transform(F.element_at(placed, pair), template_of)))
+    likely = F.transform(F.array(owners), lambda found: F.filter(
+        F.sequence(F.lit(0), F.lit(len(known) - 1)), lambda t: F.size(F.filter(found, lambda other: other == t)) >= F.get(F.lit(held), t)))
+
+    def passage(start: Column) -> Column:
+        template = template_of(start)
+        first = (start % TEMPLATE_STEP - TEMPLATE_STEP // 2).cast("int")
+        return F.struct(template.alias("template"), F.greatest(first, F.lit(0)).alias("first"),
+                        F.least(first + F.get(F.lit(lengths), template), F.size("words")).alias("end"), F.get(F.lit(least), template).alias("least"))
+
+    # The line of every word.
+    lines = F.flatten(F.transform(F.split("text", "\n"), lambda line, at: F.array_repeat(at + 1, F.regexp_count(line, F.lit(r"[\p{L}\p{N}]+")))))
+    passages = F.flatten(F.transform(F.array(lines), lambda line: F.transform("starts", lambda s: F.struct(
+        s["template"].alias("template"), s["first"].alias("first"), s["end"].alias("end"), F.get(line, s["first"]).alias("line"),
+        word_pairs(F.col("words"), s["first"], s["end"]).alias("pairs")))))
+    compared = (docs.select("doc_id", "text", normalised_words(F.col("text")).alias("words"))
+                .select("*", hits.alias("hits"))
+                .select("*", F.flatten(F.transform(likely, lambda templates: F.filter(
+                    F.transform(F.filter(starts, lambda start: F.array_contains(templates, template_of(start))), passage),
+                    lambda s: s["end"] - s["first"] - 1 >= s["least"] - 1e-9))).alias("starts"))
+                .select("doc_id", F.xxhash64("text").alias("copy"), F.explode(F.when(F.size("starts") > 0, passages)).alias("p"))
+                .select("doc_id", "copy", "p.*"))
+
+    notices = spark.createDataFrame([(number, t["license"], t["words"]) for number, t in enumerate(known)],
+                                    "template int, license string, notice array<string>")
+    notices = notices.select("template", "license", word_pairs(F.col("notice"), F.lit(0), F.size("notice")).alias("wanted"))
+    shared = F.size(F.array_intersect("pairs", "wanted"))
+    matches = (compared.join(F.broadcast(notices), "template")
+               .select("doc_id", "copy", "line", "first", "end", "license", shared.alias("shared"),
+                       (2 * shared / (F.size("pairs") + F.size("wanted"))).alias("dice"))
+               .where(F.col("dice") >= min_dice).distinct())
+
+    # Only matches that touch each other, directly or through others, are weighed against each other.
+    before = Window.partitionBy("doc_id", "copy").orderBy("first", "end", "license", "shared")
+    apart = F.col("first") >= F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    match = F.struct("first", "end", F.struct("shared", "dice", "license").alias("rank"), "line")
+    return (matches.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(before))
+            .groupBy("doc_id", "copy", "run").agg(F.array_sort(F.collect_list(match)).alias("found"))
+            .select("doc_id", F.explode(F.aggregate("found", F.slice("found", 1, 0), better_of_overlapping)).alias("m"))
+            .select("doc_id", "m.line", "m.rank.license", "m.rank.dice"))

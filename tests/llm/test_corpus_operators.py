@@ -160,7 +160,7 @@ def test_license_notices(spark):
     texts = [(1, "text\nLicensed under the  APACHE license, version 2.0!\nmore"), (2, "released under the mit license"), (3, None),
              (4, "the license of the city was under the bridge"), (5, "")]
     found = licenses.license_notices(spark.createDataFrame(texts, "doc_id long, text string"))
-    assert {(r["doc_id"], r["line"], r["license"]) for r in found.collect()} == {(1, 0, "Apache-2.0"), (1, 2, "Apache-2.0"), (2, 1, "MIT")}
+    assert {(r["doc_id"], r["line"], r["license"]) for r in found.collect()} == {(1, 2, "Apache-2.0"), (2, 1, "MIT")}
 
 
 def test_languages_and_grades_of_held_out_texts(spark):
