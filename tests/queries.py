@@ -6,7 +6,7 @@ import importlib
 
 MODULES = ["starmart.plans.reports", "starmart.plans.enrich", "starmart.plans.analytics", "starmart.plans.audits",
            "starmart.plans.profiling", "starmart.plans.dimensions", "starmart.plans.code_lists",
-           "starmart.plans.lake", "starmart.plans.screening", "starmart.streaming.arrivals"]
+           "starmart.plans.lake", "starmart.plans.screening", "starmart.plans.deliveries", "starmart.streaming.arrivals"]
 
 # Jobs that write tables or replay a stream: checked once at sf0.01, not on every table folder.
 SLOW = {"stage_monthly_extracts", "conform_june_batch", "load_arrivals_fact", "load_arrivals_incremental",
