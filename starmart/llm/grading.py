@@ -23,6 +23,8 @@ SAMPLE_DOCS = 8_000
 MIN_TEXTS = 4
 # Chi-squared value from which a feature's texts count as graded unlike the others.
 MIN_CHI_SQUARED = 40.0
+# In a small sample, where no feature can reach that value: a value per text in the sample from which it counts as well.
+CHI_SQUARED_PER_TEXT = 0.25
 STEM_BYTES = 6
 STEPS = 150
 RATE = 0.05
@@ -79,7 +81,8 @@ def fit_thresholded(slots: np.ndarray, lengths: np.ndarray, grades: np.ndarray,
     by_grade = np.bincount(slots * n_grades + np.repeat(grades, lengths), minlength=FEATURES * n_grades).reshape(-1, n_grades)
     texts = by_grade.sum(axis=1)
     expected = np.maximum(texts[:, None] * np.bincount(grades, minlength=n_grades) / len(grades), 1e-9)
-    seen = (texts >= MIN_TEXTS) & (((by_grade - expected) ** 2 / expected).sum(axis=1) >= MIN_CHI_SQUARED)
+    needed = min(MIN_CHI_SQUARED, CHI_SQUARED_PER_TEXT * len(grades))
+    seen = (texts >= MIN_TEXTS) & (((by_grade - expected) ** 2 / expected).sum(axis=1) >= needed)
     text = np.repeat(np.arange(len(lengths)), lengths)[seen[slots]]
     used, column = np.unique(slots[seen[slots]], return_inverse=True)
     # Thresholds as a first one and positive gaps, which keeps them ordered.
@@ -111,12 +114,14 @@ def fit_thresholded(slots: np.ndarray, lengths: np.ndarray, grades: np.ndarray,
 def fit(graded: DataFrame, n_grades: int, sample_docs: int = SAMPLE_DOCS) -> GradeModel:
     """Learn from about ``sample_docs`` rows of ``graded`` (``text``, ``grade`` from 0), chosen by a hash of the text.
 
-    Rows without a grade are left out.  The bound keeps the sample's feature
-    numbers small enough for one machine.
+    Rows without a grade are left out, and a text repeated with the same grade
+    counts once.  The bound keeps the sample's feature numbers small enough for
+    one machine.
     """
     graded = graded.where(F.col("grade").between(0, n_grades - 1))
     share = min(1.0, sample_docs / max(1, graded.count()))
     sample = graded.where(F.pmod(F.xxhash64("text", F.lit("grade")), F.lit(2**31)) < share * 2**31)
+    sample = sample.select("text", "grade").distinct()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

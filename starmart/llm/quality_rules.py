@@ -33,10 +33,10 @@ RULES = {
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
 }
 
-# Versioned policies: the rules whose failure rejects a document.
+# The rules whose failure rejects a document.  A policy never changes, so its verdicts stay comparable: new rules need a new policy.
 POLICIES = {
     "basic": ("too_few_words", "repeated_passages"),
-    "standard": tuple(RULES),
+    "standard": ("too_few_words", "repeated_passages", "symbol_heavy", "repeated_lines", "odd_word_length"),
 }
 
 
