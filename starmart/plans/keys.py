@@ -11,8 +11,9 @@ ever compared with the table, and several are in each pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans import dimensions
@@ -24,6 +25,8 @@ from starmart.sources.tables import read_table
 # Column sets checked in one pass, and differences that a pass brings back.
 SETS_PER_PASS = 12
 DIFFERENCES_PER_PASS = 500
+# Rows that a pass compares whole before it turns to all rows.
+ROWS_PER_PASS = 1_000_000
 
 
 def covering_sets(differences: list[frozenset[str]], columns: list[str], size: int,
@@ -37,17 +40,27 @@ def covering_sets(differences: list[frozenset[str]], columns: list[str], size: i
             yield from covering_sets(differences, columns, size, chosen | {column})
 
 
-def differences_within(rows: DataFrame, sets: list[frozenset[str]]) -> dict[frozenset[str], set[frozenset[str]]]:
-    """For each of ``sets`` that does not identify ``rows``, in which columns some rows that agree in it differ.
+def with_hashes(rows: DataFrame) -> DataFrame:
+    """``rows`` as columns ``v0``, ``v1`` ..., each with a hash of its value: ``h0``, ``h1`` ..."""
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    return rows.select(*(c.alias(f"v{at}") for at, c in enumerate(columns)), *(F.xxhash64(F.lit(at), c).alias(f"h{at}") for at, c in enumerate(columns)))
+
+
+def shared_hash(chosen: frozenset[str], columns: list[str]) -> Column:
+    """A number that is the same for rows that agree in the ``chosen`` ones of ``columns``, and rarely for others."""
+    return reduce(Column.bitwiseXOR, (F.col(f"h{at}") for at, c in enumerate(columns) if c in chosen))
+
 
-    ``rows`` are all different.  The smallest differences are brought back
-    first; every set that fails has at least one.
+def differences_of(picked: DataFrame, sets: list[frozenset[str]], columns: list[str]) -> dict[frozenset[str], set[frozenset[str]]]:
+    """In which columns rows differ that agree in one of ``sets``.
+
+    ``picked`` holds rows (columns ``v0``, ``v1`` ...), each with the number of
+    the ``set`` it is compared in.  The smallest differences are brought back
+    first, at least one for every set that has any.
     """
-    columns = rows.columns
-    masked = F.array(*(F.struct(F.lit(i).alias("set"), *(F.when(F.lit(c in chosen), F.col(f"`{c}`")).alias(f"k{at}") for at, c in enumerate(columns)))
-                       for i, chosen in enumerate(sets)))
-    whole = F.struct(*(F.col(f"`{c}`").alias(f"v{at}") for at, c in enumerate(columns)))
-    groups = (rows.select(whole.alias("row"), F.explode(masked).alias("key")).groupBy("key")
+    masked = (F.when(F.col("set").isin([i for i, chosen in enumerate(sets) if c in chosen]), F.col(f"v{at}")).alias(f"k{at}") for at, c in enumerate(columns))
+    whole = F.struct(*(f"v{at}" for at in range(len(columns))))
+    groups = (picked.select(F.struct("set", *masked).alias("key"), whole.alias("row")).groupBy("key")
               .agg(F.min("row").alias("low"), F.max("row").alias("high"), F.count("*").alias("n")).where("n > 1"))
     differ = F.array_compact(F.array(*(F.when(~F.col(f"low.v{at}").eqNullSafe(F.col(f"high.v{at}")), F.lit(at)) for at in range(len(columns)))))
     kinds = materialize(groups.select(F.col("key.set").alias("set"), differ.alias("differ")).distinct(), "row_differences")
@@ -59,6 +72,37 @@ def differences_within(rows: DataFrame, sets: list[frozenset[str]]) -> dict[froz
     return found
 
 
+def first_differences(rows: DataFrame, sets: list[frozenset[str]], parts: int) -> dict[frozenset[str], set[frozenset[str]]]:
+    """:func:`differences_of` one of ``parts`` equal parts of the rows, and of the rows in one such part of each set's values.
+
+    The first has rows that agree in a set of few values, the second has those of a set of many.
+    """
+    columns = rows.columns
+    of_rows = F.pmod(shared_hash(frozenset(columns), columns), F.lit(parts)) == 0
+    in_part = F.array_compact(F.array(*(F.when(of_rows | (F.pmod(shared_hash(chosen, columns), F.lit(parts)) == 0), F.lit(i)) for i, chosen in enumerate(sets))))
+    return differences_of(with_hashes(rows).select(*(f"v{at}" for at in range(len(columns))), F.explode(in_part).alias("set")), sets, columns)
+
+
+def differences_within(rows: DataFrame, sets: list[frozenset[str]], parts: int = 1) -> dict[frozenset[str], set[frozenset[str]]]:
+    """For each of ``sets`` that does not identify ``rows``, in which columns some rows that agree in it differ.
+
+    ``rows`` are all different.  Most sets fail within one of ``parts`` parts
+    of the rows or of their values.  The others are compared in all rows, by hashes first:
+    only rows that share one are looked at whole.
+    """
+    found = first_differences(rows, sets, parts)
+    left = [chosen for chosen in sets if chosen not in found]
+    if parts == 1 or not left:
+        return found
+    columns, hashed = rows.columns, with_hashes(rows)
+    hashes = F.inline(F.array(*(F.struct(F.lit(i).alias("set"), shared_hash(chosen, columns).alias("hash")) for i, chosen in enumerate(left))))
+    shared = materialize(hashed.select(hashes).groupBy("set", "hash").count().where("count > 1").select("set", "hash"), "shared_values")
+    if shared.isEmpty():
+        return found
+    picked = hashed.select(*(f"v{at}" for at in range(len(columns))), hashes).join(shared, ["set", "hash"])
+    return found | differences_of(picked, left, columns)
+
+
 def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
     """All identifying column sets of the smallest size, the table's different rows, and its rows beyond those.
 
@@ -67,12 +111,13 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
     rows = materialize(table.distinct(), "different_rows")
     different, every = rows.count(), table.count()
     columns = sorted(rows.columns)
+    parts = -(-different * SETS_PER_PASS // ROWS_PER_PASS) or 1
     # Rows that differ in one column only name columns that every key needs.
     differences: set[frozenset[str]] = set()
     if len(columns) > 1:
         for start in range(0, len(columns), SETS_PER_PASS):
             rest = [frozenset(columns) - {c} for c in columns[start:start + SETS_PER_PASS]]
-            differences |= set().union(*differences_within(rows, rest).values())
+            differences |= set().union(*first_differences(rows, rest, parts).values())
     keys: set[frozenset[str]] = set()
     size = 1
     while True:
@@ -86,7 +131,7 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
                 break
         if open_sets:
             checked = sorted(open_sets, key=sorted)
-            failed = differences_within(rows, checked)
+            failed = differences_within(rows, checked, parts)
             keys |= open_sets - failed.keys()
             differences |= set().union(*failed.values())
         elif keys:

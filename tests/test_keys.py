@@ -26,3 +26,15 @@ def test_same_as_trying_every_set(spark, seed):
 
 def test_empty_table(spark):
     assert keys.smallest_keys(spark.createDataFrame([], "b int, a string")) == ([["a"], ["b"]], 0, 0)
+
+
+def test_large_tables_are_compared_whole_in_part_only(spark, monkeypatch):
+    # Many parts: the one pair of rows that agree in "a" is found although hardly any part holds it.
+    monkeypatch.setattr(keys, "ROWS_PER_PASS", 2000)
+    compared = []
+    whole = keys.differences_of
+    monkeypatch.setattr(keys, "differences_of", lambda picked, *rest: compared.append(picked.count()) or whole(picked, *rest))
+    rows = [(i, i % 7, i // 7) for i in range(2000)] + [(5, 3, 900)]
+    table = spark.createDataFrame(rows, "a int, b int, c int")
+    assert keys.smallest_keys(table) == ([["a", "b"], ["a", "c"], ["b", "c"]], 2001, 0)
+    assert max(compared) < 2001
