@@ -19,7 +19,7 @@ from starmart import schemas
 from starmart.functions.dates import batch_date_from_file
 from starmart.plans.sqltext import FACT_WITH_FILE_SQL, batch_date_sql
 from starmart.session import fresh_work_path
-from starmart.sources.sinks import write_parquet
+from starmart.sources.sinks import materialize, write_parquet
 from starmart.streaming.arrivals import delivered_tables, landed_batches
 
 KEY = ["cicid", "admnum"]
@@ -42,9 +42,9 @@ def pass_on(rows: DataFrame, remembered: DataFrame, memory: int) -> tuple[DataFr
     ``rows`` are different rows with their batch's ``number``.  A row is left
     out if one of the ``memory`` batches before its own held its ids.
     """
-    ids = rows.select(*KEY, "number").unionByName(remembered).distinct()
+    ids = materialize(rows.select(*KEY, "number").unionByName(remembered).distinct(), "delivered_ids")
     before = F.lag("number").over(Window.partitionBy(*KEY).orderBy("number"))
-    returned = ids.withColumn("before", before).where(F.col("number") - F.col("before") <= memory)
+    returned = materialize(ids.withColumn("before", before).where(F.col("number") - F.col("before") <= memory).drop("before"), "returned_ids")
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*KEY, "number")]
     return rows.alias("r").join(returned.alias("o"), same, "left_anti"), ids
 
@@ -68,7 +68,8 @@ def stream_new(stream: DataFrame, work: str, memory: int) -> StreamingQuery:
         numbers = number_batches(known, months)
         added = [(month, number) for month, number in numbers.items() if month not in dict(known)]
         of_month = spark.createDataFrame(list(numbers.items()), "own_month date, number int")
-        numbered = rows.join(F.broadcast(of_month), F.col("batch_month").eqNullSafe(F.col("own_month"))).drop("own_month")
+        # The different rows are found once and stored: ids, memory and the rows passed on all come from them.
+        numbered = materialize(rows.join(F.broadcast(of_month), F.col("batch_month").eqNullSafe(F.col("own_month"))).drop("own_month"), "different_rows")
         new, ids = pass_on(numbered, remembered, memory)
         write_parquet(new.drop("number"), posixpath.join(passed_path, f"part={part}"))
         write_parquet(ids.where(F.col("number") > len(numbers) - memory), posixpath.join(work, f"memory-{part % 2}"))

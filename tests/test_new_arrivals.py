@@ -56,3 +56,10 @@ def test_one_run_or_many(spark):
 
 def test_stops_inside_micro_batches(spark, monkeypatch):
     assert run(spark, [list(BATCHES)[:2], list(BATCHES)[2:]], "/memory-", monkeypatch) == sorted(PASSED, key=repr)
+
+
+def test_ids_are_found_once(spark):
+    rows = spark.createDataFrame([(1.0, 1.0, 1), (1.0, 1.0, 2), (2.0, 1.0, 2)], new_arrivals.MEMORY_SCHEMA)
+    new, ids = new_arrivals.pass_on(rows, rows.limit(0), 2)
+    assert (new.count(), ids.count()) == (2, 3)
+    assert "Aggregate" not in ids._jdf.queryExecution().toString()
