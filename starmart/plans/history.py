@@ -21,7 +21,7 @@ from starmart import schemas
 from starmart.plans.sqltext import FACT_WITH_FILE_SQL, batch_date_sql
 from starmart.session import fresh_work_path
 from starmart.sources.monthly import batch_months, read_month, write_monthly
-from starmart.sources.sinks import write_partitions
+from starmart.sources.sinks import materialize, write_partitions
 from starmart.sources.tables import fact as read_fact
 
 HISTORY_SCHEMA = StructType([*schemas.FACT_SCHEMA.fields, StructField("valid_to", DateType(), True),
@@ -56,19 +56,23 @@ def merge_into_history(spark: SparkSession, path: str, batch: DataFrame, month:
             raise
         history = spark.createDataFrame([], HISTORY_SCHEMA)
 
-    clients = delivered.select("cicid").distinct()
+    clients = delivered.select("cicid")
     open_then = (F.col("valid_from") < begins) & (F.col("valid_to").isNull() | (F.col("valid_to") > begins))
-    ended = history.where(open_then).join(clients, "cicid", "left_semi").select("valid_from").distinct().collect()
+    # Few clients come back: their ids are stored once, so that no join below has to move whole records.
+    again = materialize(history.where(open_then).select("cicid", "valid_from").join(clients, "cicid", "left_semi").distinct(), "returned_clients")
+    next_month = materialize(history.where(F.col("valid_from") > begins).select("cicid", "valid_from").join(clients, "cicid", "left_semi")
+                             .groupBy("cicid").agg(F.min("valid_from").alias("valid_to")), "later_versions")
+    ended = [row[0] for row in again.select("valid_from").distinct().collect()]
 
-    next_month = history.where(F.col("valid_from") > begins).groupBy("cicid").agg(F.min("valid_from").alias("valid_to"))
     own = history.where(F.col("valid_from") == begins).select(*schemas.FACT_COLUMNS)
     versions = own.unionByName(delivered).distinct().join(next_month, "cicid", "left").withColumn("valid_from", begins)
+    write_partitions(versions, path, ["valid_from"])
     if ended:
-        earlier = history.where(F.col("valid_from").isin([row[0] for row in ended]))
-        replaced = earlier.join(clients.withColumn("again", F.lit(True)), "cicid", "left")
+        # Until these are written too, the versions they end stay open, and merging the batch again finds them.
+        earlier = history.where(F.col("valid_from").isin(ended))
+        replaced = earlier.join(again.select("cicid", F.lit(True).alias("again")).distinct(), "cicid", "left")
         valid_to = F.when(F.col("again") & open_then, begins).otherwise(F.col("valid_to"))
-        versions = versions.unionByName(replaced.withColumn("valid_to", valid_to).drop("again"))
-    write_partitions(versions.hint("rebalance", "valid_from"), path, ["valid_from"])
+        write_partitions(replaced.withColumn("valid_to", valid_to).drop("again"), path, ["valid_from"])
 
 
 def arrival_record_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from starmart import schemas
+from starmart.plans import history as history_jobs
 from starmart.plans.history import ARRIVAL_RECORD_HISTORY_SQL, arrival_record_history, merge_into_history, read_history, records_as_of
 from starmart.session import fresh_work_path
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -58,3 +59,12 @@ def test_order_and_repeats_change_nothing(spark, order):
 def test_matches_sql(spark):
     folder = data_dir("sf0.001")
     assert_same_rows(rows_of_spark(arrival_record_history(spark, folder)), rows_of_duck(duck_over(folder), ARRIVAL_RECORD_HISTORY_SQL))
+
+
+def test_a_merge_moves_only_ids_to_end_versions(spark, monkeypatch):
+    plans, write = [], history_jobs.write_partitions
+    monkeypatch.setattr(history_jobs, "write_partitions", lambda df, *rest: plans.append(df._jdf.queryExecution().toString()) or write(df, *rest))
+    path = fresh_work_path(spark, "history_test")
+    for month in MONTHS[:2]:
+        merge_into_history(spark, path, spark.createDataFrame(DELIVERIES[month], schemas.FACT_SCHEMA), month)
+    assert "RebalancePartitions" not in plans[-1] and "SortMergeJoin" not in plans[-1]
