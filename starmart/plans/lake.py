@@ -309,7 +309,7 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     mostly the month before, and leaves the others as they are.  If it stops
     half-way, merging the batch again completes it.
     """
-    new = latest_per_id(with_batch_keys(batch))
+    new = materialize(latest_per_id(with_batch_keys(batch)), "latest_of_batch")
     keys = new.select(*BATCH_KEYS)
     merged = new
     try:
@@ -319,14 +319,17 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
             raise
         current = None
     if current is not None:
-        keys = keys.unionByName(current.join(new.select("cicid"), "cicid", "left_semi").select(*BATCH_KEYS))
+        returned = materialize(current.select("cicid", *BATCH_KEYS).join(new.select("cicid"), "cicid", "left_semi"), "returned_ids")
+        keys = keys.unionByName(returned.select(*BATCH_KEYS))
     touched = keys.distinct().collect()
     if not touched:
         return
     if current is not None:
         held = reduce(lambda a, b: a | b, [F.col("batch_year").eqNullSafe(F.lit(year)) & F.col("batch_month").eqNullSafe(F.lit(month))
                                            for year, month in touched])
-        merged = latest_per_id(current.filter(held).unionByName(new))
+        # Only ids on both sides need comparing; all other rows stay as they are.
+        rows, ids = current.filter(held).unionByName(new), returned.select("cicid")
+        merged = rows.join(ids, "cicid", "left_anti").unionByName(latest_per_id(rows.join(ids, "cicid", "left_semi")))
     # A row without an id stands in every rewritten partition: one that loses all its ids is then replaced too.
     marks = spark.createDataFrame(touched, "batch_year int, batch_month int")
     write_partitions(merged.unionByName(marks, allowMissingColumns=True).hint("rebalance", *BATCH_KEYS), table_path, BATCH_KEYS)

@@ -195,3 +195,14 @@ def test_analyst_sql_over_published_lake_matches_jobs(spark):
             assert sql_rows == job_rows, name
         else:
             assert Counter(sql_rows) == Counter(job_rows), name
+
+
+def test_merge_compares_only_ids_on_both_sides(spark, monkeypatch):
+    compared, latest = [], lake.latest_per_id
+    monkeypatch.setattr(lake, "latest_per_id", lambda rows: compared.append(rows.count()) or latest(rows))
+    table = posixpath.join(scratch(), "current")
+    for month, ids in (("jan", range(1, 6)), ("feb", range(5, 9))):
+        batch = spark.createDataFrame([(float(i), f"i94_{month}16_sub.sas7bdat") for i in ids], "cicid double, source_file string")
+        lake.merge_batch(spark, table, batch)
+    assert compared == [5, 4, 2]
+    assert sorted((r.cicid, r.batch_month) for r in lake.read_current(spark, table).collect()) == [(float(i), 1 if i < 5 else 2) for i in range(1, 9)]
