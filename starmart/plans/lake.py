@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -185,10 +185,14 @@ def batch_contents(records: DataFrame) -> DataFrame:
     The checksum adds one hash per row, so repeated rows count; which columns
     are NULL is part of the hash.
     """
+    return records.groupBy("extract_name").agg(*content_sums())
+
+
+def content_sums() -> list[Column]:
+    """The aggregates of :func:`batch_contents`: ``rows`` and ``content``."""
     columns = [*schemas.FACT_COLUMNS, schemas.SOURCE_FILE]
     row_hash = F.xxhash64(F.array(*[F.col(c).isNull() for c in columns]), *columns)
-    return records.groupBy("extract_name").agg(F.count(F.lit(1)).alias("rows"),
-                                               F.sum(row_hash.cast("decimal(28,0)")).alias("content"))
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("content")]
 
 
 def committed_batches(spark: SparkSession, ledger_path: str) -> dict[str, object]:
@@ -213,11 +217,14 @@ def load_batch(spark: SparkSession, batch: DataFrame, extract_name: str, fact_pa
     The partition write replaces only that batch's partition, so a stop before
     the ledger entry simply reloads the same rows on restart.  The extract name
     is part of the partition, so several files of one month keep their rows.
+    The checksum is taken while the rows are written, so they are read once.
     """
-    write_batch(with_batch_keys(batch), extract_name, fact_path)
-    entries = batch_contents(batch.withColumn("extract_name", F.lit(extract_name).cast("string"))).collect()
-    write_partitions(spark.createDataFrame(entries, LEDGER_SCHEMA), ledger_path, ["extract_name"])
-    return sum(e["rows"] for e in entries)
+    written = Observation()
+    write_batch(with_batch_keys(batch.observe(written, *content_sums())), extract_name, fact_path)
+    rows, content = written.get["rows"], written.get["content"]
+    if rows:
+        write_partitions(spark.createDataFrame([(extract_name, rows, content)], LEDGER_SCHEMA), ledger_path, ["extract_name"])
+    return rows
 
 
 def load_changed(spark: SparkSession, stage_root: str, fact_path: str, ledger_path: str) -> list[str]:

@@ -206,3 +206,16 @@ def test_merge_compares_only_ids_on_both_sides(spark, monkeypatch):
         lake.merge_batch(spark, table, batch)
     assert compared == [5, 4, 2]
     assert sorted((r.cicid, r.batch_month) for r in lake.read_current(spark, table).collect()) == [(float(i), 1 if i < 5 else 2) for i in range(1, 9)]
+
+
+def test_checksum_is_taken_while_a_batch_is_written(spark, monkeypatch):
+    base = scratch()
+    stage, fact_path, ledger = (posixpath.join(base, p) for p in ("stage", "fact", "ledger"))
+    lake.stage_extracts(arrival_batches(spark, SMALL), stage)
+    staged = lake.staged_batches(spark, stage)
+    name = lake.staged_extract_names(staged)[0]
+    batch = staged.filter(F.col("extract_name") == name)
+    wanted = lake.batch_contents(batch).first()
+    monkeypatch.setattr(lake, "batch_contents", None)
+    assert lake.load_batch(spark, batch, name, fact_path, ledger) == wanted["rows"]
+    assert lake.committed_batches(spark, ledger) == {name: wanted["content"]}
