@@ -22,7 +22,8 @@ from starmart.functions.dates import batch_month_from_file, batch_year_from_file
 from starmart.plans.lake import FACT_BY_BATCH_SCHEMA, LOAD_ARRIVALS_INCREMENTAL_SQL
 from starmart.plans.reports import ARRIVALS_BY_MONTH_SQL
 from starmart.plans.sqltext import FACT_SQL, sas_date_sql
-from starmart.session import fresh_work_path
+from starmart.session import fresh_work_path, settings
+from starmart.sources.sinks import OPEN_PARTITIONS
 from starmart.sources.tables import ARRIVAL_TABLES
 
 # Columns a landed batch file is read with: the fact columns and the delivered file name.
@@ -132,7 +133,9 @@ def stream_arrivals_batches(spark: SparkSession, root: str, work: str | None = N
     """
     work = work or fresh_work_path(spark, "stream_ingest")
     fact = posixpath.join(work, "fact")
-    _run(ingest(spark, delivered_tables(root), fact, posixpath.join(work, "checkpoint")))
+    # The file sink looks at these settings for every micro-batch, so they hold until the stream has ended.
+    with settings(spark, OPEN_PARTITIONS):
+        _run(ingest(spark, delivered_tables(root), fact, posixpath.join(work, "checkpoint")))
     return read_ingested(spark, fact)
 
 

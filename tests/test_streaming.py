@@ -37,6 +37,21 @@ def test_a_second_run_reads_nothing_again(spark):
         assert streams.stream_arrivals_batches(spark, SMALL, work).count() == fact(spark, SMALL).count()
 
 
+def test_ingest_writes_partitions_without_sorting_whole_rows(spark, monkeypatch):
+    """Sorting a large input split by month would take many times the memory of writing it."""
+    open_files, run = [], streams._run
+
+    def watched(query):
+        run(query)
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+
+    monkeypatch.setattr(streams, "_run", watched)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    streams.stream_arrivals_batches(spark, SMALL)
+    assert open_files[0] >= 12
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_running_monthly_counts_equal_batch_report(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = streams.streaming_arrivals_by_month(spark, SMALL, work)
