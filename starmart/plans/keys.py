@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans import dimensions
 from starmart.plans.lake import RAW_TABLES
-from starmart.sources.sinks import materialize
+from starmart.session import settings
+from starmart.sources.sinks import SMALL_SPLITS, materialize
 from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
@@ -108,7 +109,8 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
 
     NULL equals NULL and NaN equals NaN.  In a table of one row or none every column identifies it.
     """
-    rows = materialize(table.distinct(), "different_rows")
+    with settings(table.sparkSession, SMALL_SPLITS):
+        rows = materialize(table.distinct(), "different_rows")
     different, every = rows.count(), table.count()
     columns = sorted(rows.columns)
     parts = -(-different * SETS_PER_PASS // ROWS_PER_PASS) or 1

@@ -27,9 +27,9 @@ from starmart.operators.transforms import conform_schema, drop_columns
 from starmart.plans import dimensions
 from starmart.plans.audits import audit_load_counts_of
 from starmart.plans.sqltext import FACT_SQL, FACT_WITH_FILE_SQL, batch_month_sql, carrier_dim_sql
-from starmart.session import fresh_work_path
+from starmart.session import fresh_work_path, settings
 from starmart.sources import files
-from starmart.sources.sinks import materialize, publish_table, write_parquet, write_partitions
+from starmart.sources.sinks import SMALL_SPLITS, materialize, publish_table, write_parquet, write_partitions
 from starmart.sources.tables import arrival_batches, read_table
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,8 @@ LOAD_ARRIVALS_FACT_SQL = FACT_SQL
 def dedupe_arrivals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish a copy of the fact with whole-row duplicates removed (NULL equals NULL, NaN equals NaN)."""
     path = _out(spark, out, "arrivals_distinct")
-    write_parquet(build_arrivals(arrival_batches(spark, root)).dropDuplicates(), path)
+    with settings(spark, SMALL_SPLITS):
+        write_parquet(build_arrivals(arrival_batches(spark, root)).dropDuplicates(), path)
     return spark.read.parquet(path)
 
 

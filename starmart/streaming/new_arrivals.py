@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart import schemas
 from starmart.functions.dates import batch_date_from_file
 from starmart.plans.sqltext import FACT_WITH_FILE_SQL, batch_date_sql
-from starmart.session import fresh_work_path
-from starmart.sources.sinks import materialize, write_parquet
+from starmart.session import fresh_work_path, settings
+from starmart.sources.sinks import SMALL_SPLITS, materialize, write_parquet
 from starmart.streaming.arrivals import delivered_tables, landed_batches
 
 KEY = ["cicid", "admnum"]
@@ -89,7 +89,8 @@ def read_new_arrivals(spark: SparkSession, work: str, before_part: int | None =
 def stream_new_arrivals(spark: SparkSession, root: str, memory: int = 2, work: str | None = None) -> DataFrame:
     """Each arrival record once, leaving out clients' records that one of the last ``memory`` batches delivered too."""
     work = work or fresh_work_path(spark, "new_arrivals")
-    stream_new(landed_batches(spark, delivered_tables(root)), work, memory).awaitTermination()
+    with settings(spark, SMALL_SPLITS):
+        stream_new(landed_batches(spark, delivered_tables(root)), work, memory).awaitTermination()
     return read_new_arrivals(spark, work)
 
 

@@ -219,3 +219,18 @@ def test_checksum_is_taken_while_a_batch_is_written(spark, monkeypatch):
     monkeypatch.setattr(lake, "batch_contents", None)
     assert lake.load_batch(spark, batch, name, fact_path, ledger) == wanted["rows"]
     assert lake.committed_batches(spark, ledger) == {name: wanted["content"]}
+
+
+def test_duplicate_removal_reads_little_at_once(spark, monkeypatch):
+    """Whole rows take far more memory than disk, so a task must not compare all rows of a large input split."""
+    read_at_once, write = [], lake.write_parquet
+
+    def watched(df, path):
+        read_at_once.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        write(df, path)
+
+    monkeypatch.setattr(lake, "write_parquet", watched)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    lake.dedupe_arrivals(spark, data_dir("sf0.001"))
+    assert read_at_once == ["16m"]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
