@@ -112,14 +112,17 @@ def stage_extracts(batches: Iterable[DataFrame], stage_root: str) -> None:
     Each delivered table is written with its own columns, partitioned by extract
     name: re-staging replaces exactly the extracts present.  An extract spread
     over several tables is staged whole.  Files without a usable name share one
-    extract without a name.
+    extract without a name.  Rows go to their folders straight from the tasks
+    that read them, without a shuffle.
     """
+    batches = list(batches)
     staged: set[str | None] = set()
     for batch in batches:
         named = drop_columns(batch, schemas.SPARSE_COLUMNS).withColumn("extract_name", extract_name_from_file(schemas.SOURCE_FILE))
-        names = {row[0] for row in named.select("extract_name").distinct().collect()}
+        # Only several tables can share an extract; a single one, which may be costly to work out, is not read for its names.
+        names = {row[0] for row in named.select("extract_name").distinct().collect()} if len(batches) > 1 else set()
         more = in_extracts(names & staged)
-        write_partitions(named.where(~more).hint("rebalance", "extract_name"), stage_root, ["extract_name"])
+        write_partitions(named.where(~more), stage_root, ["extract_name"])
         if names & staged:
             named.where(more).write.mode("append").partitionBy("extract_name").parquet(stage_root)
         staged |= names

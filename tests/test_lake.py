@@ -234,3 +234,18 @@ def test_duplicate_removal_reads_little_at_once(spark, monkeypatch):
     lake.dedupe_arrivals(spark, data_dir("sf0.001"))
     assert read_at_once == ["16m"]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_staging_reads_a_single_table_once_without_a_shuffle(spark, monkeypatch):
+    """Each row goes to its extract's folder from the task that read it."""
+    plans, write = [], lake.write_partitions
+
+    def watched(df, path, partition_by):
+        plans.append(plan_text(df))
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(lake, "write_partitions", watched)
+    records, stage = fact(spark, SMALL, with_source_file=True), scratch()
+    lake.stage_extracts([records], stage)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert Counter(r[1:] for r in rows_of_spark(lake.read_staged_extracts(spark, stage))) == Counter(rows_of_spark(fact(spark, SMALL)))
