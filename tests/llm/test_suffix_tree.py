@@ -1,7 +1,9 @@
-"""The suffix tree grows with the corpus."""
+"""The suffix tree grows with the corpus, and its working files do not pile up.  All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from starmart.llm import suffix_tree
@@ -19,3 +21,28 @@ def test_contexts_count_by_their_own_evidence(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", 0)
     joined = {r["doc_id"]: r["score"] for r in suffix_tree.score_documents(texts, training).collect()}
     assert joined == pytest.approx(scores)
+
+
+def shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_fitting_leaves_no_shuffled_rows_on_disk(spark):
+    texts = spark.createDataFrame([(i, "green ideas sleep furiously") for i in range(50)], "doc_id long, text string")
+    before = shuffle_files(spark)
+    found = suffix_tree.score_documents(texts, texts)
+    until = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert found.count() == 50
+
+
+def test_every_word_has_its_own_number():
+    texts = ["", "Aa aA\tb\x0bb", "a\0 a \0a", "é É ünï\u00a0x", *("x" * n + " " + "x" * (n - 1) + "y" for n in (7, 8, 9, 16, 17, 63, 64, 65, 72, 500))]
+    keys, lengths = suffix_tree.token_keys([text.encode() for text in texts])
+    words = [suffix_tree.tokens(text) for text in texts]
+    assert lengths.tolist() == [len(own) for own in words]
+    pairs = set(zip([word for own in words for word in own], keys.tolist()))
+    assert len(pairs) == len({word for word, _ in pairs}) == len({key for _, key in pairs})
