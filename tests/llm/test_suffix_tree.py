@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import suffix_tree
 
@@ -39,6 +40,26 @@ def test_fitting_leaves_no_shuffled_rows_on_disk(spark):
     assert found.count() == 50
 
 
+def test_parts_are_scored_alike_and_leave_nothing_behind(spark, monkeypatch):
+    """The runs to be looked up are joined and removed part by part, not left to whoever reads the scores."""
+    texts = spark.createDataFrame([(i, f"green ideas sleep furiously w{i % 7} w{i % 5}") for i in range(60)] + [(7, None), (None, "green ideas")],
+                                  "doc_id long, text string")
+    whole = sorted(map(str, suffix_tree.score_documents(texts, texts).select("doc_id", "n_tokens", "n_known", F.round("base_score", 6),
+                                                                             F.round("score", 6)).collect()))
+    monkeypatch.setattr(suffix_tree, "FREQUENT_RUNS", 0)
+    monkeypatch.setattr(suffix_tree, "SCORED_AT_ONCE", 0)
+    tables, steps = spark.catalog.listTables(), []
+    score_part = suffix_tree.whole_scores
+    monkeypatch.setattr(suffix_tree, "whole_scores", lambda rows, *rest: steps.append(rows.count()) or score_part(rows, *rest))
+    found = suffix_tree.score_documents(texts, texts)
+    assert sum(steps) == 62 and max(steps) < 40
+    assert spark.catalog.listTables() == tables
+    before = shuffle_files(spark)
+    rows = found.select("doc_id", "n_tokens", "n_known", F.round("base_score", 6), F.round("score", 6)).collect()
+    assert shuffle_files(spark) <= before
+    assert sorted(map(str, rows)) == whole
+
+
 def test_every_word_has_its_own_number():
     texts = ["", "Aa aA\tb\x0bb", "a\0 a \0a", "é É ünï\u00a0x", *("x" * n + " " + "x" * (n - 1) + "y" for n in (7, 8, 9, 16, 17, 63, 64, 65, 72, 500))]
     keys, lengths = suffix_tree.token_keys([text.encode() for text in texts])
