find_table_keys: try column sets on a stored part of the rows first

Symptom: finding the keys of a table read all its rows again in every pass, also to rule out sets that a few rows already rule out.
Evidence: over 0.3 million arrivals and the lists (0.01 GB) the job read 2,955,472 rows and shuffled 711 MB; the passes that compared whole rows in all columns but one took most of the time and seldom found anything.
Fix: a part of bounded size is stored once and column sets are tried there; only sets that hold in it are compared with all rows. Rows that differ in one column only are looked for once keys need three columns or more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2518 -> 1619 s, shuffle 5.25 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 6.22 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11461 -> 5292 s, shuffle 26.29 -> 25.52 GB, spill 0.00 -> 0.00 GB, read 47.52 -> 37.70 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2425 -> 1313 s, shuffle 5.25 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 6.22 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -5,7 +5,9 @@ So for every two rows it must hold one of the columns in which they differ.
 The search keeps such differences and only checks sets that hold a column of
 each.  A check either confirms a set or finds rows that agree in it, whose
 differences rule out many other sets at once; few of the possible sets are
-ever compared with the table, and several are in each pass.
+ever checked, and several are in each pass.  Most sets already fail in a small
+part of the rows, which is stored once; only those that hold there are compared
+with the whole table.
 """
 
 from __future__ import annotations
@@ -73,22 +75,23 @@ def differences_of(picked: DataFrame, sets: list[frozenset[str]], columns: list[
     return found
 
 
-def first_differences(rows: DataFrame, sets: list[frozenset[str]], parts: int) -> dict[frozenset[str], set[frozenset[str]]]:
-    """:func:`differences_of` one of ``parts`` equal parts of the rows, and of the rows in one such part of each set's values.
+def part_of(rows: DataFrame, parts: int) -> DataFrame:
+    """One of ``parts`` about equal parts of ``rows``, which are all different."""
+    return rows.where(F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.lit(parts)) == 0)
 
-    The first has rows that agree in a set of few values, the second has those of a set of many.
-    """
+
+def first_differences(rows: DataFrame, sets: list[frozenset[str]], parts: int) -> dict[frozenset[str], set[frozenset[str]]]:
+    """:func:`differences_of` the rows in one of ``parts`` equal parts of each set's values."""
     columns = rows.columns
-    of_rows = F.pmod(shared_hash(frozenset(columns), columns), F.lit(parts)) == 0
-    in_part = F.array_compact(F.array(*(F.when(of_rows | (F.pmod(shared_hash(chosen, columns), F.lit(parts)) == 0), F.lit(i)) for i, chosen in enumerate(sets))))
+    in_part = F.array_compact(F.array(*(F.when(F.pmod(shared_hash(chosen, columns), F.lit(parts)) == 0, F.lit(i)) for i, chosen in enumerate(sets))))
     return differences_of(with_hashes(rows).select(*(f"v{at}" for at in range(len(columns))), F.explode(in_part).alias("set")), sets, columns)
 
 
 def differences_within(rows: DataFrame, sets: list[frozenset[str]], parts: int = 1) -> dict[frozenset[str], set[frozenset[str]]]:
     """For each of ``sets`` that does not identify ``rows``, in which columns some rows that agree in it differ.
 
-    ``rows`` are all different.  Most sets fail within one of ``parts`` parts
-    of the rows or of their values.  The others are compared in all rows, by hashes first:
+    ``rows`` are all different.  Many sets fail within one of ``parts`` parts
+    of their values.  The others are compared in all rows, by hashes first:
     only rows that share one are looked at whole.
     """
     found = first_differences(rows, sets, parts)
@@ -114,13 +117,11 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
     different, every = rows.count(), table.count()
     columns = sorted(rows.columns)
     parts = -(-different * SETS_PER_PASS // ROWS_PER_PASS) or 1
-    # Rows that differ in one column only name columns that every key needs.
+    some = rows if parts == 1 else materialize(part_of(rows, parts), "some_rows")
     differences: set[frozenset[str]] = set()
-    if len(columns) > 1:
-        for start in range(0, len(columns), SETS_PER_PASS):
-            rest = [frozenset(columns) - {c} for c in columns[start:start + SETS_PER_PASS]]
-            differences |= set().union(*first_differences(rows, rest, parts).values())
     keys: set[frozenset[str]] = set()
+    # Sets that identify the rows of ``some``.
+    likely: set[frozenset[str]] = set()
     size = 1
     while True:
         ordered = sorted(differences, key=lambda d: (len(d), sorted(d)))
@@ -131,15 +132,25 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
                 open_sets.add(candidate)
             if len(open_sets) == SETS_PER_PASS:
                 break
-        if open_sets:
-            checked = sorted(open_sets, key=sorted)
-            failed = differences_within(rows, checked, parts)
+        if new := open_sets - likely:
+            failed = differences_within(some, sorted(new, key=sorted))
+            likely |= new - failed.keys()
+            differences |= set().union(*failed.values())
+            if parts == 1:
+                keys |= new - failed.keys()
+        elif open_sets:
+            failed = differences_within(rows, sorted(open_sets, key=sorted), parts)
             keys |= open_sets - failed.keys()
             differences |= set().union(*failed.values())
         elif keys:
             return sorted(sorted(key) for key in keys), different, every - different
         else:
             size += 1
+            if size == 3:
+                # Larger sets are many.  Rows that differ in one column only name columns that every key needs.
+                for start in range(0, len(columns), SETS_PER_PASS):
+                    rest = [frozenset(columns) - {c} for c in columns[start:start + SETS_PER_PASS]]
+                    differences |= set().union(*first_differences(rows, rest, parts).values())
 
 
 def table_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

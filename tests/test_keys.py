@@ -38,3 +38,19 @@ def test_large_tables_are_compared_whole_in_part_only(spark, monkeypatch):
     table = spark.createDataFrame(rows, "a int, b int, c int")
     assert keys.smallest_keys(table) == ([["a", "b"], ["a", "c"], ["b", "c"]], 2001, 0)
     assert max(compared) < 2001
+
+
+def test_sets_that_fail_in_part_of_a_large_table_are_not_compared_with_all_of_it(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_PASS", 6000)
+    compared = []
+    first = keys.first_differences
+    monkeypatch.setattr(keys, "first_differences", lambda rows, *rest: compared.append(rows.count()) or first(rows, *rest))
+    table = spark.createDataFrame([(i, i % 7, None if i % 3 else i % 5) for i in range(2000)], "a int, b int, c int")
+    assert keys.smallest_keys(table.union(table.limit(10))) == ([["a"]], 2000, 10)
+    assert compared.count(2000) == 1
+
+
+def test_key_of_several_columns_in_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_PASS", 6000)
+    table = spark.range(2401).selectExpr("id % 7 AS a", "id div 7 % 7 AS b", "nullif(id div 49 % 7, 3) AS c", "id div 343 AS d", "id % 7 * 2 AS e")
+    assert keys.smallest_keys(table) == ([["a", "b", "c", "d"], ["b", "c", "d", "e"]], 2401, 0)
