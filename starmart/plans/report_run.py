publish_reports: count distinct travellers in small tasks

Symptom: counting travellers for all reports at once filled the memory of tasks and spilled as the arrivals grew.
Evidence: each record enters the count up to five times, with the report's name, so a task held many times what it read. Over 3 million arrivals (0.07 GB) the largest task held 352 MB while reading and 168 MB while merging. With about 120 MB a task, Spark's event log showed 3398 MB spilled.
Fix: this one count reads and merges 8 MB at a time, and a number stands for the report's name until the travellers are counted.
Effect: at 1 GB of input CPU 1065 -> 583 s, shuffle 1.40 -> 2.79 GB, spill 1.44 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 1007 -> 269 MB; at 6 GB of input CPU 4784 -> 2471 s, shuffle 8.29 -> 16.81 GB, spill 4.25 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 99 -> 8 s, peak JVM execution memory of a task 1141 -> 470 MB; with hot keys, at 1 GB of input CPU 1148 -> 608 s, shuffle 1.40 -> 2.79 GB, spill 1.44 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 1007 -> 269 MB.

@@ -18,13 +18,18 @@ from starmart.operators.aggregates import order_keys, top_k, top_k_ascending, to
 from starmart.operators.joins import lookup
 from starmart.plans import reports
 from starmart.plans.dimensions import build_carrier
-from starmart.session import fresh_work_path
+from starmart.session import fresh_work_path, settings
 from starmart.sources.sinks import materialize, write_parquet
 from starmart.sources.tables import fact as read_fact
 from starmart.sources.tables import read_table
 
 # Reports drawn as horizontal bars, smallest first.
 SMALLEST_FIRST = ("top_origin_countries", "top_residence_countries", "top_carriers")
+# Reports that rank by distinct travellers.
+BY_TRAVELLERS = ("top_destinations", "top_destinations_by_purpose", "top_origin_countries", "top_residence_countries", "top_visa_posts")
+# To tell travellers apart, a task holds every traveller under each of their groups.  That takes many times the memory
+# that the records take on disk, so tasks read and merge little at once.
+SMALL_PARTS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def count_records(fact: DataFrame, year: int = 2016) -> DataFrame:
@@ -48,6 +53,7 @@ def count_travellers(fact: DataFrame, ports: DataFrame, countries: DataFrame, pu
     """Distinct travellers per ``report``, ``purpose``, ``label`` and ``state``, for the five reports that rank by them.
 
     Labels are looked up first, so codes that share a label pool their travellers.
+    Until they are counted, a number stands for the report's name, which would be longer than all else in a row.
     """
     def listed(codes: DataFrame, key: str, *labels: str) -> DataFrame:
         return codes.select(F.col("code").cast("double" if key != "i94port" else "string").alias(key), F.struct(*labels).alias(f"{key}_label"))
@@ -60,7 +66,7 @@ def count_travellers(fact: DataFrame, ports: DataFrame, countries: DataFrame, pu
 
     def group(report: str, belongs: Column, label: Column, state: Column | None = None, purpose: Column | None = None) -> Column:
         nothing = F.lit(None).cast("string")
-        return F.when(belongs, F.struct(F.lit(report).alias("report"), (nothing if purpose is None else purpose).alias("purpose"),
+        return F.when(belongs, F.struct(F.lit(BY_TRAVELLERS.index(report)).alias("report"), (nothing if purpose is None else purpose).alias("purpose"),
                                         label.alias("label"), (nothing if state is None else state).alias("state")))
 
     port, purpose = F.col("i94port_label"), F.col("i94visa_label")
@@ -70,8 +76,9 @@ def count_travellers(fact: DataFrame, ports: DataFrame, countries: DataFrame, pu
         group("top_origin_countries", F.col("i94cit_label").isNotNull(), F.col("i94cit_label")["country"]),
         group("top_residence_countries", F.col("i94res_label").isNotNull(), F.col("i94res_label")["country"]),
         group("top_visa_posts", reports.issued_for(visa_types), F.col("visapost"))))
-    return (rows.select("cicid", F.inline(groups)).groupBy("report", "purpose", "label", "state")
-            .agg(F.count_distinct("cicid").alias("travelers")))
+    counts = (rows.select("cicid", F.inline(groups)).groupBy("report", "purpose", "label", "state")
+              .agg(F.count_distinct("cicid").alias("travelers")))
+    return counts.withColumn("report", F.get(F.lit(list(BY_TRAVELLERS)), "report"))
 
 
 def build_reports(fact: DataFrame, ports: DataFrame, countries: DataFrame, purposes: DataFrame, carriers: DataFrame,
@@ -89,8 +96,9 @@ def build_reports(fact: DataFrame, ports: DataFrame, countries: DataFrame, purpo
         return reports.named_months(months.groupBy("month_num").agg(F.sum("n").alias("travelers")))
 
     visa_types = top_k(series("visatype", "visatype").withColumnRenamed("n", "travelers"), "travelers", ["visatype"], k)
-    distinct = materialize(count_travellers(fact, ports, countries, purposes, [r["visatype"] for r in visa_types.collect()]),
-                           "report_traveller_counts")
+    with settings(fact.sparkSession, SMALL_PARTS):
+        distinct = materialize(count_travellers(fact, ports, countries, purposes, [r["visatype"] for r in visa_types.collect()]),
+                               "report_traveller_counts")
 
     def ranked(report: str, *labels: str) -> DataFrame:
         names = [F.col(old).alias(new) for old, new in zip(("label", "state"), labels)]

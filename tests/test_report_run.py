@@ -2,6 +2,8 @@
 
 import posixpath
 
+from pyspark.sql import functions as F
+
 from starmart.plans import report_run, reports
 from starmart.session import fresh_work_path
 from starmart.sources.tables import fact, read_table
@@ -30,3 +32,22 @@ def test_each_pass_scans_the_fact_once(spark, root):
     for counts in (report_run.count_records(fact(spark, root)), report_run.count_travellers(fact(spark, root), *lists, ["B2", None])):
         # The fact lies in two tables.
         assert plan_text(counts, "simple").count("cicid:double") == 2
+
+
+def test_travellers_are_told_apart_in_small_tasks(spark, root, monkeypatch):
+    used = []
+    count = report_run.materialize
+    monkeypatch.setattr(report_run, "materialize", lambda df, name: used.append((name, *(spark.conf.get(key) for key in report_run.SMALL_PARTS))) or count(df, name))
+    before = [spark.conf.get(key) for key in report_run.SMALL_PARTS]
+    report_run.publish_reports(spark, root)
+    assert ("report_traveller_counts", *report_run.SMALL_PARTS.values()) in used
+    assert [spark.conf.get(key) for key in report_run.SMALL_PARTS] == before
+
+
+def test_repeated_and_missing_travellers(spark, root):
+    ports, countries, purposes = (read_table(spark, root, name) for name in ("ports", "countries", "visa_purposes"))
+    values = {"cicid": 1.0, "i94port": ports.first()["code"], "visatype": "B2", "visapost": "MEX"}
+    one = fact(spark, root).limit(1).withColumns({name: F.lit(value) for name, value in values.items()})
+    rows = one.union(one).union(one.withColumn("cicid", F.lit(None).cast("double"))).union(one.withColumn("visapost", F.lit(None).cast("string")))
+    found = report_run.count_travellers(rows, ports, countries, purposes, ["B2"]).where("report IN ('top_destinations', 'top_visa_posts')").collect()
+    assert sorted((r["report"], r["travelers"]) for r in found) == [("top_destinations", 1), ("top_visa_posts", 1)]
