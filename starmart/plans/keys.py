find_table_keys: compare rows in all columns but one only when many sets are left

Symptom: on larger arrival tables, whose keys have three columns, the search still compared rows in all columns but one.
Evidence: over 3 million arrivals two such passes took 25 and 20 s, while the passes before them took 5 to 15 s.
Fix: these passes run only when the column sets left to try fill a whole pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2518 -> 1619 s, shuffle 5.25 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 6.22 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11461 -> 5292 s, shuffle 26.29 -> 25.52 GB, spill 0.00 -> 0.00 GB, read 47.52 -> 37.70 GB, longest task 57 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2425 -> 1313 s, shuffle 5.25 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 6.22 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -122,7 +122,7 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
     keys: set[frozenset[str]] = set()
     # Sets that identify the rows of ``some``.
     likely: set[frozenset[str]] = set()
-    size = 1
+    size, narrowed = 1, False
     while True:
         ordered = sorted(differences, key=lambda d: (len(d), sorted(d)))
         smallest = [d for at, d in enumerate(ordered) if not any(other < d for other in ordered[:at])]
@@ -132,7 +132,13 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
                 open_sets.add(candidate)
             if len(open_sets) == SETS_PER_PASS:
                 break
-        if new := open_sets - likely:
+        if size > 2 and len(open_sets) == SETS_PER_PASS and not narrowed:
+            # Many sets are left.  Rows that differ in one column only name columns that every key needs.
+            for start in range(0, len(columns), SETS_PER_PASS):
+                rest = [frozenset(columns) - {c} for c in columns[start:start + SETS_PER_PASS]]
+                differences |= set().union(*first_differences(rows, rest, parts).values())
+            narrowed = True
+        elif new := open_sets - likely:
             failed = differences_within(some, sorted(new, key=sorted))
             likely |= new - failed.keys()
             differences |= set().union(*failed.values())
@@ -146,11 +152,6 @@ def smallest_keys(table: DataFrame) -> tuple[list[list[str]], int, int]:
             return sorted(sorted(key) for key in keys), different, every - different
         else:
             size += 1
-            if size == 3:
-                # Larger sets are many.  Rows that differ in one column only name columns that every key needs.
-                for start in range(0, len(columns), SETS_PER_PASS):
-                    rest = [frozenset(columns) - {c} for c in columns[start:start + SETS_PER_PASS]]
-                    differences |= set().union(*first_differences(rows, rest, parts).values())
 
 
 def table_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
